@@ -51,7 +51,7 @@ def digits_only(c: str | Column) -> Column:
 
 def parse_amount(c: str | Column) -> Column:
     """Text such as ``$1,234.50`` or ``12.00 USD`` to double; NULL when not a number."""
-    stripped = F.regexp_replace(F.regexp_replace(col_(c), r"[$,]", ""), r" USD$", "")
+    stripped = F.regexp_replace(col_(c), r"[$,]| USD$", "")
     return stripped.try_cast("double")
 
 
