@@ -467,3 +467,16 @@ def layer_row_counts_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 
+
+
+def patient_care_episodes(current: DataFrame) -> DataFrame:
+    """Merge each patient's overlapping or touching claim service periods into episodes."""
+    from tidewater.operators.windows import merge_intervals
+
+    rows = current.filter(F.col("PatientID").isNotNull() & F.col("ServiceDate").isNotNull()
+                          & F.col("ClaimDate").isNotNull() & (F.col("ClaimDate") >= F.col("ServiceDate")))
+    return merge_intervals(rows, ["PatientID"], "ServiceDate", "ClaimDate", "ClaimID")
+
+
+def patient_care_episodes_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return patient_care_episodes(current_claims(_landing(spark, sf_dir).claims))
