@@ -104,25 +104,39 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def _distinct_key(c: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)  # -0.0 and 0.0 are one value
+    return c.cast("string")
+
+
 def dq_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Per column: NULL count, distinct non-NULL count, minimum and maximum as text.
 
     Values compare in their own type (strings by code point, dates as dates, numbers
-    numerically); doubles print with two decimals. One aggregate pass.
+    numerically); doubles print with two decimals. NULL counts and extremes come from
+    one aggregate; distinct counts from one grouped count over (column, value) pairs,
+    which is much cheaper than many exact distinct aggregates in one pass.
     """
     cols = list(cols or df.columns)
     types = {f.name: f.dataType for f in df.schema.fields}
     aggs = []
     for i, c in enumerate(cols):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"_n{i}"), F.count_distinct(c).alias(f"_d{i}"),
-                 F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
+        aggs += [F.count_if(F.col(c).isNull()).alias(f"_n{i}"), F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
     wide = df.agg(*aggs)
-    return wide.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").cast("bigint").alias("null_count"),
-                 F.col(f"_d{i}").cast("bigint").alias("distinct_count"),
+    stats = wide.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_i"), F.lit(c).alias("column_name"),
+                 F.col(f"_n{i}").cast("bigint").alias("null_count"),
                  _as_text(F.col(f"_lo{i}"), types[c]).alias("min_value"),
                  _as_text(F.col(f"_hi{i}"), types[c]).alias("max_value"))
         for i, c in enumerate(cols)])))
+    pairs = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_i"), _distinct_key(F.col(c), types[c]).alias("_v")) for i, c in enumerate(cols)])))
+    distinct = (pairs.filter(F.col("_v").isNotNull()).select("_i", "_v").distinct()
+                .groupBy("_i").agg(F.count(F.lit(1)).alias("distinct_count")))
+    return stats.join(F.broadcast(distinct), "_i", "left").select(
+        "column_name", "null_count", F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
+        "min_value", "max_value")
 
 
 def dq_rules(df: DataFrame, rules: Sequence[tuple[str, Column, Column]]) -> DataFrame:

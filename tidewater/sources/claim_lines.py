@@ -60,6 +60,16 @@ def _unquote(v: Column) -> Column:
     return F.when(quoted, F.replace(F.substring(v, 2, F.length(v) - 2), F.lit('""'), F.lit('"'))).otherwise(v)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Evaluate the projection below once per row.
+
+    Passing the row through a one-element ``inline`` turns its columns into plain
+    attributes, so the optimizer cannot copy an expensive expression (a regex split,
+    an array built by a lambda) into every later reference to it.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def parse_date_multi(v: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """First of ``formats`` that reads ``v`` as a real calendar date, else NULL."""
     return F.coalesce(*[F.try_to_date(v, f) for f in formats])
@@ -73,18 +83,22 @@ def parse_claim_lines(rows: DataFrame, columns: Sequence[str] = tuple(CLAIM_FILE
     and every non-empty date and money field parses. Empty fields and the text NULL
     are NULL. Strings are kept as written.
     """
-    fields = F.split(F.col("line"), COMMA_OUTSIDE_QUOTES, -1)
-    names = F.split(F.trim(F.col("header")), ",", -1)
+    split = materialize(rows.withColumns({
+        "_f": F.split(F.col("line"), COMMA_OUTSIDE_QUOTES, -1),
+        "_h": F.split(F.trim(F.col("header")), ",", -1),
+    }))
     wanted = F.array(*[F.lit(c) for c in columns])
     # One array of raw values in ``columns`` order, located by name in the file's header.
-    located = F.transform(wanted, lambda c: F.get(fields, F.array_position(names, c).cast("int") - 1))
+    located = F.transform(wanted, lambda c: F.get(F.col("_f"), F.array_position(F.col("_h"), c).cast("int") - 1))
 
     def _clean(v: Column) -> Column:
         u = _unquote(v)
         return F.when((u == "") | (u == "NULL"), F.lit(None)).otherwise(u)
 
-    staged = rows.withColumn("_v", F.transform(located, _clean)).withColumn(
-        "_n_ok", F.size(fields) == F.size(names))
+    staged = materialize(split.withColumns({
+        "_v": F.transform(located, _clean),
+        "_n_ok": F.size("_f") == F.size("_h"),
+    }).drop("_f", "_h"))
     raw = {c: F.get(F.col("_v"), i) for i, c in enumerate(columns)}
     typed: dict[str, Column] = {}
     ok = F.col("_n_ok")
