@@ -12,6 +12,10 @@ CASES = {
     "txn_clean": (banking.txn_clean_query, R.TXN_CLEAN_SQL),
     "txn_enrich": (banking.txn_enrich_query, R.TXN_ENRICH_SQL),
     "txn_daily_ohlc": (banking.txn_daily_ohlc_query, R.TXN_DAILY_OHLC_SQL),
+    "txn_metrics": (banking.txn_metrics_query, R.TXN_METRICS_SQL),
+    "txn_anomalies": (banking.txn_anomalies_query, R.TXN_ANOMALIES_SQL),
+    "txn_fill_location": (banking.txn_fill_location_query, R.TXN_FILL_LOCATION_SQL),
+    "txn_repeated_amounts": (banking.txn_repeated_amounts_query, R.TXN_REPEATED_AMOUNTS_SQL),
     "account_streaks": (banking.account_streaks_query, R.ACCOUNT_STREAKS_SQL),
     "account_retention": (banking.account_retention_query, R.ACCOUNT_RETENTION_SQL),
     "loan_kpis": (banking.loan_kpis_query, R.LOAN_KPIS_SQL),
@@ -55,7 +59,7 @@ def test_matches_reference_sql(spark, sf_small, name):
     assert_same(fn(spark, sf_small), duck(sf_small), sql)
 
 
-@pytest.mark.parametrize("name", ["txn_daily_ohlc", "claims_bronze_upsert", "claims_as_of", "claims_by_payor",
+@pytest.mark.parametrize("name", ["txn_daily_ohlc", "txn_metrics", "txn_anomalies", "claims_bronze_upsert", "claims_as_of", "claims_by_payor",
                                   "patient_ssn_check", "claims_with_providers"])
 def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
     import os

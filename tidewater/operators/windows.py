@@ -132,3 +132,48 @@ def every_nth(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: in
     """Deal rows into ``n`` groups in order (row number mod n); ``group == 0`` keeps every n-th row."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("group", F.pmod(F.row_number().over(w) - 1, F.lit(n)))
+
+
+def lags_across_buckets(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[Column], col: str,
+                        n: int = 2, prefix: str = "_lag") -> DataFrame:
+    """``lag(col, 1..n)`` over ``keys`` in ``order``, computed per (keys, bucket).
+
+    ``bucket`` must be monotone in ``order`` (e.g. a time bucket), so one hot key is
+    spread over many tasks. Rows among the first ``n`` of their bucket take their lags
+    from a small boundary table holding the first and last ``n`` rows of every bucket,
+    ordered across buckets; all other rows use the in-bucket lag.
+    """
+    keys = list(keys)
+    part = Window.partitionBy(*keys, bucket)
+    w = part.orderBy(*order)
+    numbered = df.withColumn("_rn", F.row_number().over(w)).withColumn("_cnt", F.count(F.lit(1)).over(part))
+    for i in range(1, n + 1):
+        numbered = numbered.withColumn(f"_in{i}", F.lag(col, i).over(w))
+    edge = numbered.filter((F.col("_rn") <= n) | (F.col("_rn") > F.col("_cnt") - n)).select(
+        *keys, bucket, "_rn", col)
+    we = Window.partitionBy(*keys).orderBy(bucket, "_rn")
+    edge = edge.select(*keys, bucket, "_rn", *[F.lag(col, i).over(we).alias(f"_edge{i}") for i in range(1, n + 1)])
+    edge = edge.filter(F.col("_rn") <= n)
+    j = numbered.join(edge, [*keys, bucket, "_rn"], "left")
+    out = j.withColumns({f"{prefix}{i}": F.when(F.col("_rn") > i, F.col(f"_in{i}")).otherwise(F.col(f"_edge{i}"))
+                         for i in range(1, n + 1)})
+    return out.drop("_rn", "_cnt", *[f"_in{i}" for i in range(1, n + 1)], *[f"_edge{i}" for i in range(1, n + 1)])
+
+
+def forward_fill_across_buckets(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[Column],
+                                order_struct: Column, col: str, name: str) -> DataFrame:
+    """Last non-NULL ``col`` so far over ``keys`` in ``order``, computed per (keys, bucket).
+
+    Each bucket's last non-NULL value (by ``order_struct``, a struct of the order
+    columns) goes into a small per-bucket summary; a bucket starts from the value
+    carried out of the buckets before it.
+    """
+    keys = list(keys)
+    summary = df.groupBy(*keys, bucket).agg(
+        F.max(F.when(F.col(col).isNotNull(), F.struct(order_struct.alias("o"), F.col(col).alias("v")))).alias("_b"))
+    ws = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*keys, bucket, F.last(F.col("_b.v"), ignorenulls=True).over(ws).alias("_carried"))
+    w = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    filled = df.withColumn("_within", F.last(col, ignorenulls=True).over(w))
+    return filled.join(summary, [*keys, bucket], "left").withColumn(
+        name, F.coalesce("_within", "_carried")).drop("_within", "_carried")

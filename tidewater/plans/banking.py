@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.operators.dimensions import dense_number
+from tidewater.operators.windows import forward_fill_across_buckets, lags_across_buckets
 from tidewater.operators.quality import dq_suite
 from tidewater.plans.landing import Landing
 from tidewater.session import work_path
@@ -125,31 +126,76 @@ def account_order() -> list[Column]:
     return [F.col("transaction_date").asc_nulls_first(), F.col("transaction_id").asc_nulls_first()]
 
 
-def txn_metrics(enriched: DataFrame) -> DataFrame:
+BUCKET_DAYS = 30
+NULL_BUCKET = -(1 << 62)  # bucket of rows without a date; sorts before every dated bucket
+
+
+def _time_bucket(ts: Column, days: int = BUCKET_DAYS) -> Column:
+    return F.when(ts.isNull(), F.lit(NULL_BUCKET)).otherwise(
+        F.floor(F.unix_micros(ts) / F.lit(days * MICROS_PER_DAY))).cast("long")
+
+
+def txn_metrics(enriched: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFrame:
     """Signed amount, running balance (equal timestamps share a value), previous date,
     days since it, and the 30-day count and withdrawal/payment spend, both ends included
-    to the microsecond. All windows share one partitioning by account."""
+    to the microsecond.
+
+    Windows run per (account, time bucket of ``bucket_days``), so one very busy account
+    is spread over many tasks. What a bucket needs from earlier ones comes from a small
+    per-bucket summary (the running-balance offset, the last earlier row), and each row is
+    also copied into the next bucket as look-back context for the 30-day frames
+    (``bucket_days`` must be at least 30). The output keeps ``_bucket`` so later steps can
+    reuse the (account, bucket) partitioning.
+    """
+    if bucket_days < 30:
+        raise ValueError("bucket_days must cover the 30-day look-back")
     ts = F.col("transaction_date")
-    by_account = Window.partitionBy("account_id")
-    ordered = by_account.orderBy(*account_order())
-    micros = F.unix_micros(ts)
-    by_time = by_account.orderBy(micros.asc_nulls_first())
-    last_30d = by_time.rangeBetween(-30 * MICROS_PER_DAY, 0)
     signed = F.when(F.col("transaction_type").isin(*CREDIT_TYPES), F.col("amount_usd")).otherwise(-F.col("amount_usd"))
     spend = F.when(F.col("transaction_type").isin(*SPEND_TYPES), F.col("amount_usd")).otherwise(F.lit(0).cast(USD))
-    out = enriched.withColumn("amount_signed", signed.cast(USD)).withColumn("_spend", spend)
-    prev = F.lag(ts).over(ordered)
-    has_prev = F.lag(F.lit(1)).over(ordered).isNotNull()
+    base = enriched.withColumns({
+        "amount_signed": signed.cast(USD), "_spend": spend, "_micros": F.unix_micros(ts),
+        "_bucket": _time_bucket(ts, bucket_days), "_target": F.lit(True),
+    })
+    # Per (account, bucket): amount total and last row; small (accounts x buckets).
+    summary = base.groupBy("account_id", "_bucket").agg(
+        F.sum("amount_signed").alias("_bsum"),
+        F.max(F.struct(ts.alias("ts"), F.col("transaction_id").alias("id"))).alias("_blast"))
+    ws = Window.partitionBy("account_id").orderBy("_bucket")
+    summary = summary.select(
+        "account_id", "_bucket",
+        F.sum("_bsum").over(ws.rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
+        F.lag("_blast").over(ws).alias("_prev_last"))
+    context = base.filter(F.col("_bucket") != NULL_BUCKET).withColumns({
+        "_bucket": F.col("_bucket") + 1, "_target": F.lit(False)})
+    rows = base.unionByName(context).join(summary, ["account_id", "_bucket"], "inner")
+
+    part = Window.partitionBy("account_id", "_bucket")
+    ordered = part.orderBy(*account_order())
+    by_time = part.orderBy(F.col("_micros").asc_nulls_first())
+    last_30d = by_time.rangeBetween(-30 * MICROS_PER_DAY, 0)
+    lag_exists = F.lag(F.lit(1)).over(ordered).isNotNull()
+    in_bucket = F.sum(F.when(F.col("_target"), F.col("amount_signed"))).over(
+        by_time.rangeBetween(Window.unboundedPreceding, 0))
+    out = rows.withColumns({
+        "_lag_exists": lag_exists,
+        "_lag_ts": F.lag(ts).over(ordered),
+        "_in_bucket": in_bucket,
+        "transaction_count_30d": F.when(ts.isNotNull(), F.count(F.lit(1)).over(last_30d)),
+        "total_spend_30d": F.when(ts.isNotNull(), F.sum("_spend").over(last_30d)),
+    }).filter("_target")
+    running = F.when(F.col("_offset").isNull() & F.col("_in_bucket").isNull(), F.lit(None)).otherwise(
+        F.coalesce("_offset", F.lit(0)) + F.coalesce("_in_bucket", F.lit(0)))
+    has_prev = F.col("_lag_exists") | F.col("_prev_last").isNotNull()
+    prev = F.when(F.col("_lag_exists"), F.col("_lag_ts")).otherwise(F.col("_prev_last.ts"))
     out = out.withColumns({
-        "running_balance": F.sum("amount_signed").over(by_time.rangeBetween(Window.unboundedPreceding, 0)),
+        "running_balance": running.cast(T.DecimalType(31, 3)),
         "prev_transaction_date": prev,
         "_has_prev": has_prev,
-        "transaction_count_30d": F.when(ts.isNotNull(), F.count(F.lit(1)).over(last_30d)),
-        "total_spend_30d": F.when(ts.isNotNull(), F.sum("_spend").over(last_30d)),
     })
     days = F.when(~F.col("_has_prev"), F.lit(0)).otherwise(
         F.datediff(F.to_date(ts), F.to_date(F.col("prev_transaction_date"))))
-    return out.withColumn("days_since_last_transaction", days.cast("int")).drop("_spend")
+    return out.withColumn("days_since_last_transaction", days.cast("int")).drop(
+        "_spend", "_micros", "_target", "_offset", "_prev_last", "_lag_exists", "_lag_ts", "_in_bucket")
 
 
 def _false_if_null(c: Column) -> Column:
@@ -158,10 +204,16 @@ def _false_if_null(c: Column) -> Column:
 
 def txn_anomalies(metrics: DataFrame) -> DataFrame:
     """Large, unusually located, high-frequency and rapid-repeat flags; potential fraud is
-    large or unusual location or rapid repeat. NULL flags are false."""
+    large or unusual location or rapid repeat. NULL flags are false.
+
+    Per-account mean and deviation come from a partial aggregate; they are attached to
+    the (account, bucket) keys and joined back on those keys, so the large side keeps
+    the partitioning ``txn_metrics`` gave it.
+    """
     stats = metrics.groupBy("account_id").agg(
         F.avg("amount_usd").alias("_mean"), F.stddev_samp("amount_usd").alias("_sd"))
-    j = metrics.join(stats, "account_id", "left")
+    keys = metrics.select("account_id", "_bucket").distinct().join(stats, "account_id")
+    j = metrics.join(keys, ["account_id", "_bucket"], "left")
     amt = F.col("amount_usd")
     large = (amt > F.col("_mean") + F.lit(LARGE_SD_FACTOR) * F.col("_sd")) & (amt > LARGE_MIN_AMOUNT)
     unusual = F.col("is_international") & ~F.col("location").isin(*USUAL_FOREIGN_LOCATIONS)
@@ -209,7 +261,7 @@ def txn_load_job(spark: SparkSession, raw_path: str, target: str, mode: str = "w
     if failed and mode == "fail":
         raise QualityGateFailed("transaction quality gate failed; nothing loaded")
     rows = txn_anomalies(txn_metrics(txn_enrich(clean))).select(*LOAD_COLUMNS)
-    (rows.repartition("transaction_year", "transaction_month")
+    (rows.sortWithinPartitions("transaction_year", "transaction_month")
      .write.mode("overwrite").partitionBy("transaction_year", "transaction_month").parquet(f"{target}/transactions"))
     schema = T.StructType([f for f in rows.schema.fields])
     return spark.read.schema(schema).parquet(f"{target}/transactions").select(*LOAD_COLUMNS)
@@ -268,19 +320,31 @@ def txn_daily_ohlc(clean: DataFrame) -> DataFrame:
 
 
 def txn_fill_location(clean: DataFrame) -> DataFrame:
-    """Carry each account's last known location forward into rows missing one."""
-    w = Window.partitionBy("account_id").orderBy(*account_order()).rowsBetween(Window.unboundedPreceding, 0)
-    return clean.select("transaction_id", "account_id", "transaction_date", "location",
-                        F.last("location", ignorenulls=True).over(w).alias("location_filled"))
+    """Carry each account's last known location forward into rows missing one.
+
+    Computed per (account, time bucket) with the value carried between buckets from a
+    small summary, so a very busy account does not land in one task.
+    """
+    ts = F.col("transaction_date")
+    rows = clean.withColumn("_bucket", _time_bucket(ts))
+    filled = forward_fill_across_buckets(
+        rows, ["account_id"], "_bucket", account_order(), F.struct(ts, F.col("transaction_id")), "location",
+        "location_filled")
+    return filled.select("transaction_id", "account_id", "transaction_date", "location", "location_filled")
 
 
 def txn_repeated_amounts(clean: DataFrame, run: int = 3) -> DataFrame:
-    """Rows whose non-NULL amount equals the amounts of the account's previous ``run - 1`` rows."""
-    w = Window.partitionBy("account_id").orderBy(*account_order())
+    """Rows whose non-NULL amount equals the amounts of the account's previous ``run - 1`` rows.
+
+    The previous rows come from lags computed per (account, time bucket) with the first
+    rows of each bucket fixed up from a small boundary table.
+    """
+    rows = clean.withColumn("_bucket", _time_bucket(F.col("transaction_date")))
+    lagged = lags_across_buckets(rows, ["account_id"], "_bucket", account_order(), "amount", run - 1)
     cond = F.col("amount").isNotNull()
     for i in range(1, run):
-        cond = cond & (F.lag("amount", i).over(w) == F.col("amount"))
-    return clean.withColumn("_hit", cond).filter(F.coalesce("_hit", F.lit(False))).select(
+        cond = cond & (F.col(f"_lag{i}") == F.col("amount"))
+    return lagged.filter(F.coalesce(cond, F.lit(False))).select(
         "transaction_id", "account_id", "transaction_date", "amount")
 
 

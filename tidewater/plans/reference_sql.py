@@ -372,3 +372,68 @@ SELECT line, arg_min(file_name, (file_modified, file_name)) AS first_file,
        count(DISTINCT file_name) AS file_count, count(*) AS occurrences
 FROM d GROUP BY line HAVING count(DISTINCT file_name) >= 2
 """
+
+TXN_SIGNED_SQL = f"""
+SELECT *,
+  CAST(CASE WHEN transaction_type IN ('deposit', 'transfer_in') THEN amount_usd ELSE -amount_usd END
+       AS DECIMAL(21,3)) AS amount_signed,
+  CASE WHEN transaction_type IN ('withdrawal', 'payment') THEN amount_usd ELSE 0 END AS spend,
+  epoch_us(transaction_date) AS us
+FROM (SELECT *, CAST(CASE WHEN currency = 'EUR' THEN amount * 1.1 WHEN currency = 'GBP' THEN amount * 1.3
+                          ELSE amount END AS DECIMAL(21,3)) AS amount_usd
+      FROM ({TXN_CLEAN_SQL}))
+"""
+
+TXN_METRICS_FULL_SQL = f"""
+SELECT *,
+  CAST(sum(amount_signed) OVER (PARTITION BY account_id ORDER BY us NULLS FIRST
+       RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(31,3)) AS running_balance,
+  lag(transaction_date) OVER w AS prev_transaction_date,
+  lag(1) OVER w IS NOT NULL AS has_prev,
+  CAST(CASE WHEN lag(1) OVER w IS NULL THEN 0
+            ELSE date_diff('day', CAST(lag(transaction_date) OVER w AS DATE), CAST(transaction_date AS DATE))
+       END AS INTEGER) AS days_since_last_transaction,
+  CASE WHEN transaction_date IS NOT NULL THEN count(*) OVER r END AS transaction_count_30d,
+  CAST(CASE WHEN transaction_date IS NOT NULL THEN sum(spend) OVER r END AS DECIMAL(31,3)) AS total_spend_30d
+FROM ({TXN_SIGNED_SQL})
+WINDOW w AS (PARTITION BY account_id ORDER BY transaction_date NULLS FIRST, transaction_id NULLS FIRST),
+       r AS (PARTITION BY account_id ORDER BY us RANGE BETWEEN 2592000000000 PRECEDING AND CURRENT ROW)
+"""
+
+TXN_METRICS_SQL = f"""
+SELECT transaction_id, account_id, transaction_date, amount_signed, running_balance, prev_transaction_date,
+       days_since_last_transaction, transaction_count_30d, total_spend_30d
+FROM ({TXN_METRICS_FULL_SQL})
+"""
+
+TXN_ANOMALIES_SQL = f"""
+WITH m AS ({TXN_METRICS_FULL_SQL}),
+s AS (SELECT account_id, avg(amount_usd) AS mean, stddev_samp(amount_usd) AS sd FROM m GROUP BY 1)
+SELECT transaction_id, account_id, transaction_date, amount_usd,
+  coalesce(amount_usd > mean + 3 * sd AND amount_usd > 1000, false) AS is_large_transaction,
+  coalesce(is_international AND location NOT IN ('Canada', 'Mexico', 'United Kingdom', 'France', 'Germany'), false)
+    AS is_unusual_location,
+  coalesce(transaction_count_30d > 100, false) AS is_high_frequency,
+  coalesce(has_prev AND epoch_us(transaction_date) - epoch_us(prev_transaction_date) < 864000000, false)
+    AS is_rapid_repeat,
+  coalesce(amount_usd > mean + 3 * sd AND amount_usd > 1000, false)
+    OR coalesce(is_international AND location NOT IN ('Canada', 'Mexico', 'United Kingdom', 'France', 'Germany'), false)
+    OR coalesce(has_prev AND epoch_us(transaction_date) - epoch_us(prev_transaction_date) < 864000000, false)
+    AS potential_fraud
+FROM m JOIN s USING (account_id)
+"""
+
+TXN_FILL_LOCATION_SQL = f"""
+SELECT transaction_id, account_id, transaction_date, location,
+  last_value(location IGNORE NULLS) OVER (PARTITION BY account_id
+    ORDER BY transaction_date NULLS FIRST, transaction_id NULLS FIRST
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS location_filled
+FROM ({TXN_CLEAN_SQL})
+"""
+
+TXN_REPEATED_AMOUNTS_SQL = f"""
+SELECT transaction_id, account_id, transaction_date, amount FROM (
+  SELECT *, lag(amount, 1) OVER w AS a1, lag(amount, 2) OVER w AS a2 FROM ({TXN_CLEAN_SQL})
+  WINDOW w AS (PARTITION BY account_id ORDER BY transaction_date NULLS FIRST, transaction_id NULLS FIRST))
+WHERE amount IS NOT NULL AND a1 = amount AND a2 = amount
+"""
