@@ -117,10 +117,10 @@ EXPORT_SCHEMA = T.StructType([
     T.StructField("PaidAmount", T.DoubleType()), T.StructField("ICDCode", T.StringType()),
     T.StructField("ModifiedDate", T.TimestampType()),
 ])
-CSV_OPTIONS = {
-    "header": "true", "sep": ";", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "nullValue": "", "emptyValue": '""', "escape": '"', "quoteAll": "false",
-}
+CSV_OPTIONS = {"header": "true", "sep": ";", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# On read, only an unquoted empty field is NULL; a quoted empty field ("") is empty text.
+# The NUL character never occurs in the data, so no written value is mistaken for NULL.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "mode": "FAILFAST"}
 
 
 def export_csv(df: DataFrame, path: str) -> None:
@@ -129,7 +129,8 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType = EXPORT_SCHEMA) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", "").csv(path)
+    """Read an export back with its declared schema; malformed rows fail the read."""
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def billing_export_csv_query(spark: SparkSession, sf_dir: str) -> DataFrame:
