@@ -145,7 +145,8 @@ def txn_metrics(enriched: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFram
     per-bucket summary (the running-balance offset, the last earlier row), and each row is
     also copied into the next bucket as look-back context for the 30-day frames
     (``bucket_days`` must be at least 30). The output keeps ``_bucket`` so later steps can
-    reuse the (account, bucket) partitioning.
+    reuse the (account, bucket) partitioning, and ``_mean`` / ``_sd`` of the account's
+    USD amounts for the anomaly flags.
     """
     if bucket_days < 30:
         raise ValueError("bucket_days must cover the 30-day look-back")
@@ -156,18 +157,29 @@ def txn_metrics(enriched: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFram
         "amount_signed": signed.cast(USD), "_spend": spend, "_micros": F.unix_micros(ts),
         "_bucket": _time_bucket(ts, bucket_days), "_target": F.lit(True),
     })
-    # Per (account, bucket): amount total and last row; small (accounts x buckets).
+    # Per (account, bucket): amount total, last row and moments of amount_usd; small
+    # (accounts x buckets). Account-level mean and deviation come from the moments.
+    usd = F.col("amount_usd")
     summary = base.groupBy("account_id", "_bucket").agg(
         F.sum("amount_signed").alias("_bsum"),
-        F.max(F.struct(ts.alias("ts"), F.col("transaction_id").alias("id"))).alias("_blast"))
+        F.max(F.struct(ts.alias("ts"), F.col("transaction_id").alias("id"))).alias("_blast"),
+        F.count(usd).alias("_n"), F.sum(usd.cast("double")).alias("_s1"),
+        F.sum(usd.cast("double") * usd.cast("double")).alias("_s2"))
     ws = Window.partitionBy("account_id").orderBy("_bucket")
+    wa = Window.partitionBy("account_id")
+    n, s1, s2 = (F.sum(c).over(wa) for c in ("_n", "_s1", "_s2"))
     summary = summary.select(
         "account_id", "_bucket",
         F.sum("_bsum").over(ws.rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
-        F.lag("_blast").over(ws).alias("_prev_last"))
-    context = base.filter(F.col("_bucket") != NULL_BUCKET).withColumns({
-        "_bucket": F.col("_bucket") + 1, "_target": F.lit(False)})
-    rows = base.unionByName(context).join(summary, ["account_id", "_bucket"], "inner")
+        F.lag("_blast").over(ws).alias("_prev_last"),
+        F.when(n > 0, s1 / n).alias("_mean"),
+        F.when(n > 1, F.sqrt(F.greatest(F.lit(0.0), (s2 - s1 * s1 / n) / (n - 1)))).alias("_sd"))
+    # Each dated row also serves as look-back context in the next bucket (one scan, exploded).
+    copy = F.explode(F.when(F.col("_bucket") == NULL_BUCKET, F.array(F.lit(0))).otherwise(
+        F.array(F.lit(0), F.lit(1))))
+    rows = base.withColumn("_copy", copy).withColumns({
+        "_bucket": F.col("_bucket") + F.col("_copy"), "_target": F.col("_copy") == 0}).drop("_copy")
+    rows = rows.join(summary, ["account_id", "_bucket"], "inner")
 
     part = Window.partitionBy("account_id", "_bucket")
     ordered = part.orderBy(*account_order())
@@ -206,14 +218,15 @@ def txn_anomalies(metrics: DataFrame) -> DataFrame:
     """Large, unusually located, high-frequency and rapid-repeat flags; potential fraud is
     large or unusual location or rapid repeat. NULL flags are false.
 
-    Per-account mean and deviation come from a partial aggregate; they are attached to
-    the (account, bucket) keys and joined back on those keys, so the large side keeps
-    the partitioning ``txn_metrics`` gave it.
+    Per-account mean and deviation arrive with the rows from ``txn_metrics`` (computed
+    from its small per-bucket summary), so no second pass over the transactions is needed.
     """
-    stats = metrics.groupBy("account_id").agg(
-        F.avg("amount_usd").alias("_mean"), F.stddev_samp("amount_usd").alias("_sd"))
-    keys = metrics.select("account_id", "_bucket").distinct().join(stats, "account_id")
-    j = metrics.join(keys, ["account_id", "_bucket"], "left")
+    if "_mean" in metrics.columns and "_sd" in metrics.columns:
+        j = metrics
+    else:
+        stats = metrics.groupBy("account_id").agg(
+            F.avg("amount_usd").alias("_mean"), F.stddev_samp("amount_usd").alias("_sd"))
+        j = metrics.join(stats, "account_id", "left")
     amt = F.col("amount_usd")
     large = (amt > F.col("_mean") + F.lit(LARGE_SD_FACTOR) * F.col("_sd")) & (amt > LARGE_MIN_AMOUNT)
     unusual = F.col("is_international") & ~F.col("location").isin(*USUAL_FOREIGN_LOCATIONS)
