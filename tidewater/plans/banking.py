@@ -182,7 +182,8 @@ def txn_metrics(enriched: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFram
     rows = rows.join(summary, ["account_id", "_bucket"], "inner")
 
     part = Window.partitionBy("account_id", "_bucket")
-    ordered = part.orderBy(*account_order())
+    # (micros, id) orders rows like (date, id); its sort also serves the micros-only frames.
+    ordered = part.orderBy(F.col("_micros").asc_nulls_first(), F.col("transaction_id").asc_nulls_first())
     by_time = part.orderBy(F.col("_micros").asc_nulls_first())
     last_30d = by_time.rangeBetween(-30 * MICROS_PER_DAY, 0)
     lag_exists = F.lag(F.lit(1)).over(ordered).isNotNull()
