@@ -84,7 +84,11 @@ def scan_text(spark: SparkSession, path, whole: bool = False) -> DataFrame:
 
 def scan_parse_modes(spark: SparkSession, path, schema: T.StructType, mode: str = "PERMISSIVE",
                      fmt: str = "csv", **options) -> DataFrame:
-    """Keep (with a corrupt-record column), drop or fail on malformed rows."""
+    """Keep (with a corrupt-record column), drop or fail on malformed rows.
+
+    Spark parses only the columns a query reads, so which rows count as malformed can
+    depend on the projection; ``scan_quarantine`` parses whole lines when that matters.
+    """
     if mode not in PARSE_MODES:
         raise ValueError(mode)
     s = schema
@@ -360,3 +364,35 @@ def generate_table(spark: SparkSession, n: int, specs: Mapping[str, str], seed:
         else:
             raise ValueError(f"unknown kind {kind}")
     return base.select(*cols)
+
+
+def jdbc_table_exists(spark: SparkSession, url: str, table: str, properties=None) -> bool:
+    try:
+        spark.read.jdbc(url, f"(SELECT * FROM {table} WHERE 1 = 0) t", properties=dict(properties or {})).schema
+        return True
+    except Exception as e:  # the database reports a missing table as an error on read
+        if "does not exist" in str(e).lower() or "not found" in str(e).lower():
+            return False
+        raise
+
+
+def load_staged(df: DataFrame, url: str, target: str, staging: str, keys: Sequence[str] | None = None,
+                properties=None) -> None:
+    """Load a warehouse table through a staging table.
+
+    With ``keys`` the batch is upserted into the current target (merged in Spark); without,
+    it replaces the target. The result goes to ``staging`` first and the target is then
+    overwritten from staging, so the target is never read and written by one statement.
+    Not atomic: a failure between the two writes leaves the complete result in staging.
+    """
+    from tidewater.operators.changes import merge_upsert
+
+    spark = df.sparkSession
+    props = dict(properties or {})
+    result = df
+    if keys and jdbc_table_exists(spark, url, target, props):
+        result = merge_upsert(spark.read.jdbc(url, target, properties=props), df.select(
+            *spark.read.jdbc(url, target, properties=props).columns), keys)
+    result.write.jdbc(url, staging, mode="overwrite", properties=props)
+    staged = spark.read.jdbc(url, staging, properties=props)
+    staged.write.option("truncate", "true").jdbc(url, target, mode="overwrite", properties=props)
