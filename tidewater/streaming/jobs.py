@@ -164,3 +164,22 @@ def latest_from_changelog(spark: SparkSession, changelog: str, keys: list[str])
     log = spark.read.parquet(changelog)
     w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
     return log.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "_batch", "batch")
+
+
+def sliding_windows(stream: DataFrame, keys: list[str], ts: str, value: str, size: str = "7 days",
+                    slide: str = "1 day", lateness: str = STATE_LATENESS) -> DataFrame:
+    """Count and total per key over sliding event-time windows; a watermark bounds state."""
+    return (stream.withWatermark(ts, lateness).groupBy(*keys, F.window(ts, size, slide))
+            .agg(F.count(F.lit(1)).alias("count"), F.sum(value).alias("total")))
+
+
+def read_kafka(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
+    """A Kafka topic from a given offset (needs the Kafka connector on the cluster)."""
+    from tidewater.sources.io import has_source
+
+    if not has_source(spark, "kafka"):
+        raise RuntimeError("the kafka data source is not available in this session")
+    return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+            .option("startingOffsets", starting_offsets).load()
+            .select(F.col("key").cast("string"), F.col("value").cast("string"), "topic", "partition", "offset",
+                    "timestamp"))
