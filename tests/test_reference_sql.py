@@ -49,6 +49,8 @@ CASES = {
     "patients_masked": (patients.patients_masked_query, R.PATIENTS_MASKED_SQL),
     "claims_for_payor": (tables.claims_for_payor_query, R.CLAIMS_FOR_PAYOR_SQL),
     "claims_by_status": (reports.claims_by_status_query, R.CLAIMS_BY_STATUS_SQL),
+    "provider_top_procedures": (reports.provider_top_procedures_query, R.PROVIDER_TOP_PROCEDURES_SQL),
+    "txn_quality_suite": (banking.txn_quality_suite_query, R.TXN_QUALITY_SUITE_WITH_PASSED_SQL),
     "claim_lines_redelivered": (claim_files.claim_lines_redelivered_query, R.CLAIM_LINES_REDELIVERED_SQL),
 }
 

@@ -437,3 +437,19 @@ SELECT transaction_id, account_id, transaction_date, amount FROM (
   WINDOW w AS (PARTITION BY account_id ORDER BY transaction_date NULLS FIRST, transaction_id NULLS FIRST))
 WHERE amount IS NOT NULL AND a1 = amount AND a2 = amount
 """
+
+PROVIDER_TOP_PROCEDURES_SQL = f"""
+WITH dimp AS (SELECT DISTINCT * FROM providers),
+b AS (SELECT ProviderID, CAST(round(Amount, 2) AS DECIMAL(10,2)) AS Amount FROM ({CURRENT_BILLING_SQL})
+      WHERE Amount IS NOT NULL AND ProviderID IN (SELECT ProviderID FROM dimp)),
+top AS (SELECT ProviderID, Amount FROM (SELECT *, max(Amount) OVER (PARTITION BY ProviderID) AS mx FROM b)
+        WHERE Amount = mx),
+e AS (SELECT ProviderID, ProcedureCode FROM ({CURRENT_ENCOUNTERS_SQL})
+      WHERE ProviderID IN (SELECT ProviderID FROM dimp))
+SELECT p.ProviderID, p.FirstName, p.Specialization, e.ProcedureCode, t.Amount
+FROM e JOIN top t USING (ProviderID) JOIN dimp p USING (ProviderID)
+"""
+
+TXN_QUALITY_SUITE_WITH_PASSED_SQL = f"""
+SELECT "check", "column", failing, failing = 0 AS passed FROM ({TXN_QUALITY_SUITE_SQL})
+"""

@@ -84,15 +84,17 @@ def provider_top_procedures(fact_encounters: DataFrame, fact_billing: DataFrame,
                             ) -> DataFrame:
     """Each provider's encounter procedures beside its highest billed amount (ties kept).
 
-    The top transactions are found first (rank 1 per provider), so the join pairs each
-    encounter only with the few tied top rows of its provider.
+    The top amount per provider comes from a grouped max (combined map-side, so a hot
+    provider is no single task); the rows holding it are found by joining on (provider,
+    amount). The top rows are about one per provider, a size checked before they are
+    broadcast to the encounters.
     """
-    w = Window.partitionBy("Provider_Dim_Key").orderBy(F.col("Amount").desc())
-    top = (fact_billing.filter((F.col("Provider_Dim_Key") != 0) & F.col("Amount").isNotNull())
-           .withColumn("_rk", F.rank().over(w)).filter("_rk = 1").select("Provider_Dim_Key", "Amount"))
+    billed = fact_billing.filter((F.col("Provider_Dim_Key") != 0) & F.col("Amount").isNotNull())
+    best = billed.groupBy("Provider_Dim_Key").agg(F.max("Amount").alias("Amount"))
+    top = billed.select("Provider_Dim_Key", "Amount").join(best, ["Provider_Dim_Key", "Amount"], "left_semi")
     enc = fact_encounters.filter(F.col("Provider_Dim_Key") != 0).select("Provider_Dim_Key", "ProcedureCode")
     prov = bounded_broadcast(dim_providers.select("Provider_Dim_Key", "ProviderID", "FirstName", "Specialization"))
-    return enc.join(top, "Provider_Dim_Key").join(prov, "Provider_Dim_Key").select(
+    return enc.join(bounded_broadcast(top), "Provider_Dim_Key").join(prov, "Provider_Dim_Key").select(
         "ProviderID", "FirstName", "Specialization", "ProcedureCode", "Amount")
 
 
