@@ -51,6 +51,18 @@ CASES = {
     "claims_by_status": (reports.claims_by_status_query, R.CLAIMS_BY_STATUS_SQL),
     "provider_top_procedures": (reports.provider_top_procedures_query, R.PROVIDER_TOP_PROCEDURES_SQL),
     "txn_quality_suite": (banking.txn_quality_suite_query, R.TXN_QUALITY_SUITE_WITH_PASSED_SQL),
+    "account_spend_deciles": (banking.account_spend_deciles_query, R.ACCOUNT_SPEND_DECILES_SQL),
+    "billing_bronze_upsert": (warehouse.billing_bronze_upsert_query, R.BILLING_BRONZE_UPSERT_SQL),
+    "billing_export_csv": (tables.billing_export_csv_query, R.BILLING_EXPORT_CSV_SQL),
+    "claims_compact": (tables.claims_compact_query, R.CLAIMS_COMPACT_SQL),
+    "patient_care_episodes": (reports.patient_care_episodes_query, R.PATIENT_CARE_EPISODES_SQL),
+    "claims_validation": (reports.claims_validation_query, R.CLAIMS_VALIDATION_SQL),
+    "patients_scd2": (patients.patients_scd2_query, R.PATIENTS_SCD2_SQL),
+    "patient_changes": (patients.patient_changes_query, R.PATIENT_CHANGES_SQL),
+    "claims_rules_gate": (reports.claims_rules_gate_query, R.CLAIMS_RULES_GATE_SQL),
+    "claims_restore": (history.claims_restore_query, R.CLAIMS_RESTORE_SQL),
+    "dim_diagnoses": (warehouse.dim_diagnoses_query, R.DIM_DIAGNOSES_SQL),
+    "icd_leaves": (tables.icd_leaves_query, R.ICD_LEAVES_SQL),
     "claim_lines_redelivered": (claim_files.claim_lines_redelivered_query, R.CLAIM_LINES_REDELIVERED_SQL),
 }
 

@@ -453,3 +453,165 @@ FROM e JOIN top t USING (ProviderID) JOIN dimp p USING (ProviderID)
 TXN_QUALITY_SUITE_WITH_PASSED_SQL = f"""
 SELECT "check", "column", failing, failing = 0 AS passed FROM ({TXN_QUALITY_SUITE_SQL})
 """
+
+ACCOUNT_SPEND_DECILES_SQL = f"""
+WITH e AS (SELECT *, CAST(CASE WHEN currency = 'EUR' THEN amount * 1.1 WHEN currency = 'GBP' THEN amount * 1.3
+                               ELSE amount END AS DECIMAL(21,3)) AS amount_usd FROM ({TXN_CLEAN_SQL})),
+t AS (SELECT account_id,
+        CAST(coalesce(sum(amount_usd) FILTER (WHERE transaction_type IN ('withdrawal', 'payment')), 0)
+             AS DECIMAL(31,3)) AS total_spend
+      FROM e GROUP BY 1)
+SELECT account_id, total_spend,
+       CAST(ntile(10) OVER (ORDER BY total_spend DESC, account_id) AS INTEGER) AS decile
+FROM t
+"""
+
+BILLING_BRONZE_UPSERT_SQL = CLAIMS_BRONZE_UPSERT_SQL.replace("claims", "billing_txns").replace(
+    "ClaimID", "TransactionID")
+
+BILLING_EXPORT_CSV_SQL = f"""
+SELECT TransactionID, PatientID, PaidDate, Amount, PaidAmount, ICDCode, ModifiedDate
+FROM ({BILLING_BRONZE_UPSERT_SQL})
+"""
+
+CLAIMS_COMPACT_SQL = """
+SELECT ClaimID, ClaimStatus, ClaimAmount, ModifiedDate, CAST(date_trunc('month', ClaimDate) AS DATE) AS claim_month
+FROM claims
+"""
+
+CANONICAL_STATUS_SQL = """CASE upper(trim(ClaimStatus)) WHEN 'PENDING' THEN 'Pending' WHEN 'APPROVED' THEN 'Approved'
+  WHEN 'REJECTED' THEN 'Rejected' WHEN 'PAID' THEN 'Paid' WHEN 'DENIED' THEN 'Denied' ELSE trim(ClaimStatus) END"""
+
+CANONICAL_PAYOR_TYPE_SQL = """CASE upper(trim(PayorType)) WHEN 'GOVERNMENT' THEN 'Government'
+  WHEN 'PRIVATE' THEN 'Private' WHEN 'SELF-PAY' THEN 'Self-pay' ELSE trim(PayorType) END"""
+
+PATIENT_CARE_EPISODES_SQL = f"""
+WITH c AS (SELECT PatientID, ServiceDate AS s, ClaimDate AS e, ClaimID FROM ({CURRENT_CLAIMS_SQL})
+           WHERE PatientID IS NOT NULL AND ServiceDate IS NOT NULL AND ClaimDate IS NOT NULL
+             AND ClaimDate >= ServiceDate),
+m AS (SELECT *, max(e) OVER (PARTITION BY PatientID ORDER BY s, e, ClaimID
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM c),
+g AS (SELECT *, sum(CASE WHEN prev_end IS NULL OR s > prev_end + 1 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY PatientID ORDER BY s, e, ClaimID ROWS UNBOUNDED PRECEDING) AS grp FROM m)
+SELECT PatientID, min(s) AS episode_start, max(e) AS episode_end, count(*) AS claim_count,
+       list_sort(list(ClaimID)) AS claim_ids
+FROM g GROUP BY PatientID, grp
+"""
+
+CLAIMS_VALIDATION_SQL = f"""
+WITH c AS ({CURRENT_CLAIMS_SQL}),
+enc AS (SELECT EncounterID, ProcedureCode FROM ({CURRENT_ENCOUNTERS_SQL})),
+codes AS (SELECT DISTINCT TRY_CAST(CPT_Codes AS INTEGER) AS code FROM procedure_codes
+          WHERE TRY_CAST(CPT_Codes AS INTEGER) IS NOT NULL),
+prov AS (SELECT DISTINCT ProviderID FROM providers),
+f AS (SELECT c.ClaimID,
+        c.PatientID IS NULL OR c.ProviderID IS NULL OR c.ServiceDate IS NULL OR c.ClaimAmount IS NULL AS r1,
+        coalesce(c.ClaimAmount <= 0, false) AS r2,
+        c.EncounterID IS NOT NULL AND (e.EncounterID IS NULL OR e.ProcedureCode IS NULL
+                                       OR e.ProcedureCode NOT IN (SELECT code FROM codes)) AS r3,
+        c.ProviderID IS NOT NULL AND trim(c.ProviderID) NOT IN (SELECT ProviderID FROM prov) AS r4,
+        coalesce(c.ServiceDate > DATE '2025-12-31', false) AS r5,
+        coalesce(c.ClaimDate < c.ServiceDate, false) AS r6
+      FROM c LEFT JOIN enc e ON c.EncounterID = e.EncounterID)
+SELECT ClaimID,
+  list_filter([CASE WHEN r1 THEN 'required' END, CASE WHEN r2 THEN 'amount_positive' END,
+               CASE WHEN r3 THEN 'known_code' END, CASE WHEN r4 THEN 'known_provider' END,
+               CASE WHEN r5 THEN 'no_future_date' END, CASE WHEN r6 THEN 'date_order' END], lambda x: x IS NOT NULL)
+    AS failed_rules,
+  NOT (r1 OR r2 OR r3 OR r4 OR r5 OR r6) AS is_valid
+FROM f
+"""
+
+PATIENTS_SCD2_SQL = """
+WITH d AS (SELECT DISTINCT * FROM patients),
+bad AS (SELECT PatientID FROM d GROUP BY PatientID, ModifiedDate HAVING count(*) > 1),
+f AS (SELECT * FROM d WHERE PatientID NOT IN (SELECT PatientID FROM bad)),
+l AS (SELECT *, lag(struct_pack(FirstName, LastName, MiddleName, SSN, PhoneNumber, Gender, DOB, Address))
+                  OVER (PARTITION BY PatientID ORDER BY ModifiedDate) AS prev
+      FROM f),
+v AS (SELECT * FROM l WHERE prev IS NULL OR prev IS DISTINCT FROM
+        struct_pack(FirstName, LastName, MiddleName, SSN, PhoneNumber, Gender, DOB, Address))
+SELECT PatientID, FirstName, LastName, MiddleName, SSN, PhoneNumber, Gender, DOB, Address,
+       ModifiedDate AS start_date,
+       coalesce(lead(ModifiedDate) OVER (PARTITION BY PatientID ORDER BY ModifiedDate), DATE '9999-12-31')
+         AS end_date,
+       lead(ModifiedDate) OVER (PARTITION BY PatientID ORDER BY ModifiedDate) IS NULL AS is_current
+FROM v
+"""
+
+PATIENT_CHANGES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM patients),
+bad AS (SELECT PatientID FROM d GROUP BY PatientID, ModifiedDate HAVING count(*) > 1),
+f AS (SELECT * FROM d WHERE PatientID NOT IN (SELECT PatientID FROM bad)),
+dim AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY PatientID ORDER BY ModifiedDate DESC) AS rn
+                       FROM f WHERE ModifiedDate < DATE '2025-01-01') WHERE rn = 1),
+bat AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY PatientID ORDER BY ModifiedDate DESC) AS rn
+                       FROM f WHERE ModifiedDate >= DATE '2025-01-01') WHERE rn = 1)
+SELECT b.PatientID,
+  CASE WHEN d.PatientID IS NULL THEN 'INSERT' ELSE 'UPDATE' END AS change_type,
+  b.LastName, b.Address, b.PhoneNumber, b.ModifiedDate
+FROM bat b LEFT JOIN dim d USING (PatientID)
+WHERE d.PatientID IS NULL
+   OR b.FirstName IS DISTINCT FROM d.FirstName OR b.LastName IS DISTINCT FROM d.LastName
+   OR b.MiddleName IS DISTINCT FROM d.MiddleName OR b.SSN IS DISTINCT FROM d.SSN
+   OR b.PhoneNumber IS DISTINCT FROM d.PhoneNumber OR b.Gender IS DISTINCT FROM d.Gender
+   OR b.DOB IS DISTINCT FROM d.DOB OR b.Address IS DISTINCT FROM d.Address
+"""
+
+CLAIMS_RULES_GATE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM claims),
+s AS (SELECT * FROM (SELECT *, max(ModifiedDate) OVER (PARTITION BY ClaimID) AS mx FROM d) WHERE ModifiedDate = mx)
+SELECT 'row_count' AS rule, CAST(count(*) AS DOUBLE) AS value, count(*) > 0 AS passed FROM s
+UNION ALL SELECT 'missing_ClaimID', CAST(count(*) FILTER (WHERE ClaimID IS NULL) AS DOUBLE),
+  count(*) FILTER (WHERE ClaimID IS NULL) = 0 FROM s
+UNION ALL SELECT 'duplicate_ClaimID', CAST(count(ClaimID) - count(DISTINCT ClaimID) AS DOUBLE),
+  count(ClaimID) - count(DISTINCT ClaimID) = 0 FROM s
+UNION ALL SELECT 'min_ClaimAmount', min(ClaimAmount), coalesce(min(ClaimAmount) >= 0, true) FROM s
+UNION ALL SELECT 'min_PaidAmount', min(PaidAmount), coalesce(min(PaidAmount) >= 0, true) FROM s
+UNION ALL SELECT 'invalid_ClaimStatus',
+  CAST(count(*) FILTER (WHERE ClaimStatus NOT IN ('Paid', 'Pending', 'Denied', 'Rejected', 'Approved')) AS DOUBLE),
+  count(*) FILTER (WHERE ClaimStatus NOT IN ('Paid', 'Pending', 'Denied', 'Rejected', 'Approved')) = 0 FROM s
+"""
+
+CLAIMS_RESTORE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM claims WHERE ClaimID IS NOT NULL),
+o AS (SELECT *, count(*) OVER (PARTITION BY ClaimID) AS n FROM (
+        SELECT *, max(ModifiedDate) OVER (PARTITION BY ClaimID) AS mx FROM d WHERE ModifiedDate <= DATE '2024-06-30')
+      WHERE ModifiedDate = mx),
+c AS (SELECT *, count(*) OVER (PARTITION BY ClaimID) AS n FROM (
+        SELECT *, max(ModifiedDate) OVER (PARTITION BY ClaimID) AS mx FROM d) WHERE ModifiedDate = mx),
+ok_o AS (SELECT DISTINCT ClaimID, ClaimStatus, ClaimAmount, PaidAmount, ModifiedDate FROM o
+         WHERE ClaimID NOT IN (SELECT ClaimID FROM o WHERE n > 1) AND ClaimID NOT IN (SELECT ClaimID FROM c WHERE n > 1)),
+ok_c AS (SELECT DISTINCT ClaimID, ClaimStatus, ClaimAmount, PaidAmount, ModifiedDate FROM c
+         WHERE ClaimID NOT IN (SELECT ClaimID FROM c WHERE n > 1) AND ClaimID NOT IN (SELECT ClaimID FROM o WHERE n > 1))
+SELECT coalesce(ok_o.ClaimID, ok_c.ClaimID) AS ClaimID,
+  CASE WHEN ok_o.ClaimID IS NULL THEN 'DELETE' WHEN ok_c.ClaimID IS NULL THEN 'INSERT' ELSE 'UPDATE' END AS action,
+  ok_o.ClaimStatus, ok_o.ClaimAmount, ok_o.PaidAmount, ok_o.ModifiedDate
+FROM ok_o FULL JOIN ok_c ON ok_o.ClaimID = ok_c.ClaimID
+WHERE ok_o.ClaimID IS NULL OR ok_c.ClaimID IS NULL
+   OR ok_o.ClaimStatus IS DISTINCT FROM ok_c.ClaimStatus OR ok_o.ClaimAmount IS DISTINCT FROM ok_c.ClaimAmount
+   OR ok_o.PaidAmount IS DISTINCT FROM ok_c.PaidAmount OR ok_o.ModifiedDate IS DISTINCT FROM ok_c.ModifiedDate
+"""
+
+DIM_DIAGNOSES_SQL = """
+WITH n AS (SELECT * REPLACE (upper(trim(icd_code)) AS icd_code, upper(trim(parent_code)) AS parent_code)
+           FROM icd_codes),
+r AS (SELECT *, row_number() OVER (PARTITION BY icd_code ORDER BY updated_date DESC, is_current_flag DESC,
+                                   code_description DESC NULLS LAST, icd_code_type DESC NULLS LAST,
+                                   parent_code DESC NULLS LAST) AS rn,
+             min(inserted_date) OVER (PARTITION BY icd_code) AS first_ins FROM n)
+SELECT icd_code, icd_code_type, code_description, parent_code, first_ins AS inserted_date, updated_date,
+       true AS is_current_flag
+FROM r WHERE rn = 1
+"""
+
+ICD_LEAVES_SQL = f"""
+WITH RECURSIVE nodes AS (SELECT icd_code, parent_code FROM ({DIM_DIAGNOSES_SQL})),
+walk AS (
+  SELECT icd_code, icd_code AS root_code, 0 AS depth, icd_code AS path FROM nodes WHERE parent_code IS NULL
+  UNION ALL
+  SELECT n.icd_code, w.root_code, w.depth + 1, w.path || '/' || n.icd_code
+  FROM walk w JOIN nodes n ON n.parent_code = w.icd_code)
+SELECT icd_code, root_code, CAST(depth AS INTEGER) AS depth, path FROM walk
+WHERE icd_code NOT IN (SELECT parent_code FROM nodes WHERE parent_code IS NOT NULL)
+"""
