@@ -329,10 +329,10 @@ SELECT PatientID, sha256(FirstName) AS FirstName_hash, sha256(LastName) AS LastN
   CASE WHEN length(regexp_replace(SSN, '[^0-9]', '', 'g')) >= 4
        THEN 'XXX-XX-' || right(regexp_replace(SSN, '[^0-9]', '', 'g'), 4) END AS SSN_masked,
   CASE WHEN PhoneNumber IS NOT NULL THEN
-    (SELECT string_agg(CASE WHEN ch BETWEEN '0' AND '9'
+    coalesce((SELECT string_agg(CASE WHEN ch BETWEEN '0' AND '9'
                               AND length(regexp_replace(substr(PhoneNumber, i + 1), '[^0-9]', '', 'g')) >= 4
                             THEN 'X' ELSE ch END, '' ORDER BY i)
-     FROM (SELECT i, substr(PhoneNumber, i, 1) AS ch FROM range(1, length(PhoneNumber) + 1) r(i))) END
+     FROM (SELECT i, substr(PhoneNumber, i, 1) AS ch FROM range(1, length(PhoneNumber) + 1) r(i))), '') END
     AS Phone_masked,
   DOB
 FROM ({PATIENTS_BRONZE_UPSERT_SQL})
