@@ -39,10 +39,11 @@ def join_large(left: DataFrame, right: DataFrame, on, how: str = "inner", strate
 
 def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     """Keys holding more than ``share`` of the rows. At most ``1 / share`` keys can
-    qualify, so the result is small by construction and safe to broadcast."""
-    total = df.count()
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).count()
-    return counts.filter(F.col("count") > share * total).select(key)
+    qualify, so the result is small by construction and safe to broadcast. The total
+    comes from the per-key counts (a scalar subquery), so the data is read once."""
+    counts = df.groupBy(key).count()
+    total = counts.select(F.sum("count")).scalar()
+    return counts.filter(F.col(key).isNotNull() & (F.col("count") > F.lit(share) * total)).select(key)
 
 
 def join_salted(big: DataFrame, small: DataFrame, key: str, buckets: int = 16, how: str = "inner",
@@ -105,26 +106,25 @@ def join_ordered_pairs(df: DataFrame, key: str, time: str, value_cols: Sequence[
                     *[F.col(f"b.{c}").alias(f"to_{c}") for c in value_cols])
 
 
-def join_nearest_value(left: DataFrame, right: DataFrame, value: str, key: str | None = None) -> DataFrame:
-    """For each left row, the right value closest to it (ties to the smaller one).
+def join_nearest_value(left: DataFrame, right: DataFrame, value: str, key: str) -> DataFrame:
+    """For each left row, the right value of the same ``key`` closest to it (ties to the
+    smaller one).
 
-    Both sides are unioned and ordered by value; the nearest right neighbours below and
-    above come from ``last`` / ``first`` with ``ignorenulls`` over the ordering, so no
-    pairs are formed. With ``key``, neighbours are searched within the key.
+    Both sides are unioned and ordered by value within the key; the nearest right
+    neighbours below and above come from ``last`` / ``first`` with ``ignorenulls``, so no
+    pairs are formed. A key is required so the ordering is spread over tasks.
     """
-    l_ = left.select(*(key and [key] or []), F.col(value).alias("_v"), F.lit(True).alias("_is_left"),
+    l_ = left.select(key, F.col(value).alias("_v"), F.lit(True).alias("_is_left"),
                      F.lit(None).cast(left.schema[value].dataType).alias("_rv"))
-    r_ = right.select(*(key and [key] or []), F.col(value).alias("_v"), F.lit(False).alias("_is_left"),
-                      F.col(value).alias("_rv"))
+    r_ = right.select(key, F.col(value).alias("_v"), F.lit(False).alias("_is_left"), F.col(value).alias("_rv"))
     u = l_.unionByName(r_)
-    w = (Window.partitionBy(key) if key else Window.partitionBy(F.floor(F.col("_v") / F.lit(1e18)))).orderBy(
-        "_v", F.col("_is_left").desc())
+    w = Window.partitionBy(key).orderBy("_v", F.col("_is_left").desc())
     below = F.last("_rv", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
     above = F.first("_rv", ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
     out = u.withColumn("_below", below).withColumn("_above", above).filter("_is_left")
     nearest = F.when(F.col("_above").isNull(), F.col("_below")).when(F.col("_below").isNull(), F.col("_above")).when(
         F.col("_v") - F.col("_below") <= F.col("_above") - F.col("_v"), F.col("_below")).otherwise(F.col("_above"))
-    return out.select(*(key and [key] or []), F.col("_v").alias(value), nearest.alias("nearest"))
+    return out.select(key, F.col("_v").alias(value), nearest.alias("nearest"))
 
 
 def subquery_in(left: DataFrame, right: DataFrame, left_col: str, right_col: str, negate: bool = False
