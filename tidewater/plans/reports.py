@@ -30,6 +30,7 @@ from tidewater.plans.warehouse import (
     current_claims_money,
     current_encounters,
     dims,
+    written_dims,
 )
 from tidewater.plans.layered import claims_by_payor_type_flow
 from tidewater.session import work_path
@@ -330,20 +331,17 @@ def claims_vs_paid_monthly_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def claims_by_age_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    L = _landing(spark, sf_dir)
-    d = dims(L)
+    L, d = written_dims(spark, sf_dir, "claims_by_age")
     return claims_by_age(build_fact_claims(L, d), d["patients"])
 
 
 def provider_payor_mix_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    L = _landing(spark, sf_dir)
-    d = dims(L)
+    L, d = written_dims(spark, sf_dir, "provider_payor_mix")
     return provider_payor_mix(build_fact_claims(L, d), d["providers"])
 
 
 def provider_top_procedures_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    L = _landing(spark, sf_dir)
-    d = dims(L)
+    L, d = written_dims(spark, sf_dir, "provider_top_procedures")
     return provider_top_procedures(build_fact_encounters(L, d), build_fact_billing(L, d), d["providers"])
 
 
@@ -358,8 +356,7 @@ def claims_by_payor_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def top_providers_paid_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    L = _landing(spark, sf_dir)
-    d = dims(L)
+    L, d = written_dims(spark, sf_dir, "top_providers_paid")
     return top_providers_paid(build_fact_claims(L, d), d["providers"])
 
 

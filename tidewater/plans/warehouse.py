@@ -140,12 +140,31 @@ def build_dim_diagnoses(icd: DataFrame, existing: DataFrame | None = None) -> Da
     ).withColumn("inserted_date", F.least("inserted_date", F.coalesce("_old_ins", "inserted_date"))).drop("_old_ins")
 
 
-def dims(landing: Landing) -> dict[str, DataFrame]:
-    return {
+def dims(landing: Landing, root: str | None = None) -> dict[str, DataFrame]:
+    """The patient, provider and department dimensions.
+
+    With ``root`` they are written there first and read back, as the silver load does;
+    the facts then read the written tables instead of re-deriving them per lookup.
+    """
+    built = {
         "patients": build_dim_patients(landing.patients),
         "providers": build_dim_providers(landing.providers),
         "departments": build_dim_departments(landing.departments),
     }
+    if root is None:
+        return built
+    spark = landing.spark
+    out = {}
+    for name, df in built.items():
+        df.write.mode("overwrite").parquet(f"{root}/dim_{name}")
+        out[name] = spark.read.parquet(f"{root}/dim_{name}")
+    return out
+
+
+def written_dims(spark: SparkSession, sf_dir: str, name: str) -> tuple[Landing, dict[str, DataFrame]]:
+    """Landing tables and freshly written dimensions for one job run."""
+    landing = Landing(spark, sf_dir)
+    return landing, dims(landing, work_path(spark, name) + "/silver")
 
 
 def _lookups(d: dict[str, DataFrame], provider_col: str = "ProviderID", dept_col: str = "DeptID"):
@@ -241,18 +260,21 @@ def dim_diagnoses_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fact_claims_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    landing, d = written_dims(spark, sf_dir, "fact_claims")
     root = work_path(spark, "fact_claims")
-    return refreshed_fact_load(spark, build_fact_claims(Landing(spark, sf_dir)), "ClaimID", root)
+    return refreshed_fact_load(spark, build_fact_claims(landing, d), "ClaimID", root)
 
 
 def fact_encounters_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    landing, d = written_dims(spark, sf_dir, "fact_encounters")
     root = work_path(spark, "fact_encounters")
-    return refreshed_fact_load(spark, build_fact_encounters(Landing(spark, sf_dir)), "EncounterID", root)
+    return refreshed_fact_load(spark, build_fact_encounters(landing, d), "EncounterID", root)
 
 
 def fact_billing_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    landing, d = written_dims(spark, sf_dir, "fact_billing")
     root = work_path(spark, "fact_billing")
-    build_fact_billing(Landing(spark, sf_dir)).write.mode("overwrite").parquet(root)
+    build_fact_billing(landing, d).write.mode("overwrite").parquet(root)
     return spark.read.parquet(root)
 
 
