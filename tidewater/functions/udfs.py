@@ -46,3 +46,12 @@ def register_sql_functions(spark: SparkSession) -> None:
 def km(col: str):
     """The built-in form of the conversion, kept JVM-side."""
     return F.col(col) * F.lit(KM_PER_MILE)
+
+
+def register_sql_table_function(spark: SparkSession, name: str, params: str, returns: str, body: str) -> None:
+    """Register a SQL table function, e.g. ``claims_for_payor(payor STRING)``, callable as
+    ``SELECT * FROM name(...)``; the body is a query planned with its caller."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS TABLE ({returns}) RETURN {body}")
+
+
+udf_sql_table = register_sql_table_function

@@ -139,3 +139,6 @@ def monthly_retention(df: DataFrame, user: str, date: str) -> DataFrame:
     return out.select("month", "active_prev", F.coalesce("retained", F.lit(0)).alias("retained"),
                       F.round(F.lit(100.0) * F.coalesce("retained", F.lit(0)) / F.col("active_prev"), 2)
                       .alias("retention_pct"))
+
+
+agg_standings = standings

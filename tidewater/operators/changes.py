@@ -337,3 +337,16 @@ def history_prune(history: DataFrame, key: str, version: str, cutoff) -> DataFra
         .filter((F.col(version) >= cut) | (F.col(version) == F.col("_keep_v")))
         .drop("_keep_v")
     )
+
+
+# The audited upsert under its warehouse name.
+merge_audited = audited_upsert
+
+
+def copy_table(spark, source: DataFrame, target: str, version_col: str | None = None, as_of=None,
+               keys: Sequence[str] | None = None) -> DataFrame:
+    """Independent copy of a table, optionally of its state at ``as_of`` (from change rows
+    with ``version_col`` and ``keys``); written to ``target`` and read back."""
+    rows = source if as_of is None else snapshot_as_of(source, keys, version_col, as_of)
+    rows.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)

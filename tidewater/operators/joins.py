@@ -146,3 +146,12 @@ def subquery_in(left: DataFrame, right: DataFrame, left_col: str, right_col: str
 def exists(left: DataFrame, right: DataFrame, cond: Column, negate: bool = False) -> DataFrame:
     """Correlated ``EXISTS`` / ``NOT EXISTS`` as a semi / anti join."""
     return left.join(right, cond, "left_anti" if negate else "left_semi")
+
+
+def join_cross(left: DataFrame, right: DataFrame, max_right_rows: int = 10_000) -> DataFrame:
+    """Every pair of rows, for a right side of checked small size (e.g. fixtures between
+    a bounded list of teams); larger inputs are refused rather than multiplied."""
+    n = right.limit(max_right_rows + 1).count()
+    if n > max_right_rows:
+        raise ValueError(f"cross join refused: right side exceeds {max_right_rows} rows")
+    return left.crossJoin(F.broadcast(right))

@@ -471,3 +471,6 @@ def merchant_word_counts_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def loan_kpis_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loan_kpis(Landing(spark, sf_dir).loans)
+
+
+txn_pipeline = txn_load_job

@@ -79,3 +79,6 @@ def claims_history_summary_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def claims_history_prune_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return claims_history_prune(Landing(spark, sf_dir).claims)
+
+
+load_high_water_mark = high_water_load

@@ -773,3 +773,290 @@ def trip_fares_by_zone(spark, sf_dir):
         "km", F.col("l_quantity") * F.lit(1.60934))
     return trips.groupBy("zone").agg(F.round(F.sum("km"), 2).alias("km"),
                                      F.round(F.sum("l_extendedprice"), 2).alias("fare"))
+
+
+# ------------------------------------------------------------------ quality checks on the claims tables
+
+def dq_nulls(spark, sf_dir):
+    from tidewater.operators.quality import dq_nulls as check
+
+    return check(_L(spark, sf_dir).claims, ["ClaimID", "PatientID", "ProviderID", "ServiceDate", "ClaimAmount"])
+
+
+def dq_duplicates(spark, sf_dir):
+    from tidewater.operators.quality import dq_duplicates as check
+
+    return check(_L(spark, sf_dir).claims, ["ClaimID", "ModifiedDate"])
+
+
+def dq_ranges(spark, sf_dir):
+    from tidewater.operators.quality import dq_ranges as check
+
+    return check(_L(spark, sf_dir).claims, {"ClaimAmount": (0, 1_000_000), "PaidAmount": (0, 1_000_000)})
+
+
+def dq_orphans(spark, sf_dir):
+    from tidewater.operators.quality import dq_orphans as check
+
+    L = _L(spark, sf_dir)
+    return check(L.billing_txns, L.claims, "ClaimID", "ClaimID")
+
+
+def dq_suite(spark, sf_dir):
+    from tidewater.operators.quality import dq_suite as check
+
+    return check(_L(spark, sf_dir).billing_txns, {"null": ["TransactionID", "PaidDate", "ClaimID"],
+                                                  "duplicate": ["TransactionID"],
+                                                  "range": {"Amount": (0, 100_000), "PaidAmount": (0, 100_000)}})
+
+
+def dq_schema(spark, sf_dir):
+    from tidewater.operators.quality import dq_schema as check
+    from tidewater.plans.warehouse import CLAIM_COLUMNS
+
+    return check(_L(spark, sf_dir).claims, CLAIM_COLUMNS[:-1] + ["ReferralID", "ModifiedDate"])
+
+
+def dq_date_order(spark, sf_dir):
+    from tidewater.operators.quality import dq_date_order as check
+
+    b = _L(spark, sf_dir).billing_txns.filter(F.col("PaidDate").isNotNull())
+    return check(b.select("TransactionID", "ServiceDate", "PaidDate"), "ServiceDate", "PaidDate")
+
+
+def dq_identifiers(spark, sf_dir):
+    from tidewater.operators.quality import dq_identifiers as check
+
+    return check(_L(spark, sf_dir).providers, "ProviderID", r"^H[12]-PROV[0-9]{4}$")
+
+
+def dq_contacts(spark, sf_dir):
+    from tidewater.operators.quality import dq_contacts as check
+
+    return check(_L(spark, sf_dir).patients.select("PatientID", "PhoneNumber"), phone="PhoneNumber")
+
+
+def dq_skew(spark, sf_dir):
+    from tidewater.operators.quality import dq_skew as check
+
+    return check(_L(spark, sf_dir).claims, "ProviderID", 3.0)
+
+
+def dq_reconcile_counts(spark, sf_dir):
+    from tidewater.operators.quality import dq_reconcile_counts as check
+
+    L = _L(spark, sf_dir)
+    return check({n: L.table(n) for n in ("claims", "patients", "encounters", "billing_txns", "bank_txns")},
+                 "table", "row_count")
+
+
+def dq_log_errors(spark, sf_dir):
+    """Claim file lines flagged by the text NULL (a data-entry error marker)."""
+    from tidewater.operators.quality import dq_log_errors as check
+
+    return check(_L(spark, sf_dir).claim_files, "NULL", "line")
+
+
+# ------------------------------------------------------------------ file formats and sinks
+
+def _round_trip_dir(spark, name):
+    return work_path(spark, name) + "/data"
+
+
+def scan_csv(spark, sf_dir):
+    """Customers written as CSV with a header and read back with inferred types."""
+    d = _round_trip_dir(spark, "scan_csv")
+    _L(spark, sf_dir).customer.write.option("header", True).csv(d)
+    return io.scan_csv(spark, d)
+
+
+def scan_csv_schema(spark, sf_dir):
+    c = _L(spark, sf_dir).customer
+    d = _round_trip_dir(spark, "scan_csv_schema")
+    c.write.option("header", True).option("sep", ";").csv(d)
+    return io.scan_csv_schema(spark, d, c.schema, delimiter=";")
+
+
+def scan_csv_options(spark, sf_dir):
+    o = _L(spark, sf_dir).orders.select("o_orderkey", F.date_format("o_orderdate", "dd/MM/yyyy").alias("d"),
+                                        F.when(F.col("o_orderstatus") != "P", F.col("o_orderstatus")).alias("s"))
+    d = _round_trip_dir(spark, "scan_csv_options")
+    o.write.option("nullValue", "NA").csv(d)
+    schema = "o_orderkey BIGINT, d DATE, s STRING"
+    return io.scan_csv_options(spark, d, schema, nullValue="NA", dateFormat="dd/MM/yyyy")
+
+
+def scan_csv_multichar(spark, sf_dir):
+    c = _L(spark, sf_dir).customer
+    d = _round_trip_dir(spark, "scan_csv_multichar")
+    c.write.option("header", True).option("sep", "||").csv(d)
+    return io.scan_csv_multichar(spark, d, "||", c.schema)
+
+
+def scan_mixed_delimiters(spark, sf_dir):
+    c = _L(spark, sf_dir).customer.select(F.concat_ws("", F.col("c_custkey").cast("string"), F.lit(","), "c_name",
+                                                      F.lit(";"), "c_mktsegment", F.lit("|"),
+                                                      F.col("c_nationkey").cast("string")).alias("value"))
+    d = _round_trip_dir(spark, "scan_mixed")
+    c.write.text(d)
+    return io.scan_mixed_delimiters(spark, d, ["custkey", "name", "segment", "nation"])
+
+
+def scan_text_table(spark, sf_dir):
+    n = _L(spark, sf_dir).nation
+    lines = n.select(F.concat_ws("|", F.col("n_nationkey").cast("string"), "n_name",
+                                 F.col("n_regionkey").cast("string")).alias("value"))
+    header = spark.range(1).select(F.lit("nation key|nation name|region key").alias("value"))
+    d = _round_trip_dir(spark, "scan_text_table")
+    header.union(lines).coalesce(1).write.text(d)
+    return io.scan_text_table(spark, d, "|")
+
+
+def scan_fixed_width(spark, sf_dir):
+    c = _L(spark, sf_dir).customer.select(F.concat(F.lpad(F.col("c_custkey").cast("string"), 8, "0"),
+                                                   F.rpad("c_name", 20, " "), F.rpad("c_mktsegment", 10, " ")
+                                                   ).alias("value"))
+    d = _round_trip_dir(spark, "scan_fixed_width")
+    c.write.text(d)
+    return io.scan_fixed_width(spark, d, [8, 20, 10], ["custkey", "name", "segment"])
+
+
+def _claims_csv(spark, sf_dir, name):
+    d = _round_trip_dir(spark, name)
+    _L(spark, sf_dir).claim_files.filter(~F.col("line").startswith("TRAILER")).select(
+        F.col("line").alias("value")).write.text(d)
+    return d
+
+
+def scan_parse_modes(spark, sf_dir):
+    """Landed claim lines read against the declared schema, malformed rows dropped."""
+    from tidewater.sources.claim_lines import CLAIM_FILE_COLUMNS
+
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in CLAIM_FILE_COLUMNS])
+    return io.scan_parse_modes(spark, _claims_csv(spark, sf_dir, "scan_parse_modes"), schema, "DROPMALFORMED",
+                               header="false", enforceSchema="true")
+
+
+def scan_quarantine(spark, sf_dir):
+    """Landed claim lines split into typed rows and quarantined raw lines; the quarantine."""
+    schema = T.StructType([T.StructField("ClaimID", T.StringType()), T.StructField("TransactionID", T.StringType()),
+                           T.StructField("PatientID", T.StringType()), T.StructField("EncounterID", T.StringType()),
+                           T.StructField("ProviderID", T.StringType()), T.StructField("DeptID", T.StringType()),
+                           T.StructField("ServiceDate", T.DateType()), T.StructField("ClaimDate", T.DateType()),
+                           T.StructField("PayorID", T.StringType()), T.StructField("ClaimAmount", T.DoubleType()),
+                           T.StructField("PaidAmount", T.DoubleType()), T.StructField("ClaimStatus", T.StringType()),
+                           T.StructField("PayorType", T.StringType()), T.StructField("Deductible", T.DoubleType()),
+                           T.StructField("Coinsurance", T.DoubleType()), T.StructField("Copay", T.DoubleType()),
+                           T.StructField("InsertDate", T.DateType()), T.StructField("ModifiedDate", T.DateType())])
+    good, bad = io.scan_quarantine(spark, _claims_csv(spark, sf_dir, "scan_quarantine"), schema)
+    return bad
+
+
+def scan_json(spark, sf_dir):
+    d = _round_trip_dir(spark, "scan_json")
+    o = _L(spark, sf_dir).orders
+    o.write.json(d)
+    return io.scan_json(spark, d, o.schema)
+
+
+def scan_json_multiline(spark, sf_dir):
+    """Nested documents (customer with an address struct) as pretty JSON and back."""
+    c = _L(spark, sf_dir).customer.select("c_custkey", F.struct("c_name", F.struct(
+        "c_nationkey", "c_mktsegment").alias("where")).alias("details"))
+    d = _round_trip_dir(spark, "scan_json_multiline")
+    c.select(F.to_json(F.struct("*"), {"pretty": "true"}).alias("value")).write.text(d)
+    return io.scan_json_multiline(spark, d, c.schema)
+
+
+def scan_parquet(spark, sf_dir):
+    return io.scan_parquet(spark, f"{sf_dir}/lineitem.parquet")
+
+
+def scan_orc(spark, sf_dir):
+    d = _round_trip_dir(spark, "scan_orc")
+    _L(spark, sf_dir).part.write.orc(d)
+    return io.scan_orc(spark, d)
+
+
+def scan_xml(spark, sf_dir):
+    d = _round_trip_dir(spark, "scan_xml")
+    s = _L(spark, sf_dir).supplier
+    s.write.format("xml").option("rowTag", "supplier").option("rootTag", "suppliers").save(d)
+    return io.scan_xml(spark, d, "supplier", s.schema)
+
+
+def scan_table(spark, sf_dir):
+    return io.scan_table(spark, f"{sf_dir}/region.parquet")
+
+
+def scan_many_files(spark, sf_dir):
+    """Every landing file whose name starts with 'claim', read together as one table
+    of row counts per source file."""
+    df = io.scan_many_files(spark, sf_dir, "parquet", glob="c*s.parquet", schema="ClaimID STRING")
+    return io.scan_file_lineage(df).groupBy("source_file").count()
+
+
+def ingest_api_payloads(spark, sf_dir):
+    """Registry responses as typed rows, one per result element."""
+    from tidewater.plans.registry import REGISTRY_BODY
+
+    p = _L(spark, sf_dir).registry_payloads.filter(F.col("http_status") == 200).select("request_id", "body")
+    return io.ingest_api_payloads(p, "body", REGISTRY_BODY, "results").select(
+        "request_id", "number", "enumeration_type", F.col("basic.last_name").alias("last_name"))
+
+
+def ingest_from_config(spark, sf_dir):
+    root = _round_trip_dir(spark, "ingest_from_config")
+    config = [{"name": "departments", "path": f"{sf_dir}/departments.parquet", "format": "parquet"},
+              {"name": "providers", "path": f"{sf_dir}/providers.parquet", "format": "parquet"}]
+    tables = io.ingest_from_config(spark, config, root)
+    return spark.read.parquet(tables["providers"])
+
+
+def sink_save_modes(spark, sf_dir):
+    """Append twice, ignore once: the target holds the rows twice."""
+    d = _round_trip_dir(spark, "sink_save_modes") + "/t"
+    n = _L(spark, sf_dir).nation
+    io.sink_save_modes(n, d, "errorifexists")
+    io.sink_save_modes(n, d, "append")
+    io.sink_save_modes(n, d, "ignore")
+    return spark.read.parquet(d)
+
+
+def sink_file_count(spark, sf_dir):
+    d = _round_trip_dir(spark, "sink_file_count") + "/t"
+    io.sink_file_count(_L(spark, sf_dir).lineitem, d, ["l_linestatus"])
+    return spark.read.parquet(d)
+
+
+def compact_files(spark, sf_dir):
+    from tidewater.plans.tables import compact_files as compact
+
+    li = _L(spark, sf_dir).lineitem.withColumn("ship_year", F.year("l_shipdate"))
+    return compact(spark, li, _round_trip_dir(spark, "compact_lineitem") + "/t", "ship_year", 20)
+
+
+def agg_standings(spark, sf_dir):
+    """Nations as teams: each order is a match between the customer's and the supplier's
+    nation of its first line, scored by line count."""
+    L = _L(spark, sf_dir)
+    first = L.lineitem.filter("l_linenumber = 1").select("l_orderkey", "l_suppkey", "l_quantity")
+    m = (first.join(L.orders.select(F.col("o_orderkey").alias("l_orderkey"), "o_custkey"), "l_orderkey")
+         .join(L.customer.select(F.col("c_custkey").alias("o_custkey"), F.col("c_nationkey").alias("home")), "o_custkey")
+         .join(L.supplier.select(F.col("s_suppkey").alias("l_suppkey"), F.col("s_nationkey").alias("away")), "l_suppkey")
+         .select("home", "away", F.pmod("l_orderkey", F.lit(5)).alias("hs"), F.pmod("l_quantity", F.lit(5)).alias("as")))
+    return A.agg_standings(m, "home", "away", "hs", "as")
+
+
+def stream_running_ohlc(spark, sf_dir):
+    """Per user and day, running open/high/low/close of event values over the event table
+    landed as time-ordered files and read as a stream (one file at a time)."""
+    from tidewater.streaming import jobs
+
+    root = work_path(spark, "stream_running_ohlc")
+    ev = _L(spark, sf_dir).events.withColumn("ts", F.col("ts").cast("timestamp"))
+    ev.repartitionByRange(4, "ts").sortWithinPartitions("ts").write.parquet(f"{root}/landing")
+    stream = spark.readStream.schema(ev.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/landing")
+    jobs.upsert_changelog(spark, jobs.stream_running_ohlc(stream, ["user_id"], "ts", "value", "event_id"),
+                          f"{root}/_checkpoint", f"{root}/changelog")
+    return jobs.latest_from_changelog(spark, f"{root}/changelog", ["user_id", "window"])

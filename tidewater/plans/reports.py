@@ -479,3 +479,6 @@ def patient_care_episodes(current: DataFrame) -> DataFrame:
 
 def patient_care_episodes_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return patient_care_episodes(current_claims(_landing(spark, sf_dir).claims))
+
+
+dq_claims = claims_validation

@@ -396,3 +396,10 @@ def load_staged(df: DataFrame, url: str, target: str, staging: str, keys: Sequen
     result.write.jdbc(url, staging, mode="overwrite", properties=props)
     staged = spark.read.jdbc(url, staging, properties=props)
     staged.write.option("truncate", "true").jdbc(url, target, mode="overwrite", properties=props)
+
+
+def io_avro(df_or_spark, path: str, mode: str = "errorifexists"):
+    """Write a DataFrame as Avro, or read Avro when given a session (needs spark-avro)."""
+    if isinstance(df_or_spark, DataFrame):
+        return io_avro_write(df_or_spark, path, mode)
+    return io_avro_read(df_or_spark, path)

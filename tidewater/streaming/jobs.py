@@ -183,3 +183,54 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, starting_offsets:
             .option("startingOffsets", starting_offsets).load()
             .select(F.col("key").cast("string"), F.col("value").cast("string"), "topic", "partition", "offset",
                     "timestamp"))
+
+
+# ------------------------------------------------------------------ generic names
+
+def stream_file_ingest(spark: SparkSession, root: str, fmt: str, schema, checkpoint: str, sink: str,
+                       glob: str | None = None, start_time: dt.datetime | None = None) -> None:
+    """Pick up new files under ``root`` once (declared schema, optional glob), add the
+    source file name and modification time, append to ``sink``; drains and stops.
+    Rerunning with the same checkpoint resumes without reprocessing files."""
+    r = spark.readStream.format(fmt).schema(schema)
+    if glob:
+        r = r.option("pathGlobFilter", glob)
+    df = r.load(root).withColumns({"source_file": F.col("_metadata.file_path"),
+                                   "file_modified": F.col("_metadata.file_modification_time")})
+    if start_time is not None:
+        df = df.filter(F.col("file_modified") >= F.lit(start_time))
+    run_available_now(df.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+                      .option("path", sink).outputMode("append"))
+
+
+stream_resume = stream_file_ingest  # the same call with the same checkpoint resumes
+
+
+def stream_new_files_only(spark: SparkSession, root: str, fmt: str, schema, checkpoint: str, sink: str,
+                          start_time: dt.datetime) -> None:
+    stream_file_ingest(spark, root, fmt, schema, checkpoint, sink, start_time=start_time)
+
+
+def stream_schema_drift(spark: SparkSession, root: str, checkpoint: str, sink: str, quarantine: str) -> None:
+    """Claim files whose layout gains columns: every file is parsed by its own header, so
+    a new column is picked up without a restart and older files give NULL for it."""
+    ingest_claim_file_stream(spark, root, checkpoint, sink, quarantine)
+
+
+def stream_time_windows(stream: DataFrame, keys: list[str], ts: str, value: str, size: str = "1 day",
+                        slide: str | None = None, lateness: str = STATE_LATENESS) -> DataFrame:
+    """Tumbling (or, with ``slide``, sliding) event-time windows with a watermark."""
+    return sliding_windows(stream, keys, ts, value, size, slide or size, lateness)
+
+
+def stream_running_ohlc(stream: DataFrame, keys: list[str], ts: str, value: str, tie: str,
+                        lateness: str = STATE_LATENESS) -> DataFrame:
+    """Running open, high, low, close and count per key and day."""
+    order_key = F.struct(ts, tie)
+    return (stream.filter(F.col(ts).isNotNull() & F.col(value).isNotNull()).withWatermark(ts, lateness)
+            .groupBy(*keys, F.window(ts, "1 day"))
+            .agg(F.min_by(value, order_key).alias("open"), F.max(value).alias("high"), F.min(value).alias("low"),
+                 F.max_by(value, order_key).alias("close"), F.count(F.lit(1)).alias("count")))
+
+
+stream_kafka_source = read_kafka
