@@ -30,7 +30,10 @@ def dense_number(df: DataFrame, order: Sequence[str | Column], name: str = "_n",
     broadcast). ``order`` must be a total order for the numbering to be repeatable.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # An explicit partition count keeps adaptive execution from re-cutting the ranges,
+    # so both uses of the numbered rows see the same partitions.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     mid = F.monotonically_increasing_id()
     tagged = ranged.withColumn("_mid", mid).withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS))
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
