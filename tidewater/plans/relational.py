@@ -110,21 +110,22 @@ def join_nearest_value(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def subquery_in_exists(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Customers of nations 1-3 without a finished order (IN list and correlated NOT EXISTS)."""
     L = _L(spark, sf_dir)
-    L.orders.createOrReplaceTempView("orders")
-    L.customer.createOrReplaceTempView("customer")
     return spark.sql("""
-        SELECT c_custkey, c_name FROM customer c
+        SELECT c_custkey, c_name FROM {customer} c
         WHERE c_nationkey IN (SELECT n FROM VALUES (1), (2), (3) AS t(n))
-          AND NOT EXISTS (SELECT 1 FROM orders o WHERE o.o_custkey = c.c_custkey AND o.o_orderstatus = 'F')""")
+          AND NOT EXISTS (SELECT 1 FROM {orders} o WHERE o.o_custkey = c.c_custkey AND o.o_orderstatus = 'F')""",
+                     customer=L.customer, orders=L.orders)
 
 
 def subquery_scalar(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customers whose balance is above the average of their nation (correlated scalar)."""
-    _L(spark, sf_dir).customer.createOrReplaceTempView("customer")
+    c = _L(spark, sf_dir).customer
     return spark.sql("""
-        SELECT c_custkey, c_nationkey, c_acctbal FROM customer c
-        WHERE c_acctbal > (SELECT avg(c2.c_acctbal) FROM customer c2 WHERE c2.c_nationkey = c.c_nationkey)""")
+        SELECT c_custkey, c_nationkey, c_acctbal FROM {customer} c
+        WHERE c_acctbal > (SELECT avg(c2.c_acctbal) FROM {customer} c2 WHERE c2.c_nationkey = c.c_nationkey)""",
+                     customer=c)
 
 
 def hierarchy_leaves(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -561,14 +562,14 @@ def udf_python(spark, sf_dir):
 
 def udf_registered(spark, sf_dir):
     register_python_udfs(spark)
-    _L(spark, sf_dir).customer.createOrReplaceTempView("customer")
-    return spark.sql("SELECT c_custkey, tidy_name(c_name) AS name FROM customer")
+    return spark.sql("SELECT c_custkey, tidy_name(c_name) AS name FROM {customer}",
+                     customer=_L(spark, sf_dir).customer)
 
 
 def udf_sql_scalar(spark, sf_dir):
     register_sql_functions(spark)
-    _L(spark, sf_dir).orders.createOrReplaceTempView("orders")
-    return spark.sql("SELECT o_orderkey, o_totalprice, tax(o_totalprice) AS tax FROM orders")
+    return spark.sql("SELECT o_orderkey, o_totalprice, tax(o_totalprice) AS tax FROM {orders}",
+                     orders=_L(spark, sf_dir).orders)
 
 
 # ------------------------------------------------------------------ cleaning
