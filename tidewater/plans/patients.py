@@ -47,9 +47,9 @@ def patient_ssn_check(patients: DataFrame) -> DataFrame:
         F.count_if(F.col("_status") == "missing").alias("missing"))
     shared = (tagged.filter(F.col("_digits").isNotNull()).groupBy("_digits")
               .agg(F.count_distinct("PatientID").alias("_n")).filter("_n >= 2")
-              .agg(F.count(F.lit(1)).alias("shared_values")))
-    return totals.join(shared, how="left").select(
-        *[F.col(c).cast("bigint") for c in ("total_patients", "valid", "invalid", "missing", "shared_values")])
+              .select(F.count(F.lit(1))))
+    return totals.select(*[F.col(c).cast("bigint") for c in ("total_patients", "valid", "invalid", "missing")],
+                         shared.scalar().cast("bigint").alias("shared_values"))
 
 
 def patients_masked(patients: DataFrame) -> DataFrame:
