@@ -81,21 +81,23 @@ def provider_payor_mix(fact_claims: DataFrame, dim_providers: DataFrame) -> Data
         F.count(F.lit(1)).alias("claim_count"))
 
 
-def provider_top_procedures(fact_encounters: DataFrame, fact_billing: DataFrame, dim_providers: DataFrame
-                            ) -> DataFrame:
+def provider_top_procedures(encounters: DataFrame, billing: DataFrame, providers: DataFrame,
+                            key: str = "ProviderID") -> DataFrame:
     """Each provider's encounter procedures beside its highest billed amount (ties kept).
 
-    The top amount per provider comes from a grouped max (combined map-side, so a hot
-    provider is no single task); the rows holding it are found by joining on (provider,
-    amount). The top rows are about one per provider, a size checked before they are
-    broadcast to the encounters.
+    Only encounters and transactions whose provider is a known dimension member take
+    part (a non-zero provider key). The top amount per provider comes from a grouped max
+    (combined map-side, so a hot provider is no single task); the rows holding it are
+    found by joining on (provider, amount). The top rows are about one per provider;
+    adaptive execution broadcasts them once their measured size is known.
     """
-    billed = fact_billing.filter((F.col("Provider_Dim_Key") != 0) & F.col("Amount").isNotNull())
-    best = billed.groupBy("Provider_Dim_Key").agg(F.max("Amount").alias("Amount"))
-    top = billed.select("Provider_Dim_Key", "Amount").join(best, ["Provider_Dim_Key", "Amount"], "left_semi")
-    enc = fact_encounters.filter(F.col("Provider_Dim_Key") != 0).select("Provider_Dim_Key", "ProcedureCode")
-    prov = bounded_broadcast(dim_providers.select("Provider_Dim_Key", "ProviderID", "FirstName", "Specialization"))
-    return enc.join(bounded_broadcast(top), "Provider_Dim_Key").join(prov, "Provider_Dim_Key").select(
+    prov = bounded_broadcast(providers.select(key, "ProviderID", "FirstName", "Specialization")
+                             if key != "ProviderID" else providers.select("ProviderID", "FirstName", "Specialization"))
+    billed = billing.filter(F.col("Amount").isNotNull()).select(key, "Amount").join(prov.select(key), key, "left_semi")
+    best = billed.groupBy(key).agg(F.max("Amount").alias("Amount"))
+    top = billed.join(best, [key, "Amount"], "left_semi")
+    enc = encounters.select(key, "ProcedureCode")
+    return enc.join(top, key).join(prov, key).select(
         "ProviderID", "FirstName", "Specialization", "ProcedureCode", "Amount")
 
 
@@ -341,8 +343,11 @@ def provider_payor_mix_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def provider_top_procedures_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    L, d = written_dims(spark, sf_dir, "provider_top_procedures")
-    return provider_top_procedures(build_fact_encounters(L, d), build_fact_billing(L, d), d["providers"])
+    """Keyed by ProviderID directly: a non-zero provider key is exactly a ProviderID found
+    in the provider dimension, so the other fact lookups are not needed here."""
+    L = _landing(spark, sf_dir)
+    billing = current_billing(L.billing_txns).withColumn("Amount", money("Amount"))
+    return provider_top_procedures(current_encounters(L.encounters), billing, L.providers.dropDuplicates())
 
 
 def claims_by_status_query(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.text import parse_amount
-from tidewater.operators.dimensions import bounded_broadcast
 
 CLAIM_FILE_COLUMNS = ["ClaimID", "TransactionID", "PatientID", "EncounterID", "ProviderID", "DeptID",
                       "ServiceDate", "ClaimDate", "PayorID", "ClaimAmount", "PaidAmount", "ClaimStatus",
@@ -35,14 +34,15 @@ CLAIM_SCHEMA = T.StructType(
 )
 
 
-def with_headers(lines: DataFrame, max_files: int = 1_000_000) -> DataFrame:
+def with_headers(lines: DataFrame) -> DataFrame:
     """Attach each file's header (its line 1) to every line of the file.
 
-    The header table has one row per file; it is broadcast when the number of files
-    is provably small and joined by shuffle otherwise.
+    The header table has one row per file; adaptive execution broadcasts it when its
+    measured size is small and joins by shuffle otherwise, without a second pass over
+    the lines to size it.
     """
     headers = lines.filter(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
-    return lines.join(bounded_broadcast(headers, max_files), "file_name", "left")
+    return lines.join(headers, "file_name", "left")
 
 
 def is_data_line(line: Column, header: Column) -> Column:
