@@ -178,3 +178,19 @@ def test_patient_scd2_invariants(spark, sf_small):
     h = patients.patients_scd2(Landing(spark, sf_small).patients)
     assert h.groupBy("PatientID").agg(F.sum(F.col("is_current").cast("int")).alias("c")).filter("c <> 1").count() == 0
     assert h.filter(F.col("end_date") <= F.col("start_date")).count() == 0
+
+
+def test_global_deciles_are_equal_count_on_many_partitions(spark, sf_medium):
+    from collections import Counter
+
+    from tidewater.plans import relational
+
+    for _ in range(2):
+        counts = Counter(r.decile for r in relational.win_ntile(spark, sf_medium).collect())
+        assert sorted(counts.values()) == [1500] * 10
+
+
+def test_dimension_keys_unique_on_many_partitions(spark, sf_medium):
+    dim = warehouse.build_dim_patients(Landing(spark, sf_medium).patients)
+    keys = [r.Patient_Dim_Key for r in dim.collect()]
+    assert sorted(keys) == list(range(len(keys)))

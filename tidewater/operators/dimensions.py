@@ -27,15 +27,21 @@ def dense_number(df: DataFrame, order: Sequence[str | Column], name: str = "_n",
     Rows are range-partitioned on the order and sorted inside each partition; the
     position inside a partition comes from ``monotonically_increasing_id`` and the
     partition's offset from a small per-partition count table (one row per partition,
-    broadcast). ``order`` must be a total order for the numbering to be repeatable.
+    broadcast). The tagged rows are checkpointed so counts and positions agree.
+    ``order`` must be a total order for the numbering to be repeatable.
     """
+    from tidewater.session import checkpoint_root
+
     order = [F.col(c) if isinstance(c, str) else c for c in order]
-    # An explicit partition count keeps adaptive execution from re-cutting the ranges,
-    # so both uses of the numbered rows see the same partitions.
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     mid = F.monotonically_increasing_id()
-    tagged = ranged.withColumn("_mid", mid).withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS))
+    # Range bounds are sampled anew each time the plan runs, so the tagged rows are
+    # written once (a reliable checkpoint in the shared folder) and both the counts and
+    # the numbering read that same copy; a lost executor re-reads it instead of re-cutting.
+    checkpoint_root(df.sparkSession)
+    tagged = ranged.withColumn("_mid", mid).withColumn(
+        "_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS)).checkpoint(eager=True)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.withColumn(
         "_off",
