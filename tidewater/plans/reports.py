@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.text import CLAIM_STATUSES, PAYOR_TYPES, canonical, money
-from tidewater.operators.changes import current_rows
 from tidewater.operators.dimensions import bounded_broadcast
 from tidewater.operators.joins import join_salted
 from tidewater.operators.quality import dq_completeness, dq_profile, dq_rules, dq_threshold_alert, gate
@@ -20,11 +19,7 @@ from tidewater.plans.warehouse import (
     CLAIM_COLUMNS,
     FACT_AS_OF,
     bronze_upsert,
-    build_dim_patients,
-    build_dim_providers,
-    build_fact_billing,
     build_fact_claims,
-    build_fact_encounters,
     current_billing,
     current_claims,
     current_claims_money,
