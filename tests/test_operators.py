@@ -231,3 +231,26 @@ def test_decimal_money_rounds_half_up(spark):
 
     df = spark.createDataFrame([(2.675,), (1.005,), (None,)], "x double")
     assert [r.m for r in df.select(money("x").alias("m")).collect()] == [Decimal("2.68"), Decimal("1.01"), None]
+
+
+def test_theta_regex_cross_and_calendar(spark):
+    pay = spark.createDataFrame([(1, "IT", 100), (2, "IT", 100), (3, "IT", 90), (4, "HR", 100)],
+                                "id int, dept string, pay int")
+    peers = joins.join_theta(pay, ["dept", "pay"], lambda a, b: a("id") < b("id")).collect()
+    assert [(r[0], r[3]) for r in peers] == [(1, 2)]
+    texts = spark.createDataFrame([("error 42 in module",), ("all good",)], "text string")
+    rules = spark.createDataFrame([("error [0-9]+",), ("warn",)], "pattern string")
+    hits = joins.join_regex_rules(texts, rules).collect()
+    assert [(r.text, r.matched) for r in hits] == [("error 42 in module", "error 42")]
+    teams = spark.createDataFrame([("a",), ("b",), ("c",)], "team string")
+    fixtures = joins.join_cross(teams, teams.withColumnRenamed("team", "other")).filter("team < other")
+    assert fixtures.count() == 3
+    cal = dimensions.dim_date(spark, "2024-02-27", "2024-03-02").collect()
+    assert len(cal) == 5 and cal[0].date_key == 20240227 and cal[2].is_weekend is False
+
+
+def test_result_history(spark):
+    runs = spark.createDataFrame([(i, i % 3 != 0) for i in range(15)], "run_time int, passed boolean")
+    latest, failed = quality.dq_result_history(runs)
+    assert [r.run_time for r in latest.collect()] == list(range(14, 4, -1))
+    assert failed.first().failed_runs == 5
