@@ -92,7 +92,7 @@ def join_regex_rules(texts: DataFrame, rules: DataFrame, text_col: str = "text",
     """
     r = bounded_broadcast(rules, max_rules)
     j = texts.join(r, F.expr(f"regexp_like({text_col}, {pattern_col})"), "inner")
-    return j.withColumn("matched", F.regexp_extract(F.col(text_col), F.col(pattern_col), 0))
+    return j.withColumn("matched", F.regexp_substr(F.col(text_col), F.col(pattern_col)))
 
 
 def join_ordered_pairs(df: DataFrame, key: str, time: str, value_cols: Sequence[str] = ()) -> DataFrame:
