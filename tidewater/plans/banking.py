@@ -126,7 +126,8 @@ def account_order() -> list[Column]:
     return [F.col("transaction_date").asc_nulls_first(), F.col("transaction_id").asc_nulls_first()]
 
 
-BUCKET_DAYS = 30
+BUCKET_DAYS = 90
+LOOKBACK_DAYS = 30
 NULL_BUCKET = -(1 << 62)  # bucket of rows without a date; sorts before every dated bucket
 
 
@@ -174,9 +175,12 @@ def txn_metrics(enriched: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFram
         F.lag("_blast").over(ws).alias("_prev_last"),
         F.when(n > 0, s1 / n).alias("_mean"),
         F.when(n > 1, F.sqrt(F.greatest(F.lit(0.0), (s2 - s1 * s1 / n) / (n - 1)))).alias("_sd"))
-    # Each dated row also serves as look-back context in the next bucket (one scan, exploded).
-    copy = F.explode(F.when(F.col("_bucket") == NULL_BUCKET, F.array(F.lit(0))).otherwise(
-        F.array(F.lit(0), F.lit(1))))
+    # Rows in the last 30 days of their bucket also serve as look-back context in the next
+    # bucket (one scan, exploded); the context of a bucket is the tail of the bucket before.
+    next_start = (F.col("_bucket") + 1) * F.lit(bucket_days * MICROS_PER_DAY)
+    in_tail = F.col("_micros") >= next_start - F.lit(LOOKBACK_DAYS * MICROS_PER_DAY)
+    copy = F.explode(F.when((F.col("_bucket") != NULL_BUCKET) & in_tail, F.array(F.lit(0), F.lit(1)))
+                     .otherwise(F.array(F.lit(0))))
     rows = base.withColumn("_copy", copy).withColumns({
         "_bucket": F.col("_bucket") + F.col("_copy"), "_target": F.col("_copy") == 0}).drop("_copy")
     rows = rows.join(summary, ["account_id", "_bucket"], "inner")
