@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same, duck
-from tidewater.plans import banking, claim_files, history, layered, patients, reference_sql as R, reports, tables
+from tidewater.plans import banking, claim_files, history, layered, patients, reference_sql as R, registry, reports, tables
 from tidewater.plans import warehouse
 
 CASES = {
@@ -63,6 +63,8 @@ CASES = {
     "claims_restore": (history.claims_restore_query, R.CLAIMS_RESTORE_SQL),
     "dim_diagnoses": (warehouse.dim_diagnoses_query, R.DIM_DIAGNOSES_SQL),
     "icd_leaves": (tables.icd_leaves_query, R.ICD_LEAVES_SQL),
+    "registry_ingest": (registry.registry_ingest_query, R.REGISTRY_INGEST_SQL),
+    "registry_taxonomies": (registry.registry_taxonomies_query, R.REGISTRY_TAXONOMIES_SQL),
     "claim_lines_redelivered": (claim_files.claim_lines_redelivered_query, R.CLAIM_LINES_REDELIVERED_SQL),
 }
 

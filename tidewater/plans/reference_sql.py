@@ -615,3 +615,37 @@ walk AS (
 SELECT icd_code, root_code, CAST(depth AS INTEGER) AS depth, path FROM walk
 WHERE icd_code NOT IN (SELECT parent_code FROM nodes WHERE parent_code IS NOT NULL)
 """
+
+REGISTRY_CANDIDATES_SQL = """
+WITH ok AS (SELECT request_id, fetched_at, body FROM registry_payloads
+            WHERE http_status = 200 AND json_valid(body)
+              AND coalesce(json_array_length(body, '$.results'), 0) > 0),
+c AS (SELECT request_id, fetched_at, unnest(json_extract(body, '$.results[*]')) AS r FROM ok),
+k AS (SELECT *, CAST(json_extract_string(r, '$.number') AS BIGINT) AS npi_id FROM c),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY npi_id ORDER BY fetched_at DESC, request_id DESC)
+                        AS rn FROM k WHERE npi_id IS NOT NULL) WHERE rn = 1)
+SELECT * FROM best
+"""
+
+REGISTRY_INGEST_SQL = f"""
+SELECT npi_id,
+  json_extract_string(r, '$.basic.first_name') AS first_name,
+  json_extract_string(r, '$.basic.last_name') AS last_name,
+  json_extract_string(r, '$.basic.credential') AS credential,
+  json_extract_string(r, '$.basic.position') AS position,
+  json_extract_string(r, '$.basic.organisation_name') AS organisation_name,
+  TRY_CAST(json_extract_string(r, '$.basic.last_updated') AS DATE) AS last_updated,
+  json_extract_string(list_filter(json_extract(r, '$.taxonomies[*]'),
+                                  lambda t: coalesce(CAST(json_extract_string(t, '$.primary') AS BOOLEAN), false))[1],
+                      '$.desc') AS primary_taxonomy,
+  fetched_at, request_id
+FROM ({REGISTRY_CANDIDATES_SQL})
+"""
+
+REGISTRY_TAXONOMIES_SQL = f"""
+SELECT npi_id, CAST(pos - 1 AS INTEGER) AS position, json_extract_string(t, '$.code') AS code,
+       json_extract_string(t, '$.desc') AS "desc", CAST(json_extract_string(t, '$.primary') AS BOOLEAN) AS is_primary
+FROM (SELECT npi_id, unnest(json_extract(r, '$.taxonomies[*]')) AS t,
+             unnest(range(1, len(json_extract(r, '$.taxonomies[*]')) + 1)) AS pos
+      FROM ({REGISTRY_CANDIDATES_SQL}))
+"""
