@@ -649,3 +649,12 @@ FROM (SELECT npi_id, unnest(json_extract(r, '$.taxonomies[*]')) AS t,
              unnest(range(1, len(json_extract(r, '$.taxonomies[*]')) + 1)) AS pos
       FROM ({REGISTRY_CANDIDATES_SQL}))
 """
+
+LAYER_ROW_COUNTS_SQL = f"""
+SELECT 'landed' AS layer, count(*) AS row_count FROM claims
+UNION ALL SELECT 'bronze', count(*) FROM ({CLAIMS_BRONZE_UPSERT_SQL})
+UNION ALL SELECT 'rejected', count(DISTINCT ClaimID) FROM (SELECT ClaimID FROM (SELECT DISTINCT * FROM claims
+  WHERE ClaimID IS NOT NULL) GROUP BY ClaimID, ModifiedDate HAVING count(*) > 1)
+UNION ALL SELECT 'silver', count(*) FROM ({CURRENT_CLAIMS_SQL})
+UNION ALL SELECT 'gold', count(*) FROM ({CURRENT_CLAIMS_SQL})
+"""
