@@ -65,6 +65,7 @@ CASES = {
     "icd_leaves": (tables.icd_leaves_query, R.ICD_LEAVES_SQL),
     "registry_ingest": (registry.registry_ingest_query, R.REGISTRY_INGEST_SQL),
     "layer_row_counts": (reports.layer_row_counts_query, R.LAYER_ROW_COUNTS_SQL),
+    "claims_profile": (reports.claims_profile_query, R.CLAIMS_PROFILE_SQL),
     "registry_taxonomies": (registry.registry_taxonomies_query, R.REGISTRY_TAXONOMIES_SQL),
     "claim_lines_redelivered": (claim_files.claim_lines_redelivered_query, R.CLAIM_LINES_REDELIVERED_SQL),
 }

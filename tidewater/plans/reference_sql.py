@@ -658,3 +658,42 @@ UNION ALL SELECT 'rejected', count(DISTINCT ClaimID) FROM (SELECT ClaimID FROM (
 UNION ALL SELECT 'silver', count(*) FROM ({CURRENT_CLAIMS_SQL})
 UNION ALL SELECT 'gold', count(*) FROM ({CURRENT_CLAIMS_SQL})
 """
+
+
+CLAIMS_PROFILE_SQL = """
+SELECT 'ClaimID' AS column_name, count(*) FILTER (WHERE ClaimID IS NULL) AS null_count, count(DISTINCT ClaimID) AS distinct_count, min(ClaimID) AS min_value, max(ClaimID) AS max_value FROM claims
+UNION ALL
+SELECT 'TransactionID' AS column_name, count(*) FILTER (WHERE TransactionID IS NULL) AS null_count, count(DISTINCT TransactionID) AS distinct_count, min(TransactionID) AS min_value, max(TransactionID) AS max_value FROM claims
+UNION ALL
+SELECT 'PatientID' AS column_name, count(*) FILTER (WHERE PatientID IS NULL) AS null_count, count(DISTINCT PatientID) AS distinct_count, min(PatientID) AS min_value, max(PatientID) AS max_value FROM claims
+UNION ALL
+SELECT 'EncounterID' AS column_name, count(*) FILTER (WHERE EncounterID IS NULL) AS null_count, count(DISTINCT EncounterID) AS distinct_count, min(EncounterID) AS min_value, max(EncounterID) AS max_value FROM claims
+UNION ALL
+SELECT 'ProviderID' AS column_name, count(*) FILTER (WHERE ProviderID IS NULL) AS null_count, count(DISTINCT ProviderID) AS distinct_count, min(ProviderID) AS min_value, max(ProviderID) AS max_value FROM claims
+UNION ALL
+SELECT 'DeptID' AS column_name, count(*) FILTER (WHERE DeptID IS NULL) AS null_count, count(DISTINCT DeptID) AS distinct_count, min(DeptID) AS min_value, max(DeptID) AS max_value FROM claims
+UNION ALL
+SELECT 'ServiceDate' AS column_name, count(*) FILTER (WHERE ServiceDate IS NULL) AS null_count, count(DISTINCT ServiceDate) AS distinct_count, strftime(min(ServiceDate), '%Y-%m-%d') AS min_value, strftime(max(ServiceDate), '%Y-%m-%d') AS max_value FROM claims
+UNION ALL
+SELECT 'ClaimDate' AS column_name, count(*) FILTER (WHERE ClaimDate IS NULL) AS null_count, count(DISTINCT ClaimDate) AS distinct_count, strftime(min(ClaimDate), '%Y-%m-%d') AS min_value, strftime(max(ClaimDate), '%Y-%m-%d') AS max_value FROM claims
+UNION ALL
+SELECT 'PayorID' AS column_name, count(*) FILTER (WHERE PayorID IS NULL) AS null_count, count(DISTINCT PayorID) AS distinct_count, min(PayorID) AS min_value, max(PayorID) AS max_value FROM claims
+UNION ALL
+SELECT 'ClaimAmount' AS column_name, count(*) FILTER (WHERE ClaimAmount IS NULL) AS null_count, count(DISTINCT ClaimAmount) AS distinct_count, printf('%.2f', min(ClaimAmount)) AS min_value, printf('%.2f', max(ClaimAmount)) AS max_value FROM claims
+UNION ALL
+SELECT 'PaidAmount' AS column_name, count(*) FILTER (WHERE PaidAmount IS NULL) AS null_count, count(DISTINCT PaidAmount) AS distinct_count, printf('%.2f', min(PaidAmount)) AS min_value, printf('%.2f', max(PaidAmount)) AS max_value FROM claims
+UNION ALL
+SELECT 'ClaimStatus' AS column_name, count(*) FILTER (WHERE ClaimStatus IS NULL) AS null_count, count(DISTINCT ClaimStatus) AS distinct_count, min(ClaimStatus) AS min_value, max(ClaimStatus) AS max_value FROM claims
+UNION ALL
+SELECT 'PayorType' AS column_name, count(*) FILTER (WHERE PayorType IS NULL) AS null_count, count(DISTINCT PayorType) AS distinct_count, min(PayorType) AS min_value, max(PayorType) AS max_value FROM claims
+UNION ALL
+SELECT 'Deductible' AS column_name, count(*) FILTER (WHERE Deductible IS NULL) AS null_count, count(DISTINCT Deductible) AS distinct_count, printf('%.2f', min(Deductible)) AS min_value, printf('%.2f', max(Deductible)) AS max_value FROM claims
+UNION ALL
+SELECT 'Coinsurance' AS column_name, count(*) FILTER (WHERE Coinsurance IS NULL) AS null_count, count(DISTINCT Coinsurance) AS distinct_count, printf('%.2f', min(Coinsurance)) AS min_value, printf('%.2f', max(Coinsurance)) AS max_value FROM claims
+UNION ALL
+SELECT 'Copay' AS column_name, count(*) FILTER (WHERE Copay IS NULL) AS null_count, count(DISTINCT Copay) AS distinct_count, printf('%.2f', min(Copay)) AS min_value, printf('%.2f', max(Copay)) AS max_value FROM claims
+UNION ALL
+SELECT 'InsertDate' AS column_name, count(*) FILTER (WHERE InsertDate IS NULL) AS null_count, count(DISTINCT InsertDate) AS distinct_count, strftime(min(InsertDate), '%Y-%m-%d') AS min_value, strftime(max(InsertDate), '%Y-%m-%d') AS max_value FROM claims
+UNION ALL
+SELECT 'ModifiedDate' AS column_name, count(*) FILTER (WHERE ModifiedDate IS NULL) AS null_count, count(DISTINCT ModifiedDate) AS distinct_count, strftime(min(ModifiedDate), '%Y-%m-%d') AS min_value, strftime(max(ModifiedDate), '%Y-%m-%d') AS max_value FROM claims
+"""
