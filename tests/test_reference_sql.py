@@ -66,6 +66,9 @@ CASES = {
     "registry_ingest": (registry.registry_ingest_query, R.REGISTRY_INGEST_SQL),
     "layer_row_counts": (reports.layer_row_counts_query, R.LAYER_ROW_COUNTS_SQL),
     "claims_profile": (reports.claims_profile_query, R.CLAIMS_PROFILE_SQL),
+    "dim_departments": (warehouse.dim_departments_query, R.DIM_DEPARTMENTS_SQL),
+    "dim_providers": (warehouse.dim_providers_query, R.DIM_PROVIDERS_SQL),
+    "dim_patients": (warehouse.dim_patients_query, R.DIM_PATIENTS_SQL),
     "registry_taxonomies": (registry.registry_taxonomies_query, R.REGISTRY_TAXONOMIES_SQL),
     "claim_lines_redelivered": (claim_files.claim_lines_redelivered_query, R.CLAIM_LINES_REDELIVERED_SQL),
 }

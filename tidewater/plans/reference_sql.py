@@ -697,3 +697,22 @@ SELECT 'InsertDate' AS column_name, count(*) FILTER (WHERE InsertDate IS NULL) A
 UNION ALL
 SELECT 'ModifiedDate' AS column_name, count(*) FILTER (WHERE ModifiedDate IS NULL) AS null_count, count(DISTINCT ModifiedDate) AS distinct_count, strftime(min(ModifiedDate), '%Y-%m-%d') AS min_value, strftime(max(ModifiedDate), '%Y-%m-%d') AS max_value FROM claims
 """
+
+DIM_DEPARTMENTS_SQL = """
+SELECT row_number() OVER (ORDER BY DeptID) AS Dept_Dim_Key, DeptID, trim(Name) AS Name
+FROM (SELECT DISTINCT ON (DeptID) DeptID, Name FROM departments ORDER BY DeptID)
+UNION ALL SELECT 0, 'Unknown', NULL
+"""
+
+DIM_PROVIDERS_SQL = """
+SELECT row_number() OVER (ORDER BY ProviderID) AS Provider_Dim_Key, *
+FROM (SELECT DISTINCT * FROM providers)
+UNION ALL SELECT 0, 'Unknown', NULL, NULL, NULL, NULL, NULL
+"""
+
+DIM_PATIENTS_SQL = f"""
+SELECT row_number() OVER (ORDER BY PatientID) AS Patient_Dim_Key, PatientID, FirstName, LastName, SSN, PhoneNumber,
+       Gender, DOB, Address, ModifiedDate
+FROM ({CURRENT_PATIENTS_SQL})
+UNION ALL SELECT 0, 'Unknown', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+"""
