@@ -716,3 +716,14 @@ SELECT row_number() OVER (ORDER BY PatientID) AS Patient_Dim_Key, PatientID, Fir
 FROM ({CURRENT_PATIENTS_SQL})
 UNION ALL SELECT 0, 'Unknown', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
 """
+
+FACT_CLAIMS_SQL = f"""
+SELECT c.ClaimID, c.TransactionID, coalesce(p.Patient_Dim_Key, 0) AS Patient_Dim_Key, c.EncounterID,
+       coalesce(pr.Provider_Dim_Key, 0) AS Provider_Dim_Key, coalesce(d.Dept_Dim_Key, 0) AS Dept_Dim_Key,
+       c.ServiceDate, c.ClaimDate, c.PayorID, c.ClaimAmount, c.PaidAmount, c.ClaimStatus, c.PayorType,
+       c.Deductible, c.Coinsurance, c.Copay, c.InsertDate, c.ModifiedDate
+FROM ({MONEY_CLAIMS_SQL}) c
+LEFT JOIN ({DIM_PATIENTS_SQL}) p ON c.PatientID = p.PatientID AND p.Patient_Dim_Key <> 0
+LEFT JOIN ({DIM_PROVIDERS_SQL}) pr ON c.ProviderID = pr.ProviderID AND pr.Provider_Dim_Key <> 0
+LEFT JOIN ({DIM_DEPARTMENTS_SQL}) d ON c.DeptID = d.DeptID AND d.Dept_Dim_Key <> 0
+"""
