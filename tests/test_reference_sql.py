@@ -70,6 +70,8 @@ CASES = {
     "dim_providers": (warehouse.dim_providers_query, R.DIM_PROVIDERS_SQL),
     "dim_patients": (warehouse.dim_patients_query, R.DIM_PATIENTS_SQL),
     "fact_claims": (warehouse.fact_claims_query, R.FACT_CLAIMS_SQL),
+    "fact_encounters": (warehouse.fact_encounters_query, R.FACT_ENCOUNTERS_SQL),
+    "fact_billing": (warehouse.fact_billing_query, R.FACT_BILLING_SQL),
     "registry_taxonomies": (registry.registry_taxonomies_query, R.REGISTRY_TAXONOMIES_SQL),
     "claim_lines_redelivered": (claim_files.claim_lines_redelivered_query, R.CLAIM_LINES_REDELIVERED_SQL),
 }

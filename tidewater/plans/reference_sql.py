@@ -727,3 +727,25 @@ LEFT JOIN ({DIM_PATIENTS_SQL}) p ON c.PatientID = p.PatientID AND p.Patient_Dim_
 LEFT JOIN ({DIM_PROVIDERS_SQL}) pr ON c.ProviderID = pr.ProviderID AND pr.Provider_Dim_Key <> 0
 LEFT JOIN ({DIM_DEPARTMENTS_SQL}) d ON c.DeptID = d.DeptID AND d.Dept_Dim_Key <> 0
 """
+
+FACT_ENCOUNTERS_SQL = f"""
+SELECT e.EncounterID, coalesce(p.Patient_Dim_Key, 0) AS Patient_Dim_Key, e.EncounterDate, e.EncounterType,
+       coalesce(pr.Provider_Dim_Key, 0) AS Provider_Dim_Key, coalesce(d.Dept_Dim_Key, 0) AS Dept_Dim_Key,
+       e.ProcedureCode, e.InsertedDate, e.ModifiedDate
+FROM ({CURRENT_ENCOUNTERS_SQL}) e
+LEFT JOIN ({DIM_PATIENTS_SQL}) p ON e.PatientID = p.PatientID AND p.Patient_Dim_Key <> 0
+LEFT JOIN ({DIM_PROVIDERS_SQL}) pr ON e.ProviderID = pr.ProviderID AND pr.Provider_Dim_Key <> 0
+LEFT JOIN ({DIM_DEPARTMENTS_SQL}) d ON e.DepartmentID = d.DeptID AND d.Dept_Dim_Key <> 0
+"""
+
+FACT_BILLING_SQL = f"""
+SELECT b.TransactionID, b.EncounterID, coalesce(p.Patient_Dim_Key, 0) AS Patient_Dim_Key,
+       coalesce(pr.Provider_Dim_Key, 0) AS Provider_Dim_Key, coalesce(d.Dept_Dim_Key, 0) AS Dept_Dim_Key,
+       b.VisitDate, b.ServiceDate, b.PaidDate, b.VisitType, CAST(round(b.Amount, 2) AS DECIMAL(10,2)) AS Amount,
+       b.AmountType, CAST(round(b.PaidAmount, 2) AS DECIMAL(10,2)) AS PaidAmount, b.ClaimID, b.PayorID,
+       b.ProcedureCode, b.ICDCode, b.LineOfBusiness, b.ModifiedDate
+FROM ({CURRENT_BILLING_SQL}) b
+LEFT JOIN ({DIM_PATIENTS_SQL}) p ON b.PatientID = p.PatientID AND p.Patient_Dim_Key <> 0
+LEFT JOIN ({DIM_PROVIDERS_SQL}) pr ON b.ProviderID = pr.ProviderID AND pr.Provider_Dim_Key <> 0
+LEFT JOIN ({DIM_DEPARTMENTS_SQL}) d ON b.DeptID = d.DeptID AND d.Dept_Dim_Key <> 0
+"""
