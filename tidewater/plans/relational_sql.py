@@ -88,12 +88,6 @@ SELECT l_orderkey, l_linenumber, 'l_discount' AS rate_type, l_discount AS rate F
 UNION ALL SELECT l_orderkey, l_linenumber, 'l_tax', l_tax FROM lineitem
 """
 
-WIN_RANKING_SQL = """
-SELECT o_orderkey, o_custkey, o_orderdate, o_totalprice,
-  row_number() OVER w AS row_number, rank() OVER w AS rank, dense_rank() OVER w AS dense_rank
-FROM orders WINDOW w AS (PARTITION BY o_custkey ORDER BY o_totalprice DESC)
-"""
-
 WIN_NTILE_SQL = """
 SELECT o_orderkey, o_custkey, o_orderdate, o_totalprice,
   CAST(ntile(10) OVER (ORDER BY o_totalprice DESC, o_orderkey) AS INTEGER) AS decile
@@ -107,14 +101,14 @@ SELECT o_orderkey, o_custkey, o_orderdate, o_totalprice FROM (
 
 WIN_RUNNING_TOTAL_SQL = """
 SELECT o_orderkey, o_custkey, o_orderdate, o_totalprice,
-  sum(o_totalprice) OVER (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey
+  sum(o_totalprice) OVER (PARTITION BY o_custkey ORDER BY o_orderdate NULLS FIRST, o_orderkey NULLS FIRST
                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_o_totalprice
 FROM orders
 """
 
 WIN_PEER_FRAME_SQL = """
 SELECT o_orderkey, o_custkey, o_orderdate, o_totalprice,
-  sum(o_totalprice) OVER (PARTITION BY o_custkey ORDER BY o_orderdate
+  sum(o_totalprice) OVER (PARTITION BY o_custkey ORDER BY o_orderdate NULLS FIRST
                           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_o_totalprice
 FROM orders
 """
