@@ -14,21 +14,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
-from tidewater.llm.sketch import band_keys, sketches
+from tidewater.llm.sketch import band_keys, bit_planes, sketches
 from tidewater.llm.store import discard, written
 from tidewater.llm.words import WordHasher, mix, shingle_sets, text_slices
 from tidewater.sources.tables import load
 
 BANDS = 40
 BAND_ROWS = 7
-HUB_GROWTH = 8
+HUB_GROWTH = 32
+PLANES = 4
+PLANE_BITS = 512
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -91,8 +94,11 @@ def _sets(shingle_words: int) -> Callable[[Batches], Batches]:
         for batch in batches:
             for first, last, data, offsets in text_slices(batch.column("text")):
                 shingles, bounds = shingle_sets(*hasher.hash(data, offsets), shingle_words)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[first:last], _lists(shingles, bounds)], names=["doc_id", "shingles"])
+                planes = bit_planes(sketches(shingles, bounds, PLANE_BITS), PLANES)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id")[first:last], _lists(shingles, bounds),
+                    _lists(planes.ravel(), np.arange(0, planes.size + 1, planes.shape[1])),
+                ], names=["doc_id", "shingles", "planes"])
     return run
 
 
@@ -107,46 +113,65 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def _links(texts: DataFrame, banded: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Confirmed links (``a``, ``b``) that connect all similar members of the bands' buckets."""
-    buckets = (banded.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-               .where("low != high").select("key"))
-    members = written(banded.join(buckets, "key").withColumn("label", F.col("doc_id")), "buckets")
+    buckets = (banded.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("high"))
+               .where("pivot != high").select("key", "pivot"))
+    members = written(banded.join(buckets, "key"), "buckets")
     candidates = written(members.select("doc_id").distinct(), "candidates")
-    sets = written(texts.join(candidates, "doc_id", "left_semi")
-                   .mapInArrow(_sets(shingle_words), "doc_id long, shingles array<long>"), "shingles")
-    links, hubs = None, 1
+    sets = written(texts.join(candidates, "doc_id", "left_semi").mapInArrow(
+        _sets(shingle_words), "doc_id long, shingles array<long>, planes array<long>"), "shingles")
+    to_pivot = members.where("doc_id != pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
+    compared = written(_similarities(to_pivot.distinct(), sets), "compared")
+    links = compared.where(F.col("similarity") * 100 >= percent).select("a", "b")
+    members = written(_still_apart(members.where("doc_id != pivot").select("key", "doc_id"), links), "buckets")
+    hubs = HUB_GROWTH
     while not members.isEmpty():
         sizes = members.groupBy("key").agg(F.count("*").alias("size"), F.min("doc_id").alias("low"))
-        turn = F.pmod(F.xxhash64("doc_id", F.lit(hubs)), F.col("size")) < hubs - 1
+        turn = F.pmod(F.xxhash64("doc_id", F.lit(hubs)), F.col("size")) < hubs
         marked = written(members.join(sizes, "key").withColumn("hub", turn | (F.col("doc_id") == F.col("low")))
-                         .select("key", "doc_id", "label", "hub"), "hubs")
-        confirmed = written(_confirmed(_pairs(marked), sets, percent), "links")
-        links = confirmed if links is None else links.union(confirmed)
-        components = connected_components(links)
-        rest = (marked.where("not hub").select("key", "doc_id")
-                .join(components, F.col("doc_id") == F.col("node"), "left")
-                .select("key", "doc_id", F.coalesce("component", "doc_id").alias("label")))
-        mixed = (rest.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-                 .where("low != high").select("key"))
-        remaining = written(rest.join(mixed, "key", "left_semi"), "buckets")
-        discard(members, marked, components)
-        members, hubs = remaining, hubs * HUB_GROWTH
+                         .drop("size", "low"), "hubs")
+        sketched = marked.join(sets.select("doc_id", "planes"), "doc_id")
+        compared = _similarities(_pairs(sketched, percent), sets).where(F.col("similarity") * 100 >= percent)
+        links = links.union(written(compared.select("a", "b"), "links"))
+        members = written(_still_apart(marked.where("not hub").drop("label", "hub"), links), "buckets")
+        hubs *= HUB_GROWTH
     discard(candidates, sets)
-    return links if links is not None else members.select(F.col("doc_id").alias("a"), F.col("label").alias("b"))
+    return links
+
+
+def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Label members with their component and keep the buckets that hold more than one."""
+    components = connected_components(links)
+    labelled = (members.join(components, F.col("doc_id") == F.col("node"), "left")
+                .select(*members.columns, F.coalesce("component", "doc_id").alias("label")))
+    mixed = (labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+             .where("low != high").select("key"))
+    return labelled.join(mixed, "key", "left_semi")
 
 
-def _pairs(marked: DataFrame) -> DataFrame:
-    """Pairs of a hub and a member of its bucket that are not in one component yet."""
-    hubs = marked.where("hub").select("key", F.col("doc_id").alias("hub_id"), F.col("label").alias("hub_label"))
-    return (marked.join(hubs, "key").where("label != hub_label")
+def _pairs(marked: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a hub and a member of its bucket that are not in one component yet and have similar sketches.
+
+    The share of equal bins must reach the expected share of a pair at the threshold less four
+    standard deviations, which one such pair in 30,000 misses.
+    """
+    hubs = marked.where("hub").select(
+        "key", F.col("doc_id").alias("hub_id"), F.col("label").alias("hub_label"), F.col("planes").alias("hub_planes"))
+    differ = sum(
+        F.bit_count(reduce(Column.bitwiseOR, [F.col("planes")[k].bitwiseXOR(F.col("hub_planes")[k]) for k in word]))
+        for word in np.arange(PLANES * PLANE_BITS // 64).reshape(-1, PLANES).tolist())
+    equal = percent / 100 + (1 - percent / 100) / 2 ** PLANES
+    most = PLANE_BITS * (1 - equal) + 4 * (PLANE_BITS * equal * (1 - equal)) ** 0.5
+    apart = F.col("label") != F.col("hub_label")
+    return (marked.join(hubs, (marked["key"] == hubs["key"]) & apart & (differ <= most))
             .select(F.least("doc_id", "hub_id").alias("a"), F.greatest("doc_id", "hub_id").alias("b")).distinct())
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Exact Jaccard similarity of the shingle sets of each pair."""
     of = {side: sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "ab"}
-    both = pairs.join(of["a"], "a").join(of["b"], "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - shared
-    return both.where(100 * shared >= percent * union).select("a", "b").distinct()
+    return pairs.join(of["a"], "a").join(of["b"], "b").select("a", "b", (shared / union).alias("similarity"))
 
 
 def bigram_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,3 +47,13 @@ def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
     factor = seeds(rows, start=30_000) | np.uint64(1)
     grouped = signatures[:, :bands * rows].reshape(-1, bands, rows)
     return mix((grouped * factor).sum(axis=2, dtype=np.uint64) ^ seeds(bands, start=40_000))
+
+
+def bit_planes(signatures: np.ndarray, planes: int) -> np.ndarray:
+    """The lowest ``planes`` bits of each bin, packed for comparison with XOR and OR.
+
+    A row has one 64-bit word per 64 bins and plane, the planes of the same bins side by side.
+    """
+    bits = (signatures[:, :, None] >> np.arange(planes, dtype=np.uint64)) & np.uint64(1)
+    words = bits.reshape(len(signatures), -1, 64, planes).transpose(0, 1, 3, 2).astype(np.uint8)
+    return np.packbits(words, axis=-1).view(np.uint64).reshape(len(signatures), signatures.shape[1] // 64 * planes)
