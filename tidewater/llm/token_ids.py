@@ -16,12 +16,18 @@ from tokenizers import Tokenizer
 CACHE_WORDS = 500_000
 _WHITE = "\t-\r \x85\xa0  -     　"
 _PIECES = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+# A word of Latin letters with its blank before and signs after it, without apostrophes.
+_PLAIN = re.compile("( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\\[-`{-~]*)")
+# Byte-level vocabularies write bytes without a visible Latin-1 character as the characters from 256 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_VISIBLE = {byte: 256 + k for k, byte in enumerate(_INVISIBLE)}
 
 
 class PieceEncoder(dict):
     """Maps a piece of text to its ids as little-endian unsigned 16-bit integers.
 
-    The cache is emptied when it holds ``CACHE_WORDS`` pieces, which bounds its memory.
+    The cache is emptied when it holds ``CACHE_WORDS`` pieces, which bounds its memory. Plain
+    words go straight to the tokenizer's byte-pair model, since it is known how they are split.
     """
 
     def __init__(self, path: str) -> None:
@@ -30,13 +36,24 @@ class PieceEncoder(dict):
         self._tokenizer.encode_special_tokens = True
         if self._tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError(f"{path} has more than 65,536 ids")
+        self._keeps_blank = self._full(" a") != self._full("a")
+        self._keeps_case = self._full("A") != self._full("a")
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHE_WORDS:
             self.clear()
-        ids = self[piece] = np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u2").tobytes()
+        plain = _PLAIN.fullmatch(piece)
+        ids = self[piece] = np.array(self._split(*plain.groups()) if plain else self._full(piece), dtype="<u2").tobytes()
         return ids
 
+    def _full(self, piece: str) -> list[int]:
+        return self._tokenizer.encode(piece, add_special_tokens=False).ids
+
+    def _split(self, blank: str, letters: str, signs: str) -> list[int]:
+        word = (blank if self._keeps_blank else "") + (letters if self._keeps_case else letters.lower())
+        tokens = self._tokenizer.model.tokenize(word.encode().decode("latin-1").translate(_VISIBLE))
+        return [t.id for t in (tokens + self._tokenizer.model.tokenize(signs) if signs else tokens)]
+
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, equal to encoding it in one go."""
         return b"".join(map(self.__getitem__, _PIECES.findall(text)))
