@@ -1,23 +1,66 @@
-"""Turns the document table into packed training sequences, stage by stage."""
+"""Turns the document table into packed training sequences, stage by stage.
+
+Each stage reads all that the one before kept. A stage takes ``(spark, docs, sf_dir)``, where
+``sf_dir`` holds the labels, and returns the documents it keeps; the last one returns the pieces
+of the packed sequences.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidewater.llm import quality, toxicity
+from tidewater.llm.mixing import mix_sources
 from tidewater.llm.near_text import near_duplicate_documents
+from tidewater.llm.packing import pack
 from tidewater.llm.store import written
+from tidewater.llm.token_ids import tokenizer_file
 from tidewater.sources.tables import load
 
 
+def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that the quality classifier rejects."""
+    scored = quality.score(docs, quality.fit(docs, load(spark, sf_dir, "labels")))
+    return _without(docs, scored.where("predicted = 0"))
+
+
+def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that the toxicity classifier marks."""
+    scored = toxicity.score(docs, toxicity.fit(docs, load(spark, sf_dir, "labels")))
+    return _without(docs, scored.where("predicted = 1"))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates on five-word shingles."""
-    groups = near_duplicate_documents(docs)
-    first = groups.where("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.where("doc_id is null").union(docs.join(first, "doc_id", "left_semi").select(*docs.columns))
+    kept = _without(docs, near_duplicate_documents(docs).where("not kept"))
+    # Rows that repeat a document's id are copies of it; rows without an id stand for themselves.
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))
+
+
+def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeat or thin out documents so that each source has its target share."""
+    copies = mix_sources(docs).where("doc_id is not null and copies > 0").select("doc_id", "copies")
+    copies = copies.groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select(*docs.columns).union(docs.where("doc_id is null"))
+
+
+def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack all documents into training sequences."""
+    return pack(docs, tokenizer_file("word_bpe_49k.json"))
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
 STAGES = [
+    ("quality classifier", good_quality),
+    ("toxicity", not_toxic),
     ("near duplicates", one_of_each_group),
+    ("source mix", mixed_sources),
+    ("packing", packed),
 ]
 
 
