@@ -13,7 +13,7 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHE_WORDS = 500_000
+CACHE_WORDS = 400_000
 _WHITE = "\t-\r \x85\xa0  -     　"
 _PIECES = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 # A word of Latin letters with its blank before and signs after it, without apostrophes.
@@ -26,12 +26,14 @@ _VISIBLE = {byte: 256 + k for k, byte in enumerate(_INVISIBLE)}
 class PieceEncoder(dict):
     """Maps a piece of text to its ids as little-endian unsigned 16-bit integers.
 
-    The cache is emptied when it holds ``CACHE_WORDS`` pieces, which bounds its memory. Plain
+    When the cache holds ``CACHE_WORDS`` pieces it becomes the older half, from which pieces that
+    are met again are taken over, and the half before it is dropped; this bounds its memory. Plain
     words go straight to the tokenizer's byte-pair model, since it is known how they are split.
     """
 
     def __init__(self, path: str) -> None:
         super().__init__()
+        self._older: dict[str, bytes] = {}
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         if self._tokenizer.get_vocab_size() > 1 << 16:
@@ -41,7 +43,11 @@ class PieceEncoder(dict):
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHE_WORDS:
+            self._older = dict(self)
             self.clear()
+        if piece in self._older:
+            ids = self[piece] = self._older[piece]
+            return ids
         plain = _PLAIN.fullmatch(piece)
         ids = self[piece] = np.array(self._split(*plain.groups()) if plain else self._full(piece), dtype="<u2").tobytes()
         return ids
