@@ -86,5 +86,5 @@ def test_generic_file_stream_and_sliding_windows(spark):
     sink = spark.read.parquet(f"{root}/sink")
     assert sink.count() == 6 and "source_file" in sink.columns
     batch = spark.createDataFrame(rows, schema)
-    w = jobs.stream_time_windows(batch, ["k"], "ts", "v", "2 days", "1 day").collect()
+    w = jobs.window_summaries(batch, ["k"], "ts", "v", size="2 days", slide="1 day").collect()
     assert sum(r["count"] for r in w) == 12

@@ -135,7 +135,8 @@ def monthly_retention(df: DataFrame, user: str, date: str) -> DataFrame:
     flagged = activity.withColumn("_back", F.lag("month").over(w) == F.add_months("month", -1))
     retained = flagged.groupBy("month").agg(F.count_if("_back").alias("retained"))
     prev = activity.groupBy(F.add_months("month", 1).alias("month")).agg(F.count(F.lit(1)).alias("active_prev"))
-    out = prev.join(retained, "month", "left")
+    last = activity.agg(F.max("month").alias("last"))
+    out = prev.join(retained, "month", "left").join(last, F.col("month") <= F.col("last"))
     return out.select("month", "active_prev", F.coalesce("retained", F.lit(0)).alias("retained"),
                       F.round(F.lit(100.0) * F.coalesce("retained", F.lit(0)) / F.col("active_prev"), 2)
                       .alias("retention_pct"))

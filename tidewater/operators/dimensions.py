@@ -67,12 +67,19 @@ def assign_surrogate_keys(source: DataFrame, natural_key: Sequence[str], key_col
         return dense_number(source, natural_key, key_col, start=1)
     known = existing.filter(F.col(key_col) != UNKNOWN_KEY).select(*natural_key, key_col)
     max_key = existing.agg(F.coalesce(F.max(key_col), F.lit(0)).alias("m")).first()["m"]
-    matched = source.join(known, on=natural_key, how="inner")
-    fresh = source.join(known.select(*natural_key), on=natural_key, how="left_anti")
+    matched = null_safe_join(source, known, natural_key, "inner")
+    fresh = null_safe_join(source, known.select(*natural_key), natural_key, "left_anti")
     fresh = dense_number(fresh, natural_key, key_col, start=int(max_key) + 1)
     return matched.unionByName(fresh)
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on keys where NULL equals NULL; the keys of ``left`` stay."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys]
+    return left.join(renamed, same, how).drop(*(f"_right_{k}" for k in keys))
+
+
 def with_unknown_member(dim: DataFrame, key_col: str, natural_key: str, label: str = "Unknown") -> DataFrame:
     """Add the unknown member: surrogate key 0, natural key ``label``, other columns NULL."""
     schema = dim.schema
@@ -98,8 +105,8 @@ def dim_load(source: DataFrame, natural_key: Sequence[str], key_col: str, existi
     cols = [key_col, *source.columns]
     keyed = keyed.select(*cols)
     if existing is not None:
-        kept = existing.filter(F.col(key_col) != UNKNOWN_KEY).join(
-            source.select(*natural_key), on=natural_key, how="left_anti").select(*cols)
+        kept = null_safe_join(existing.filter(F.col(key_col) != UNKNOWN_KEY), source.select(*natural_key),
+                              natural_key, "left_anti").select(*cols)
         keyed = keyed.unionByName(kept)
     if unknown_natural_key is None:
         return keyed

@@ -117,6 +117,7 @@ def protect_tagged_columns(df: DataFrame, rules: Mapping[str, Mapping], groups:
     for col, tag in tags.items():
         rule = rules.get(tag)
         if not rule:
+            out = out.withColumn(col, F.lit(None).cast(out.schema[col].dataType))
             continue
         member = rule.get("clear_group") and is_member(groups, principal, rule["clear_group"])
         if not member and rule.get("mask") is not None:

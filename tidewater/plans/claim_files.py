@@ -51,17 +51,20 @@ def claim_lines_redelivered(lines: DataFrame) -> DataFrame:
 def load_new_files(spark: SparkSession, lines: DataFrame, target: str, ledger: str) -> DataFrame:
     """Append the good rows of files not loaded before; record their names in the ledger.
 
-    Files are identified by name. The ledger is appended after the target, so a rerun
-    after a failure between the two writes reloads nothing twice only if the target
-    write is repeated first; each run appends under its own run folder.
-    Returns the rows appended by this run.
+    Files are identified by name. A file counts as loaded when the ledger or the target has
+    it, so a rerun after a failure between the two writes loads nothing twice. Returns the
+    rows appended by this run.
     """
     files = lines.select("file_name").distinct()
     if path_exists(spark, ledger):
         files = files.join(spark.read.parquet(ledger).select("file_name"), "file_name", "left_anti")
-    new_lines = lines.join(files, "file_name", "left_semi")
-    good, _ = ingest_claim_lines(new_lines)
+    unloaded = files
+    if path_exists(spark, target):
+        there = spark.read.parquet(target).select(F.col("source_file").alias("file_name"))
+        unloaded = files.join(there, "file_name", "left_anti")
+    good, _ = ingest_claim_lines(lines.join(unloaded, "file_name", "left_semi"))
     good = good.select("ClaimID", "ClaimAmount", "ModifiedDate", "source_file", "line_no")
+    files = files.checkpoint(eager=True)
     good.write.mode("append").parquet(target)
     files.write.mode("append").parquet(ledger)
     return good

@@ -374,7 +374,7 @@ def intersect(spark, sf_dir):
 def str_case_trim_pad(spark, sf_dir):
     p = _L(spark, sf_dir).part
     return p.select("p_partkey", F.upper("p_name").alias("upper"), F.lower("p_brand").alias("lower"),
-                    F.trim("p_type").alias("trimmed"), F.lpad(F.col("p_partkey").cast("string"), 8, "0").alias("code"),
+                    F.trim("p_type").alias("trimmed"), F.lpad(F.col("p_partkey").cast("string"), 19, "0").alias("code"),
                     F.length("p_name").alias("name_length"))
 
 
@@ -518,8 +518,7 @@ def explode_outer_positional(spark, sf_dir):
 
 
 def explode_sequence(spark, sf_dir):
-    li = _L(spark, sf_dir).lineitem.select("l_orderkey", "l_linenumber",
-                                           F.least(F.col("l_quantity").cast("int"), F.lit(3)).alias("n"))
+    li = _L(spark, sf_dir).lineitem.select("l_orderkey", "l_linenumber", F.col("l_quantity").cast("int").alias("n"))
     return nested.explode_sequence(li, n_col="n", name="unit")
 
 
@@ -770,7 +769,7 @@ def trip_fares_by_zone(spark, sf_dir):
     L = _L(spark, sf_dir)
     zones = L.supplier.join(L.nation, F.col("s_nationkey") == F.col("n_nationkey")).select(
         F.col("s_suppkey").alias("l_suppkey"), F.col("n_name").alias("zone"))
-    trips = L.lineitem.join(F.broadcast(zones), "l_suppkey").withColumn(
+    trips = L.lineitem.join(zones, "l_suppkey").withColumn(
         "km", F.col("l_quantity") * F.lit(1.60934))
     return trips.groupBy("zone").agg(F.round(F.sum("km"), 2).alias("km"),
                                      F.round(F.sum("l_extendedprice"), 2).alias("fare"))
@@ -914,12 +913,12 @@ def scan_text_table(spark, sf_dir):
 
 
 def scan_fixed_width(spark, sf_dir):
-    c = _L(spark, sf_dir).customer.select(F.concat(F.lpad(F.col("c_custkey").cast("string"), 8, "0"),
+    c = _L(spark, sf_dir).customer.select(F.concat(F.lpad(F.col("c_custkey").cast("string"), 19, "0"),
                                                    F.rpad("c_name", 20, " "), F.rpad("c_mktsegment", 10, " ")
                                                    ).alias("value"))
     d = _round_trip_dir(spark, "scan_fixed_width")
     c.write.text(d)
-    return io.scan_fixed_width(spark, d, [8, 20, 10], ["custkey", "name", "segment"])
+    return io.scan_fixed_width(spark, d, [19, 20, 10], ["custkey", "name", "segment"])
 
 
 def _claims_csv(spark, sf_dir, name):
@@ -993,7 +992,7 @@ def scan_table(spark, sf_dir):
 def scan_many_files(spark, sf_dir):
     """Every landing file whose name starts with 'claim', read together as one table
     of row counts per source file."""
-    df = io.scan_many_files(spark, sf_dir, "parquet", glob="c*s.parquet", schema="ClaimID STRING")
+    df = io.scan_many_files(spark, sf_dir, "parquet", glob="claim*.parquet", schema="ClaimID STRING")
     return io.scan_file_lineage(df).groupBy("source_file").count()
 
 
@@ -1041,7 +1040,8 @@ def agg_standings(spark, sf_dir):
     """Nations as teams: each order is a match between the customer's and the supplier's
     nation of its first line, scored by line count."""
     L = _L(spark, sf_dir)
-    first = L.lineitem.filter("l_linenumber = 1").select("l_orderkey", "l_suppkey", "l_quantity")
+    line = F.struct("l_linenumber", "l_suppkey", "l_quantity")
+    first = L.lineitem.groupBy("l_orderkey").agg(F.min(line).alias("line")).select("l_orderkey", "line.l_suppkey", "line.l_quantity")
     m = (first.join(L.orders.select(F.col("o_orderkey").alias("l_orderkey"), "o_custkey"), "l_orderkey")
          .join(L.customer.select(F.col("c_custkey").alias("o_custkey"), F.col("c_nationkey").alias("home")), "o_custkey")
          .join(L.supplier.select(F.col("s_suppkey").alias("l_suppkey"), F.col("s_nationkey").alias("away")), "l_suppkey")
@@ -1050,14 +1050,12 @@ def agg_standings(spark, sf_dir):
 
 
 def stream_running_ohlc(spark, sf_dir):
-    """Per user and day, running open/high/low/close of event values over the event table
-    landed as time-ordered files and read as a stream (one file at a time)."""
+    """Per user and day, running open, high, low, close and count of event values over the
+    event table landed as files and read as a stream, in whatever order the files land."""
     from tidewater.streaming import jobs
 
     root = work_path(spark, "stream_running_ohlc")
-    ev = _L(spark, sf_dir).events.withColumn("ts", F.col("ts").cast("timestamp"))
-    ev.repartitionByRange(4, "ts").sortWithinPartitions("ts").write.parquet(f"{root}/landing")
-    stream = spark.readStream.schema(ev.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/landing")
-    jobs.upsert_changelog(spark, jobs.stream_running_ohlc(stream, ["user_id"], "ts", "value", "event_id"),
-                          f"{root}/_checkpoint", f"{root}/changelog")
-    return jobs.latest_from_changelog(spark, f"{root}/changelog", ["user_id", "window"])
+    ev = _L(spark, sf_dir).events.withColumn("ts", F.col("ts").cast("timestamp")).filter(F.col("value").isNotNull())
+    ev.write.parquet(f"{root}/landing")
+    stream = spark.readStream.schema(ev.schema).option("maxFilesPerTrigger", 4).parquet(f"{root}/landing")
+    return jobs.stream_time_windows(spark, stream, ["user_id"], "ts", "value", root, "event_id").drop("total")

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from tidewater.functions.text import CLAIM_STATUSES, PAYOR_TYPES, canonical, money
 from tidewater.operators.dimensions import bounded_broadcast
 from tidewater.operators.joins import join_salted
-from tidewater.operators.quality import dq_completeness, dq_profile, dq_rules, dq_threshold_alert, gate
+from tidewater.operators.quality import RuleFailure, dq_completeness, dq_profile, dq_rules, dq_threshold_alert, gate
 from tidewater.plans.landing import Landing
 from tidewater.plans.warehouse import (
     CLAIM_COLUMNS,
@@ -307,10 +307,7 @@ def claims_rules_gate_job(spark: SparkSession, claims: DataFrame, root: str) ->
     results = claims_rules(state)
     results.write.mode("overwrite").parquet(f"{root}/rule_results")
     results = spark.read.parquet(f"{root}/rule_results")
-    try:
-        gate(results)
-    except Exception:
-        return results
+    gate(results)
     state.write.mode("overwrite").parquet(f"{root}/silver_claims")
     return results
 
@@ -323,7 +320,6 @@ def _landing(spark, sf_dir) -> Landing:
 
 def claims_vs_paid_monthly_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     L = _landing(spark, sf_dir)
-    d = dims(L)
     return claims_vs_paid_monthly(current_claims_money(L.claims), current_billing(L.billing_txns))
 
 
@@ -426,7 +422,12 @@ def claims_validation_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def claims_rules_gate_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return claims_rules_gate_job(spark, _landing(spark, sf_dir).claims, work_path(spark, "claims_rules_gate"))
+    """The recorded rule results; the job itself fails when a rule fails."""
+    root = work_path(spark, "claims_rules_gate")
+    try:
+        return claims_rules_gate_job(spark, _landing(spark, sf_dir).claims, root)
+    except RuleFailure:
+        return spark.read.parquet(f"{root}/rule_results")
 
 
 def claims_profile_query(spark: SparkSession, sf_dir: str) -> DataFrame:

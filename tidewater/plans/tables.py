@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from tidewater.plans.landing import Landing
 from tidewater.plans.warehouse import current_claims_money, latest_diagnoses
 from tidewater.session import work_path
+from tidewater.sources.io import EXACT_CSV
 
 
 class CycleError(RuntimeError):
@@ -49,11 +50,25 @@ def tree_leaves(spark: SparkSession, nodes: DataFrame, code: str = "icd_code", p
     allnodes = reached[0]
     for r in reached[1:]:
         allnodes = allnodes.unionByName(r)
+    _fail_on_detached_cycle(edges, allnodes.select("node").distinct())
     leaves = allnodes.join(parents, allnodes["node"] == parents["_p"], "left_anti")
     return leaves.select(F.col("node").alias(code), "root_code", F.col("depth").cast("int"),
                          F.array_join("path", "/").alias("path"))
 
 
+def _fail_on_detached_cycle(edges: DataFrame, reached: DataFrame) -> None:
+    """Nodes that no root reaches hang below a missing parent or on a cycle; taking away those
+    whose parent isn't among the rest, again and again, leaves only cycles and what hangs on them."""
+    rest = edges.join(reached, F.col("_child") == F.col("node"), "left_anti").checkpoint(eager=True)
+    size = rest.count()
+    while size:
+        held = rest.select(F.col("_child").alias("_holder")).distinct()
+        rest = rest.join(held, F.col("_parent") == F.col("_holder"), "left_semi").checkpoint(eager=True)
+        before, size = size, rest.count()
+        if size == before:
+            raise CycleError("the code tree has a cycle that no root reaches")
+
+
 def icd_leaves(spark: SparkSession, icd: DataFrame) -> DataFrame:
     nodes = latest_diagnoses(icd).select("icd_code", "parent_code")
     return tree_leaves(spark, nodes)
@@ -117,7 +132,7 @@ EXPORT_SCHEMA = T.StructType([
     T.StructField("PaidAmount", T.DoubleType()), T.StructField("ICDCode", T.StringType()),
     T.StructField("ModifiedDate", T.TimestampType()),
 ])
-CSV_OPTIONS = {"header": "true", "sep": ";", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+CSV_OPTIONS = {**EXACT_CSV, "header": "true", "sep": ";", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 # On read, only an unquoted empty field is NULL; a quoted empty field ("") is empty text.
 # The NUL character never occurs in the data, so no written value is mistaken for NULL.
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "mode": "FAILFAST"}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -50,12 +49,14 @@ def apply_job_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A cluster names a shared, reliable folder there. Only when the setting is
-    missing (local runs and tests) is a fresh local folder created and used.
+    A cluster has to name a shared, reliable folder there. Only a local session without
+    the setting gets a fresh local folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tidewater-ckpt-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
@@ -63,8 +64,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique location under the shared folder for one job's tables."""
-    path = f"{checkpoint_root(spark)}/tidewater-work/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A fresh, unique location under the shared folder for one job's tables; Spark creates it on writing."""
+    return f"{checkpoint_root(spark)}/tidewater-work/{name}-{uuid.uuid4().hex[:12]}"

@@ -266,9 +266,13 @@ def sink_save_modes(df: DataFrame, path: str, mode: str = "errorifexists", fmt:
     df.write.mode(mode).format(fmt).save(path)
 
 
+# Blanks around values and line breaks within them survive a write and a read with these options.
+EXACT_CSV = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": "true", "escape": '"'}
+
+
 def sink_csv_compressed(df: DataFrame, path: str, sep: str = ",", codec: str = "gzip", header: bool = True,
                         mode: str = "errorifexists") -> None:
-    df.write.mode(mode).option("header", header).option("sep", sep).option("compression", codec).csv(path)
+    df.write.mode(mode).options(**EXACT_CSV, header=header, sep=sep, compression=codec).csv(path)
 
 
 def convert_format(spark: SparkSession, src: str, src_fmt: str, dst: str, dst_fmt: str,
@@ -280,10 +284,10 @@ def convert_format(spark: SparkSession, src: str, src_fmt: str, dst: str, dst_fm
     if rf == "csv":
         ro = {"header": "true", "inferSchema": "true", **ro}
     if wf == "csv":
-        wo = {"header": "true", **wo}
+        wo = {"header": "true", **EXACT_CSV, **wo}
     df = spark.read.format(rf).options(**{**ro, **(read_options or {})}).load(src)
     df.write.mode("errorifexists").format(wf).options(**{**wo, **(write_options or {})}).save(dst)
-    back = {"header": "true", "inferSchema": "true", "sep": "\t" if dst_fmt == "tsv" else ","} if wf == "csv" else {}
+    back = {**EXACT_CSV, "header": "true", "inferSchema": "true", "sep": "\t" if dst_fmt == "tsv" else ","} if wf == "csv" else {}
     return spark.read.format(wf).options(**back).load(dst)
 
 

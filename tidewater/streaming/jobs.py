@@ -11,16 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import CLAIM_STATUSES, PAYOR_TYPES, canonical
 from tidewater.plans.banking import BANK_TXN_SCHEMA, txn_clean
 from tidewater.sources.claim_lines import data_lines, parse_claim_lines, split_good_bad
 
-STATE_LATENESS = "96 hours"  # rows arrive up to 72 hours late; one extra day of margin
-
-
 def run_available_now(writer) -> None:
     """Start a stream that processes everything available, then stop."""
     q = writer.trigger(availableNow=True).start()
@@ -130,47 +127,54 @@ def read_txn_stream(spark: SparkSession, source: str, max_files_per_trigger: int
             .parquet(source))
 
 
-def txn_windows(stream: DataFrame) -> DataFrame:
-    """Per account and UTC day window: count and total amount; state bounded by a watermark."""
-    clean = txn_clean(stream).filter(F.col("transaction_date").isNotNull())
-    return (clean.withWatermark("transaction_date", STATE_LATENESS)
-            .groupBy("account_id", F.window("transaction_date", "1 day"))
-            .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount")))
+def window_summaries(rows: DataFrame, keys: list[str], ts: str, value: str, tie: str | None = None,
+                     size: str = "1 day", slide: str | None = None) -> DataFrame:
+    """Mergeable summary of each key and event-time window: count, total, high, low, first and last event."""
+    event = F.struct(F.col(ts).alias("ts"), F.col(tie or ts).alias("tie"), F.col(value).alias("value"))
+    return rows.filter(F.col(ts).isNotNull()).groupBy(*keys, F.window(ts, size, slide)).agg(
+        F.count(F.lit(1)).alias("count"), F.sum(value).alias("total"), F.max(value).alias("high"),
+        F.min(value).alias("low"), F.min(event).alias("first"), F.max(event).alias("last"))
 
 
-def txn_running_ohlc(stream: DataFrame) -> DataFrame:
-    """Running open, high, low, close and count per account and UTC day."""
-    clean = txn_clean(stream).filter(F.col("transaction_date").isNotNull() & F.col("amount").isNotNull())
-    order_key = F.struct("transaction_date", "transaction_id")
-    return (clean.withWatermark("transaction_date", STATE_LATENESS)
-            .groupBy("account_id", F.window("transaction_date", "1 day"))
-            .agg(F.min_by("amount", order_key).alias("open"), F.max("amount").alias("high"),
-                 F.min("amount").alias("low"), F.max_by("amount", order_key).alias("close"),
-                 F.count(F.lit(1)).alias("txn_count")))
+def merged_summaries(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key and window from the summaries of any number of micro-batches."""
+    total = parts.schema["total"].dataType
+    merged = parts.groupBy(*keys, "window").agg(
+        F.sum("count").alias("count"), F.sum("total").cast(total).alias("total"), F.max("high").alias("high"),
+        F.min("low").alias("low"), F.min("first").alias("first"), F.max("last").alias("last"))
+    return merged.select(*keys, "window", F.col("first.value").alias("open"), "high", "low",
+                         F.col("last.value").alias("close"), "count", "total")
 
 
-def upsert_changelog(spark: SparkSession, stream: DataFrame, checkpoint: str, changelog: str) -> None:
-    """Run an update-mode aggregate, appending each batch's changed groups with its batch id."""
+def stream_time_windows(spark: SparkSession, stream: DataFrame, keys: list[str], ts: str, value: str, base: str,
+                        tie: str | None = None, size: str = "1 day", slide: str | None = None) -> DataFrame:
+    """Running open, high, low, close, count and total per key and tumbling or sliding window.
 
+    Each micro-batch adds its own summaries under ``base`` and the summaries are merged on
+    reading. No state is kept between batches, so a row counts however late it arrives, and a
+    replayed batch replaces its own summaries.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{changelog}/batch={batch_id}")
+        window_summaries(batch, keys, ts, value, tie, size, slide).write.mode("overwrite").parquet(
+            f"{base}/summaries/batch={batch_id}")
 
-    run_available_now(stream.writeStream.outputMode("update").foreachBatch(write_batch)
-                      .option("checkpointLocation", checkpoint))
+    run_available_now(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{base}/_checkpoint"))
+    return merged_summaries(spark.read.parquet(f"{base}/summaries"), keys)
 
 
-def latest_from_changelog(spark: SparkSession, changelog: str, keys: list[str]) -> DataFrame:
-    """Current value of every group: its row from the latest batch that changed it."""
-    log = spark.read.parquet(changelog)
-    w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
-    return log.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "_batch", "batch")
+def txn_windows(spark: SparkSession, stream: DataFrame, base: str) -> DataFrame:
+    """Per account and UTC day: count and total amount of all transactions that streamed in."""
+    days = stream_time_windows(spark, txn_clean(stream), ["account_id"], "transaction_date", "amount", base)
+    return days.select("account_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                       F.col("count").alias("txn_count"), F.col("total").alias("total_amount"))
 
 
-def sliding_windows(stream: DataFrame, keys: list[str], ts: str, value: str, size: str = "7 days",
-                    slide: str = "1 day", lateness: str = STATE_LATENESS) -> DataFrame:
-    """Count and total per key over sliding event-time windows; a watermark bounds state."""
-    return (stream.withWatermark(ts, lateness).groupBy(*keys, F.window(ts, size, slide))
-            .agg(F.count(F.lit(1)).alias("count"), F.sum(value).alias("total")))
+def txn_running_ohlc(spark: SparkSession, stream: DataFrame, base: str) -> DataFrame:
+    """Running open, high, low, close and count per account and UTC day."""
+    priced = txn_clean(stream).filter(F.col("amount").isNotNull())
+    days = stream_time_windows(spark, priced, ["account_id"], "transaction_date", "amount", base, "transaction_id")
+    return days.select("account_id", F.to_date(F.col("window.start")).alias("day"), "open", "high", "low", "close",
+                       F.col("count").alias("txn_count"))
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
@@ -217,20 +221,4 @@ def stream_schema_drift(spark: SparkSession, root: str, checkpoint: str, sink: s
     ingest_claim_file_stream(spark, root, checkpoint, sink, quarantine)
 
 
-def stream_time_windows(stream: DataFrame, keys: list[str], ts: str, value: str, size: str = "1 day",
-                        slide: str | None = None, lateness: str = STATE_LATENESS) -> DataFrame:
-    """Tumbling (or, with ``slide``, sliding) event-time windows with a watermark."""
-    return sliding_windows(stream, keys, ts, value, size, slide or size, lateness)
-
-
-def stream_running_ohlc(stream: DataFrame, keys: list[str], ts: str, value: str, tie: str,
-                        lateness: str = STATE_LATENESS) -> DataFrame:
-    """Running open, high, low, close and count per key and day."""
-    order_key = F.struct(ts, tie)
-    return (stream.filter(F.col(ts).isNotNull() & F.col(value).isNotNull()).withWatermark(ts, lateness)
-            .groupBy(*keys, F.window(ts, "1 day"))
-            .agg(F.min_by(value, order_key).alias("open"), F.max(value).alias("high"), F.min(value).alias("low"),
-                 F.max_by(value, order_key).alias("close"), F.count(F.lit(1)).alias("count")))
-
-
 stream_kafka_source = read_kafka
