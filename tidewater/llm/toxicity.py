@@ -54,6 +54,8 @@ class Model:
 
     def features(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Mean log-likelihood ratio of each text's known words over all its words; 0 without words."""
+        if not len(self.vocabulary) or not len(words):
+            return np.zeros(len(bounds) - 1)
         place, known = find(self.vocabulary, words)
         ratio = np.where(known, self.log_ratio[place], 0.0)
         pair, seen = find(self.bigrams, pair_keys(words))
@@ -193,7 +195,7 @@ def continuation_counts(documents: DataFrame, vocabulary: np.ndarray) -> np.ndar
               .groupBy("place").agg(*(F.bit_or(c).alias(c) for c in columns)).toPandas())
     counts = np.zeros(len(vocabulary))
     bits = merged[columns].to_numpy(dtype=np.int64).view(np.uint64)
-    halves = np.stack([bits & np.uint64(0xFFFFFFFF), bits >> np.uint64(32)], axis=2).reshape(len(merged), -1)
+    halves = np.stack([bits & np.uint64(0xFFFFFFFF), bits >> np.uint64(32)], axis=2).reshape(len(merged), 2 * SKETCH_WORDS)
     lowest_zero = np.bitwise_count(((halves + np.uint64(1)) & ~halves) - np.uint64(1)).astype(float)
     mean = lowest_zero.mean(axis=1) if len(merged) else np.zeros(0)
     counts[merged["place"].to_numpy(dtype=np.int64)] = halves.shape[1] / 0.77351 * (2 ** mean - 2 ** (-1.75 * mean))
