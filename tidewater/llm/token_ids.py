@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 CACHE_WORDS = 400_000
 _WHITE = "\t-\r \x85\xa0  -     　"
 _PIECES = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+_WORDS = re.compile(f"[^{_WHITE}]+")
 # A word of Latin letters with its blank before and signs after it, without apostrophes.
 _PLAIN = re.compile("( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\\[-`{-~]*)")
 # Byte-level vocabularies write bytes without a visible Latin-1 character as the characters from 256 on.
@@ -39,6 +40,7 @@ class PieceEncoder(dict):
         if self._tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError(f"{path} has more than 65,536 ids")
         self._keeps_blank = self._full(" a") != self._full("a")
+        self._pieces = _PIECES if self._keeps_blank else _WORDS
         self._keeps_case = self._full("A") != self._full("a")
 
     def __missing__(self, piece: str) -> bytes:
@@ -62,7 +64,7 @@ class PieceEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, equal to encoding it in one go."""
-        return b"".join(map(self.__getitem__, _PIECES.findall(text)))
+        return b"".join(map(self.__getitem__, self._pieces.findall(text)))
 
 
 _encoders: dict[str, PieceEncoder] = {}
