@@ -38,29 +38,30 @@ def join_large(left: DataFrame, right: DataFrame, on, how: str = "inner", strate
 
 
 def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
-    """Keys holding more than ``share`` of the rows. At most ``1 / share`` keys can
+    """Keys holding more than ``share`` of the rows, with their row ``count``. At most ``1 / share`` keys can
     qualify, so the result is small by construction and safe to broadcast. The total
     comes from the per-key counts (a scalar subquery), so the data is read once."""
     counts = df.groupBy(key).count()
     total = counts.select(F.sum("count")).scalar()
-    return counts.filter(F.col(key).isNotNull() & (F.col("count") > F.lit(share) * total)).select(key)
+    return counts.filter(F.col(key).isNotNull() & (F.col("count") > F.lit(share) * total))
 
 
 def join_salted(big: DataFrame, small: DataFrame, key: str, buckets: int = 16, how: str = "inner",
-                share: float = 0.01) -> DataFrame:
-    """Equi-join that spreads hot keys of ``big`` over ``buckets`` salt values.
+                share: float = 0.01, salt_rows: int = 1_000_000) -> DataFrame:
+    """Equi-join that spreads each hot key of ``big`` over salt values: at least ``buckets``,
+    and more for larger keys, so that a salt value holds about ``salt_rows`` rows at most.
 
     Only keys holding more than ``share`` of ``big``'s rows are salted: their rows get
     a salt from a hash of the whole row, and the matching ``small`` rows are replicated
     once per salt. Other keys keep salt 0. The result equals the plain equi-join.
     """
-    hot = F.broadcast(hot_keys(big, key, share).withColumn("_hot", F.lit(True)))
+    salts = F.greatest(F.lit(buckets), F.ceil(F.col("count") / F.lit(salt_rows))).cast("int")
+    hot = F.broadcast(hot_keys(big, key, share).select(key, salts.alias("_salts")))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     b = big.join(hot, key, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0))).drop("_hot")
+        "_salt", F.coalesce(F.pmod(row_hash, F.col("_salts")).cast("int"), F.lit(0))).drop("_salts")
     s = small.join(hot, key, "left").withColumn(
-        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
-            F.array(F.lit(0))))).drop("_hot")
+        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))).drop("_salts")
     return b.join(s, [key, "_salt"], how).drop("_salt")
 
 

@@ -139,17 +139,18 @@ def dq_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
         "min_value", "max_value")
 
 
-def dq_rules(df: DataFrame, rules: Sequence[tuple[str, Column, Column]]) -> DataFrame:
+def dq_rules(df: DataFrame, rules: Sequence[tuple[str, Column, Column]], keys: Sequence[str] = ()) -> DataFrame:
     """Evaluate named aggregate rules in one pass: each rule is ``(name, value, passes)``
-    where ``value`` is an aggregate and ``passes`` a predicate over column ``value``."""
-    wide = df.agg(*[v.cast("double").alias(f"_v{i}") for i, (_, v, _) in enumerate(rules)])
-    long = wide.select(F.inline(F.array(*[
+    where ``value`` is an aggregate and ``passes`` a predicate over column ``value``.
+    With ``keys``, every group of rows is checked on its own."""
+    wide = df.groupBy(*keys).agg(*[v.cast("double").alias(f"_v{i}") for i, (_, v, _) in enumerate(rules)])
+    long = wide.select(*keys, F.inline(F.array(*[
         F.struct(F.lit(name).alias("rule"), F.col(f"_v{i}").alias("value"), F.lit(i).alias("_i"))
         for i, (name, _, _) in enumerate(rules)])))
     passed = None
     for i, (_, _, p) in enumerate(rules):
         passed = F.when(F.col("_i") == i, p) if passed is None else passed.when(F.col("_i") == i, p)
-    return long.select("rule", "value", F.coalesce(passed, F.lit(False)).alias("passed"))
+    return long.select(*keys, "rule", "value", F.coalesce(passed, F.lit(False)).alias("passed"))
 
 
 class RuleFailure(RuntimeError):
@@ -230,11 +231,24 @@ def dq_result_history(results: DataFrame, time_col: str = "run_time", passed_col
 TAX_ID_PATTERN = r"^[A-Z]{5}[0-9]{4}[A-Z]$"
 
 
+def _identifier(col: str) -> Column:
+    return F.nullif(F.upper(F.trim(F.col(col))), F.lit(""))
+
+
+def identifier_summary(df: DataFrame, col: str, pattern: str = TAX_ID_PATTERN) -> DataFrame:
+    """One row: all rows, missing (NULL or blank) ones, repeats, and distinct valid and invalid identifiers."""
+    ids = df.groupBy(_identifier(col).alias("identifier")).count()
+    present, valid = F.col("identifier").isNotNull(), F.col("identifier").rlike(pattern)
+    sums = {"total": F.sum("count"), "missing": F.sum(F.when(~present, F.col("count"))),
+            "duplicates": F.sum(F.when(present, F.col("count") - 1))}
+    return ids.agg(*[F.coalesce(value, F.lit(0)).alias(name) for name, value in sums.items()],
+                   F.count_if(valid).alias("valid"), F.count_if(~valid).alias("invalid"))
+
+
 def dq_identifiers(df: DataFrame, col: str, pattern: str = TAX_ID_PATTERN) -> DataFrame:
     """Trim and upper-case identifiers, drop repeats, flag valid ones by pattern, and
     flag a repeated character run and an ascending digit run as separate warnings."""
-    v = F.upper(F.trim(F.col(col)))
-    ids = df.select(v.alias("identifier")).filter(F.col("identifier").isNotNull()).distinct()
+    ids = df.select(_identifier(col).alias("identifier")).filter(F.col("identifier").isNotNull()).distinct()
     return ids.select(
         "identifier",
         F.col("identifier").rlike(pattern).alias("is_valid"),

@@ -136,6 +136,17 @@ def _time_bucket(ts: Column, days: int = BUCKET_DAYS) -> Column:
         F.floor(F.unix_micros(ts) / F.lit(days * MICROS_PER_DAY))).cast("long")
 
 
+def _mean_and_deviation(n: Column, total: Column, squares: Column) -> tuple[Column, Column]:
+    """Mean and sample standard deviation from decimal sums.
+
+    The sums are exact, so equal amounts have a deviation of exactly 0 and their own value as mean.
+    """
+    total = total.cast(T.DecimalType(31, 3))
+    mean = F.when(n > 0, total / n)
+    spread = F.greatest(F.lit(0.0), (squares - total * mean).cast("double"))
+    return mean.cast("double"), F.when(n > 1, F.sqrt(spread / (n - 1)))
+
+
 def txn_metrics(enriched: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFrame:
     """Signed amount, running balance (equal timestamps share a value), previous date,
     days since it, and the 30-day count and withdrawal/payment spend, both ends included
@@ -164,17 +175,14 @@ def txn_metrics(enriched: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFram
     summary = base.groupBy("account_id", "_bucket").agg(
         F.sum("amount_signed").alias("_bsum"),
         F.max(F.struct(ts.alias("ts"), F.col("transaction_id").alias("id"))).alias("_blast"),
-        F.count(usd).alias("_n"), F.sum(usd.cast("double")).alias("_s1"),
-        F.sum(usd.cast("double") * usd.cast("double")).alias("_s2"))
+        F.count(usd).alias("_n"), F.sum(usd).alias("_s1"), F.sum(usd * usd).alias("_s2"))
     ws = Window.partitionBy("account_id").orderBy("_bucket")
     wa = Window.partitionBy("account_id")
-    n, s1, s2 = (F.sum(c).over(wa) for c in ("_n", "_s1", "_s2"))
+    mean, deviation = _mean_and_deviation(*(F.sum(c).over(wa) for c in ("_n", "_s1", "_s2")))
     summary = summary.select(
         "account_id", "_bucket",
         F.sum("_bsum").over(ws.rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
-        F.lag("_blast").over(ws).alias("_prev_last"),
-        F.when(n > 0, s1 / n).alias("_mean"),
-        F.when(n > 1, F.sqrt(F.greatest(F.lit(0.0), (s2 - s1 * s1 / n) / (n - 1)))).alias("_sd"))
+        F.lag("_blast").over(ws).alias("_prev_last"), mean.alias("_mean"), deviation.alias("_sd"))
     # Rows in the last 30 days of their bucket also serve as look-back context in the next
     # bucket (one scan, exploded); the context of a bucket is the tail of the bucket before.
     next_start = (F.col("_bucket") + 1) * F.lit(bucket_days * MICROS_PER_DAY)
@@ -229,8 +237,9 @@ def txn_anomalies(metrics: DataFrame) -> DataFrame:
     if "_mean" in metrics.columns and "_sd" in metrics.columns:
         j = metrics
     else:
-        stats = metrics.groupBy("account_id").agg(
-            F.avg("amount_usd").alias("_mean"), F.stddev_samp("amount_usd").alias("_sd"))
+        usd = F.col("amount_usd")
+        mean, deviation = _mean_and_deviation(F.count(usd), F.sum(usd), F.sum(usd * usd))
+        stats = metrics.groupBy("account_id").agg(mean.alias("_mean"), deviation.alias("_sd"))
         j = metrics.join(stats, "account_id", "left")
     amt = F.col("amount_usd")
     large = (amt > F.col("_mean") + F.lit(LARGE_SD_FACTOR) * F.col("_sd")) & (amt > LARGE_MIN_AMOUNT)

@@ -19,9 +19,13 @@ from tidewater.operators import sets as S
 from tidewater.operators import windows as W
 from tidewater.operators.changes import latest_per_key
 from tidewater.operators.dimensions import dense_number
+from tidewater.plans.claim_files import ingest_claim_lines
 from tidewater.plans.landing import Landing
 from tidewater.session import work_path
 from tidewater.sources import io
+from tidewater.sources.claim_lines import CLAIM_FILE_COLUMNS, OPTIONAL_COLUMNS, data_lines, with_headers
+
+PROVIDER_ID_PATTERN = r"^H[12]-PROV[0-9]{4}$"
 
 
 def _L(spark, sf_dir) -> Landing:
@@ -339,7 +343,12 @@ def nth_highest(spark, sf_dir):
 
 
 def top_k_members(spark, sf_dir):
-    return S.top_k_members(_L(spark, sf_dir).lineitem, "l_orderkey", "l_partkey", "l_quantity", 5)
+    """Customers who bought any of the five best-selling parts of the last full year, in that year."""
+    L = _L(spark, sf_dir)
+    year = L.orders.agg((F.year(F.max("o_orderdate")) - 1).alias("year")).scalar()
+    orders = L.orders.filter(F.year("o_orderdate") == year).select(F.col("o_orderkey").alias("l_orderkey"), "o_custkey")
+    sold = L.lineitem.select("l_orderkey", "l_partkey", "l_quantity").join(orders, "l_orderkey")
+    return S.top_k_members(sold, "o_custkey", "l_partkey", "l_quantity", 5)
 
 
 def _segments(spark, sf_dir, seg):
@@ -827,7 +836,14 @@ def dq_date_order(spark, sf_dir):
 def dq_identifiers(spark, sf_dir):
     from tidewater.operators.quality import dq_identifiers as check
 
-    return check(_L(spark, sf_dir).providers, "ProviderID", r"^H[12]-PROV[0-9]{4}$")
+    return check(_L(spark, sf_dir).providers, "ProviderID", PROVIDER_ID_PATTERN)
+
+
+def identifier_summary(spark, sf_dir):
+    """How many provider ids are missing, repeated, valid and invalid."""
+    from tidewater.operators.quality import identifier_summary as summary
+
+    return summary(_L(spark, sf_dir).providers, "ProviderID", PROVIDER_ID_PATTERN)
 
 
 def dq_contacts(spark, sf_dir):
@@ -921,35 +937,41 @@ def scan_fixed_width(spark, sf_dir):
     return io.scan_fixed_width(spark, d, [19, 20, 10], ["custkey", "name", "segment"])
 
 
-def _claims_csv(spark, sf_dir, name):
-    d = _round_trip_dir(spark, name)
-    _L(spark, sf_dir).claim_files.filter(~F.col("line").startswith("TRAILER")).select(
-        F.col("line").alias("value")).write.text(d)
-    return d
+def scan_parse_modes(spark, sf_dir):
+    """Landed claim lines, each read by the columns its own file's header names; malformed rows dropped."""
+    lines = data_lines(with_headers(_L(spark, sf_dir).claim_files)).select(F.trim("header").alias("header"), "line")
+    lines = lines.withColumn("layout", F.md5("header"))
+    d = _round_trip_dir(spark, "scan_parse_modes")
+    lines.select("layout", "line").write.partitionBy("layout").text(d)
+    rows = spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType())
+                                                   for c in CLAIM_FILE_COLUMNS + OPTIONAL_COLUMNS]))
+    for layout in lines.select("layout", "header").distinct().collect():  # a handful of file layouts
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in layout["header"].split(",")])
+        rows = rows.unionByName(io.scan_parse_modes(
+            spark, f"{d}/layout={layout['layout']}", schema, "DROPMALFORMED", columnPruning="false"), True)
+    return rows
 
 
-def scan_parse_modes(spark, sf_dir):
-    """Landed claim lines read against the declared schema, malformed rows dropped."""
-    from tidewater.sources.claim_lines import CLAIM_FILE_COLUMNS
+def scan_quarantine(spark, sf_dir):
+    """Landed claim lines that break a rule of the claim layout, with their file and line number."""
+    return ingest_claim_lines(_L(spark, sf_dir).claim_files)[1]
 
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in CLAIM_FILE_COLUMNS])
-    return io.scan_parse_modes(spark, _claims_csv(spark, sf_dir, "scan_parse_modes"), schema, "DROPMALFORMED",
-                               header="false", enforceSchema="true")
 
+def sink_table(spark, sf_dir):
+    """Orders saved as an external catalog table and read back by name."""
+    path = work_path(spark, "orders")
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    io.sink_table(_L(spark, sf_dir).orders, name, path)
+    return spark.table(name)
 
-def scan_quarantine(spark, sf_dir):
-    """Landed claim lines split into typed rows and quarantined raw lines; the quarantine."""
-    schema = T.StructType([T.StructField("ClaimID", T.StringType()), T.StructField("TransactionID", T.StringType()),
-                           T.StructField("PatientID", T.StringType()), T.StructField("EncounterID", T.StringType()),
-                           T.StructField("ProviderID", T.StringType()), T.StructField("DeptID", T.StringType()),
-                           T.StructField("ServiceDate", T.DateType()), T.StructField("ClaimDate", T.DateType()),
-                           T.StructField("PayorID", T.StringType()), T.StructField("ClaimAmount", T.DoubleType()),
-                           T.StructField("PaidAmount", T.DoubleType()), T.StructField("ClaimStatus", T.StringType()),
-                           T.StructField("PayorType", T.StringType()), T.StructField("Deductible", T.DoubleType()),
-                           T.StructField("Coinsurance", T.DoubleType()), T.StructField("Copay", T.DoubleType()),
-                           T.StructField("InsertDate", T.DateType()), T.StructField("ModifiedDate", T.DateType())])
-    good, bad = io.scan_quarantine(spark, _claims_csv(spark, sf_dir, "scan_quarantine"), schema)
-    return bad
+
+def sink_bucketed(spark, sf_dir):
+    """Line items bucketed by order, one file per bucket, so that joins by order need no shuffle."""
+    path = work_path(spark, "line_items")
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    io.sink_bucketed(_L(spark, sf_dir).lineitem.repartition(buckets, "l_orderkey"), name, buckets, ["l_orderkey"], path)
+    return spark.table(name)
 
 
 def scan_json(spark, sf_dir):

@@ -6,6 +6,8 @@ lookups; those that group by a dimension attribute join the facts to it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,7 +15,15 @@ from pyspark.sql import types as T
 from tidewater.functions.text import CLAIM_STATUSES, PAYOR_TYPES, canonical, money
 from tidewater.operators.dimensions import bounded_broadcast
 from tidewater.operators.joins import join_salted
-from tidewater.operators.quality import RuleFailure, dq_completeness, dq_profile, dq_rules, dq_threshold_alert, gate
+from tidewater.operators.quality import (
+    RuleFailure,
+    dq_completeness,
+    dq_profile,
+    dq_result_history,
+    dq_rules,
+    dq_threshold_alert,
+    gate,
+)
 from tidewater.plans.landing import Landing
 from tidewater.plans.warehouse import (
     CLAIM_COLUMNS,
@@ -283,8 +293,8 @@ def bronze_claims_state(claims: DataFrame) -> DataFrame:
         F.col("ModifiedDate").eqNullSafe(F.col("_mx"))).drop("_mx")
 
 
-def claims_rules(state: DataFrame) -> DataFrame:
-    """The six claim rules as one aggregate pass: rule, value, passed."""
+def claims_rules(state: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The six claim rules as one aggregate pass: rule, value, passed; per group with ``keys``."""
     return dq_rules(state, [
         ("row_count", F.count(F.lit(1)), F.col("value") > 0),
         ("missing_ClaimID", F.count_if(F.col("ClaimID").isNull()), F.col("value") == 0),
@@ -294,7 +304,37 @@ def claims_rules(state: DataFrame) -> DataFrame:
         ("invalid_ClaimStatus", F.count_if(F.col("ClaimStatus").isNotNull()
                                            & ~F.col("ClaimStatus").isin(*VALID_CLAIM_STATUSES)),
          F.col("value") == 0),
-    ])
+    ], keys)
+
+
+RULE_NAMES = ("row_count", "missing_ClaimID", "duplicate_ClaimID", "min_ClaimAmount", "min_PaidAmount",
+              "invalid_ClaimStatus")
+
+
+def claims_rule_runs(claims: DataFrame) -> DataFrame:
+    """One quality run per load (distinct ModifiedDate) over its landed rows, with the rules that failed."""
+    results = claims_rules(claims.withColumn("run_date", F.col("ModifiedDate")), ["run_date"])
+    failed = F.collect_set(F.when(~F.col("passed"), F.col("rule")))
+    runs = results.groupBy("run_date").agg(
+        F.max(F.when(F.col("rule") == "row_count", F.col("value"))).cast("bigint").alias("row_count"),
+        F.array_intersect(F.array(*[F.lit(name) for name in RULE_NAMES]), failed).alias("failed_rules"))
+    return runs.withColumn("overall_passed", F.size("failed_rules") == 0)
+
+
+def claims_rule_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored quality runs of all claim loads, latest first by ``run_rank``.
+
+    Runs are appended to the result table; the ten latest runs and the number of failed runs
+    are written beside it.
+    """
+    root = work_path(spark, "claims_rule_history")
+    claims_rule_runs(_landing(spark, sf_dir).claims).write.mode("append").parquet(f"{root}/runs")
+    runs = spark.read.parquet(f"{root}/runs")
+    latest, failed = dq_result_history(runs, "run_date", "overall_passed")
+    latest.write.parquet(f"{root}/latest_runs")
+    failed.write.parquet(f"{root}/failed_runs")
+    # One row per load, so the ranking window is small.
+    return runs.withColumn("run_rank", F.row_number().over(Window.orderBy(F.col("run_date").desc_nulls_last())))
 
 
 def claims_rules_gate_job(spark: SparkSession, claims: DataFrame, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from tidewater.functions.text import first_upper_rest_lower, money
 from tidewater.operators.changes import audited_upsert, current_rows, latest_per_key, merge_upsert
 from tidewater.operators.dimensions import (
     bounded_broadcast,
+    dim_date,
     dim_load,
     fact_key_lookup,
     fact_window_refresh,
@@ -73,6 +74,24 @@ def bronze_upsert_load(spark: SparkSession, feed: DataFrame, key: str, root: str
 
 # ---------------------------------------------------------------- dimensions
 
+CALENDAR_START, CALENDAR_END = "2020-01-01", "2030-12-31"
+
+
+def claim_calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Calendar dimension: every day from 2020 to 2030, and on to the first and last claim date beyond."""
+    first = F.least(F.min("ServiceDate"), F.min("ClaimDate"), F.lit(CALENDAR_START).cast("date"))
+    last = F.greatest(F.max("ServiceDate"), F.max("ClaimDate"), F.lit(CALENDAR_END).cast("date"))
+    span = Landing(spark, sf_dir).claims.agg(first.alias("first"), last.alias("last")).first()
+    days = dim_date(spark, span["first"], span["last"]).select(
+        F.col("date").alias("DateID"), F.col("year").alias("Year"), F.col("month").alias("Month"),
+        F.col("day").alias("Day"), F.col("day_of_week").alias("DayofWeek"), F.col("week_of_year").alias("WeekofYear"),
+        F.col("quarter").alias("Quarter"), F.col("month_name").alias("MonthName"), F.col("day_name").alias("DayName"),
+        F.col("is_weekend").cast("int").alias("IsWeekend"))
+    target = work_path(spark, "claim_calendar")
+    days.write.parquet(target)
+    return spark.read.parquet(target)
+
+
 PATIENT_DIM_COLUMNS = ["PatientID", "FirstName", "LastName", "SSN", "PhoneNumber", "Gender", "DOB", "Address",
                        "ModifiedDate"]
 
