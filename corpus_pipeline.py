@@ -2,7 +2,8 @@
 
 Each stage reads all that the one before kept. A stage takes ``(spark, docs, sf_dir)``, where
 ``sf_dir`` holds the labels, and returns the documents it keeps; the last one returns the pieces
-of the packed sequences.
+of the packed sequences. Every row has a number of its own that decisions are joined on, so rows
+without a ``doc_id`` are judged like all others.
 """
 
 from __future__ import annotations
@@ -19,31 +20,39 @@ from tidewater.llm.token_ids import tokenizer_file
 from tidewater.sources.tables import load
 
 
+ROW = "pipeline_row"
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    scored = quality.score(docs, quality.fit(docs, load(spark, sf_dir, "labels")))
+    docs = _numbered(docs)
+    scored = quality.score(_by_row(docs), quality.fit(docs, load(spark, sf_dir, "labels")))
     return _without(docs, scored.where("predicted = 0"))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity classifier marks."""
-    scored = toxicity.score(docs, toxicity.fit(docs, load(spark, sf_dir, "labels")))
+    docs = _numbered(docs)
+    scored = toxicity.score(_by_row(docs), toxicity.fit(docs, load(spark, sf_dir, "labels")))
     return _without(docs, scored.where("predicted = 1"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates on five-word shingles."""
-    kept = _without(docs, near_duplicate_documents(docs).where("not kept"))
+    docs = _numbered(docs)
     # Rows that repeat a document's id are copies of it; rows without an id stand for themselves.
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))
+    first = docs.groupBy("doc_id").agg(F.min(ROW).alias("first"))
+    copies = docs.select("doc_id", ROW).join(first, "doc_id").where(F.col(ROW) > F.col("first"))
+    single = _without(docs, written(copies.select(F.col(ROW).alias("doc_id")), "copies"))
+    return _without(single, near_duplicate_documents(_by_row(single)).where("not kept"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out documents so that each source has its target share."""
-    copies = mix_sources(docs).where("doc_id is not null and copies > 0").select("doc_id", "copies")
-    copies = copies.groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(*docs.columns).union(docs.where("doc_id is null"))
+    docs = _numbered(docs)
+    copies = mix_sources(docs, keep=(ROW,)).where("copies > 0").select(ROW, "copies")
+    repeated = docs.join(copies, ROW).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select(*(c for c in docs.columns if c != ROW))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +60,19 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack(docs, tokenizer_file("word_bpe_49k.json"))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Number the rows, unless an earlier stage did. They are written, so that each keeps its number however often it is read."""
+    return docs if ROW in docs.columns else written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """Texts with their row number in place of the document's id."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Rows whose number is not among the ``doc_id`` of ``rejected``."""
+    return docs.join(rejected.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*docs.columns)
 
 
 STAGES = [

@@ -49,12 +49,12 @@ def source_targets(sizes: DataFrame, cycle: tuple[int, ...] = CYCLE, share: floa
 
 
 def mix_sources(documents: DataFrame, cycle: tuple[int, ...] = CYCLE, share: float = 1.5,
-                most_repeats: float = 2.0, seed: int = 0) -> DataFrame:
+                most_repeats: float = 2.0, seed: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
     """How often the mix takes each document.
 
     Reads ``doc_id``, ``source`` and ``text``. Returns one row per input row: ``doc_id``,
     ``source``, ``size`` (words), ``source_size``, ``target`` (of its source), ``copies`` and
-    ``taken`` (``size * copies``). Rows without words are never repeated and take nothing; a
+    ``taken`` (``size * copies``), then the columns named in ``keep``. Rows without words are never repeated and take nothing; a
     null source is a source of its own. Reruns give the same copies.
 
     The extra copies of a source are drawn within strata of about ``STRATUM_ROWS`` documents,
@@ -63,14 +63,14 @@ def mix_sources(documents: DataFrame, cycle: tuple[int, ...] = CYCLE, share: flo
     the stratum's share. Strata also split a source that holds most of the corpus.
     """
     sized = written(documents.select(
-        F.col("doc_id"), F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size")), "sizes")
+        F.col("doc_id"), F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size"), *keep), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
     targets = written(source_targets(totals, cycle, share, most_repeats).withColumnRenamed("source", "of_source"), "targets")
     rated = (sized.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
              .withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
              .withColumn("draw", F.xxhash64("doc_id", "source", "size", F.lit(seed)))
              .withColumn("stratum", F.pmod("draw", F.ceil(F.col("source_rows") / STRATUM_ROWS))))
-    by_size = Window.partitionBy("source", "stratum").orderBy("size", "draw", "doc_id")
+    by_size = Window.partitionBy("source", "stratum").orderBy("size", "draw", "doc_id", *keep)
     fraction = F.col("rate") - F.floor("rate")
     offset = F.pmod(F.xxhash64("source", "stratum", F.lit(seed)), F.lit(1_000_003)) / 1_000_003
     position = F.row_number().over(by_size)
@@ -78,7 +78,7 @@ def mix_sources(documents: DataFrame, cycle: tuple[int, ...] = CYCLE, share: flo
     copies = (F.floor("rate") + extra).cast("int")
     return (rated.withColumn("copies", copies)
             .select("doc_id", "source", "size", "source_size", "target", "copies",
-                    (F.col("size") * F.col("copies")).alias("taken")))
+                    (F.col("size") * F.col("copies")).alias("taken"), *keep))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
