@@ -2,7 +2,9 @@
 
 One zstandard dictionary is built from good and one from bad labelled texts. A text that
 resembles the good ones gets smaller with their dictionary. The difference of both compressed
-sizes over the text's size is the feature that a logistic curve turns into a score.
+sizes over the text's size is the feature that a logistic curve turns into a score. Texts are
+compressed in pieces, each afresh with the dictionary: within one long run a text soon supplies
+its own matches, and the dictionaries would no longer tell good from bad.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from tidewater.sources.tables import load
 PER_CLASS = 4_000
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
+PIECE_BYTES = 4_096
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -34,14 +37,14 @@ def dictionary(texts: list[bytes]) -> bytes:
 
 
 def sizer(content: bytes) -> Callable[[bytes], int]:
-    """Compressed size of a text with a dictionary."""
-    if not content:
-        plain = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False)
-        return lambda text: len(plain.compress(text))
-    words = zstandard.ZstdCompressionDict(content)
-    words.precompute_compress(level=LEVEL)
-    compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=words, write_content_size=False, write_dict_id=False)
-    return lambda text: len(compressor.compress(text))
+    """Compressed size of a text with a dictionary, summed over pieces of ``PIECE_BYTES`` that are compressed on their own."""
+    if content:
+        words = zstandard.ZstdCompressionDict(content)
+        words.precompute_compress(level=LEVEL)
+        compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=words, write_content_size=False, write_dict_id=False)
+    else:
+        compressor = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False)
+    return lambda text: sum(len(compressor.compress(text[i:i + PIECE_BYTES])) for i in range(0, len(text), PIECE_BYTES))
 
 
 def features(texts: list[bytes], good: bytes, bad: bytes) -> np.ndarray:
