@@ -4,12 +4,14 @@ A page is read as nested containers with blocks of text. Containers whose elemen
 that they are no content (menus, adverts, forms, comments and so on) are left out. All pages of
 a host are merged into one style tree: each container path counts its pages and the texts found
 there. A path that shows nearly the same text on page after page has low entropy, carries no
-content of its own, and is removed from the host's pages. An article element is content whatever
-its entropy, so copies of one article on a site stay.
+content of its own, and is removed from the host's pages, inside articles too. Pages that are
+whole copies of each other count as one page, and an article of which nothing else would be left
+stays, so copies of one article on a site keep their text.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -103,26 +105,32 @@ def _opened(name: str, attributes: str, stack: list[tuple[str, str, bool, bool]]
     return name, step, out, content
 
 
+def _digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
+
 def _style_rows(batches: Batches) -> Batches:
     for batch in batches:
         out = []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
             texts: dict[str, list[str]] = {}
-            for path, content, text in text_blocks(page.as_py() or ""):
-                if not content:
-                    texts.setdefault(path, []).append(text)
-            out += [{"host": host, "path": path, "text": "\n".join(found)} for path, found in texts.items()]
-        yield pa.RecordBatch.from_pylist(out, pa.schema({"host": pa.string(), "path": pa.string(), "text": pa.string()}))
+            for path, _, text in text_blocks(page.as_py() or ""):
+                texts.setdefault(path, []).append(text)
+            digests = {path: _digest("\n".join(found)) for path, found in texts.items()}
+            whole = _digest(repr(digests))
+            out += [{"host": host, "path": path, "text": text, "page": whole} for path, text in digests.items()]
+        yield pa.RecordBatch.from_pylist(out, pa.schema(
+            {"host": pa.string(), "path": pa.string(), "text": pa.int64(), "page": pa.int64()}))
 
 
 def low_importance(pages: DataFrame) -> DataFrame:
     """Container paths (``paths``) of each host that show nearly the same text on all its pages.
 
     The importance of a path is the entropy of its texts over the largest that its number of pages
-    allows. Paths on fewer than ``LEAST_PAGES`` pages are always important.
+    allows. Paths on fewer than ``LEAST_PAGES`` different pages are always important.
     """
-    texts = pages.mapInArrow(_style_rows, "host string, path string, text string")
-    same = texts.groupBy("host", "path", F.xxhash64("text").alias("text")).agg(F.count("*").alias("n"))
+    texts = pages.mapInArrow(_style_rows, "host string, path string, text long, page long").distinct()
+    same = texts.groupBy("host", "path", "text").agg(F.count("*").alias("n"))
     nodes = same.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("repeats"))
     importance = 1 - F.col("repeats") / (F.col("pages") * F.log("pages"))
     repeated = nodes.where(F.when(F.col("pages") >= LEAST_PAGES, importance < LEAST_IMPORTANCE).otherwise(False))
@@ -134,10 +142,8 @@ def _texts(batches: Batches) -> Batches:
         out = []
         for page, paths in zip(batch.column("html"), batch.column("paths").to_pylist()):
             blocks = text_blocks(page.as_py() or "")
-            if any(content for _, content, _ in blocks):
-                blocks = [b for b in blocks if b[1]]
-            else:
-                blocks = [b for b in blocks if b[0] not in set(paths or ())]
+            repeated, article = set(paths or ()), [b for b in blocks if b[1]]
+            blocks = [b for b in article or blocks if b[0] not in repeated] or article
             out.append("\n\n".join(text for _, _, text in blocks))
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(out, pa.string())], names=["page_id", "url", "text"])
@@ -149,7 +155,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Reads ``page_id``, ``url`` and ``html``. Returns one row per input row: ``page_id``, ``url``,
     ``text`` (blocks in page order, joined by an empty line; empty if there is none) and
     ``n_chars``. Character references are decoded and white space within a block is one blank.
-    With an article or main element only its blocks count. Pages without host are one site.
+    With an article or main element only its blocks count. What a site repeats is left out. Pages without host are one site.
     """
     host = F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)
     sites = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
