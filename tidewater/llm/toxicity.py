@@ -25,8 +25,6 @@ PER_CLASS = 2_000
 LEAST_CONTEXTS = 5
 DISCOUNT = 0.75
 CLEAR_DIFFERENCE = 4.0
-SKETCH_WORDS = 8
-_SKETCH_BITS = 32
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 Batches = Iterator[pa.RecordBatch]
@@ -138,12 +136,12 @@ def shared_unless_clear(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
 
 
 def build(texts: dict[int, list[np.ndarray]], vocabulary: np.ndarray, bigrams: np.ndarray, left_of: np.ndarray,
-          shared: np.ndarray) -> Model:
-    """Combine class counts with the corpus-wide continuation counts ``shared`` of the vocabulary.
+          shared: np.ndarray, kinds: int, words_of_corpus: int) -> Model:
+    """Combine class counts with the continuation counts ``shared`` of the vocabulary.
 
-    ``left_of`` has the vocabulary place of each bigram's first word.
+    ``kinds`` and ``words_of_corpus`` are the different bigrams and words of the whole corpus. ``left_of`` has the vocabulary place of each bigram's first word.
     """
-    base = (shared + 1) / (shared.sum() + len(shared) + 1)
+    base = (shared + 1) / (kinds + words_of_corpus + 1)
     classes = [count_class(texts[label], vocabulary, bigrams) for label in (0, 1)]
     totals = np.array([[max(c.words.sum(), 1.0)] for c in classes])
     contexts = np.maximum(np.array([c.contexts for c in classes]), 1)[:, left_of]
@@ -161,45 +159,37 @@ def build(texts: dict[int, list[np.ndarray]], vocabulary: np.ndarray, bigrams: n
                  np.maximum(backoff, DISCOUNT / 100))
 
 
-def continuation_counts(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """In how many different contexts each vocabulary word follows another word, over all documents.
+def continuation_counts(documents: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """How many different words each vocabulary word follows in all documents, and the corpus's different bigrams and words.
 
-    Tasks keep one mergeable Flajolet-Martin sketch of left neighbours per word, and the
-    sketches are joined by bitwise OR, so what is shuffled follows the number of tasks and the
-    vocabulary of the labelled sample, never the number of bigrams. The error is about 20 %.
+    The counts are exact and cover every word of the corpus; only those of the vocabulary are collected.
     """
-    table = documents.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def run(batches: Batches) -> Batches:
-        words_of, keys = hasher(), table.value
-        sketch = np.zeros(len(keys) * SKETCH_WORDS, dtype=np.uint64)
+    def pairs(batches: Batches) -> Batches:
+        words_of = hasher()
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column("text")):
                 words, bounds = words_of.hash(data, offsets)
-                place, known = find(keys, words[1:])
-                known[np.isin(np.arange(1, len(words)), bounds)] = False
-                left = mix(words[:-1][known] + _PAIR)
-                level = np.minimum(np.bitwise_count((left & (~left + np.uint64(1))) - np.uint64(1)), _SKETCH_BITS - 1)
-                part = (left >> np.uint64(60)).astype(np.int64)
-                bit = np.uint64(1) << (level.astype(np.uint64) + np.uint64(_SKETCH_BITS) * (part & 1).astype(np.uint64))
-                np.bitwise_or.at(sketch, place[known] * SKETCH_WORDS + (part >> 1), bit)
-        rows = sketch.reshape(len(keys), SKETCH_WORDS).view(np.int64)
-        used = np.flatnonzero(rows.any(axis=1))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used), *(pa.array(rows[used, k]) for k in range(SKETCH_WORDS))],
-            names=["place", *(f"s{k}" for k in range(SKETCH_WORDS))])
-
-    columns = [f"s{k}" for k in range(SKETCH_WORDS)]
-    schema = ", ".join(["place long", *(f"{c} long" for c in columns)])
-    merged = (documents.select(F.col("text").cast("string").alias("text")).mapInArrow(run, schema)
-              .groupBy("place").agg(*(F.bit_or(c).alias(c) for c in columns)).toPandas())
-    counts = np.zeros(len(vocabulary))
-    bits = merged[columns].to_numpy(dtype=np.int64).view(np.uint64)
-    halves = np.stack([bits & np.uint64(0xFFFFFFFF), bits >> np.uint64(32)], axis=2).reshape(len(merged), 2 * SKETCH_WORDS)
-    lowest_zero = np.bitwise_count(((halves + np.uint64(1)) & ~halves) - np.uint64(1)).astype(float)
-    mean = lowest_zero.mean(axis=1) if len(merged) else np.zeros(0)
-    counts[merged["place"].to_numpy(dtype=np.int64)] = halves.shape[1] / 0.77351 * (2 ** mean - 2 ** (-1.75 * mean))
-    return counts
+                inside = ~np.isin(np.arange(1, len(words)), bounds)
+                left, right = words[:-1][inside], words[1:][inside]
+                first = np.unique(mix(left * _PAIR + right), return_index=True)[1]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(left[first].view(np.int64)), pa.array(right[first].view(np.int64))], names=["left", "word"])
+
+    table = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def wanted(batches: Batches) -> Batches:
+        for batch in batches:
+            n = batch.column("n").to_numpy()
+            place, known = find(table.value, batch.column("word").to_numpy().view(np.uint64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.r_[place[known], -1, -2]), pa.array(np.r_[n[known], n.sum(), len(n)])], names=["place", "n"])
+
+    followed = (documents.select(F.col("text").cast("string").alias("text")).mapInArrow(pairs, "left long, word long")
+                .distinct().groupBy("word").agg(F.count("*").alias("n")))
+    found = followed.mapInArrow(wanted, "place long, n long").toPandas()
+    place, n = found["place"].to_numpy(dtype=np.int64), found["n"].to_numpy(dtype=np.int64)
+    counts = np.bincount(place[place >= 0], n[place >= 0], len(vocabulary)).astype(float)
+    return counts, int(n[place == -1].sum()), int(n[place == -2].sum())
 
 
 def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = PER_CLASS) -> Model:
@@ -212,7 +202,7 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", per_class
     counted = {k: [w for i, w in enumerate(v) if i % 4] for k, v in words.items()}
     kept = {k: v[::4] for k, v in words.items()}
     vocabulary, bigrams, left_of = vocabulary_of(counted[0] + counted[1])
-    model = build(counted, vocabulary, bigrams, left_of, continuation_counts(documents, vocabulary))
+    model = build(counted, vocabulary, bigrams, left_of, *continuation_counts(documents, vocabulary))
     texts = kept[0] + kept[1]
     bounds = np.concatenate([[0], np.cumsum([len(t) for t in texts], dtype=np.int64)]).astype(np.int64)
     feature = model.features(np.concatenate([*texts, np.empty(0, np.uint64)]), bounds)
