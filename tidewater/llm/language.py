@@ -21,8 +21,8 @@ from tidewater.llm.words import text_slices
 from tidewater.sources.tables import load
 
 PIECE_BYTES = 128
-LANES = 4_096
-UNITS = 16
+LANES = 512
+UNITS = 12
 TEXTS_PER_LANGUAGE = 600
 PIECES_PER_TEXT = 4
 STEPS = 400
@@ -43,27 +43,33 @@ class Network:
 
     @classmethod
     def untrained(cls, languages: list[str], rng: np.random.Generator) -> Network:
-        shapes = {"ahead_signs": (256, 3 * UNITS), "ahead_state": (UNITS, 3 * UNITS), "back_signs": (256, 3 * UNITS),
-                  "back_state": (UNITS, 3 * UNITS), "label": (2 * UNITS, len(languages)), "bias": (1, len(languages))}
-        return cls(languages, {k: rng.normal(0, 0.3, s).astype(np.float32) for k, s in shapes.items()})
-
-
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+        shapes = {"ahead_signs": (3 * UNITS, 256), "ahead_state": (3 * UNITS, UNITS), "back_signs": (3 * UNITS, 256),
+                  "back_state": (3 * UNITS, UNITS), "label": (len(languages), 2 * UNITS), "bias": (len(languages), 1)}
+        weights = {k: rng.normal(0, 0.2, s).astype(np.float32) for k, s in shapes.items()}
+        for way in ("ahead_signs", "back_signs"):
+            weights[way][:2 * UNITS] += 0.5
+        return cls(languages, weights)
 
 
 def _advance(signs: np.ndarray, state: np.ndarray, byte: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Next state of each lane after a byte, and the gates that led to it."""
-    from_byte, from_state = signs[byte], hidden @ state
-    gates = _sigmoid(from_byte[:, :2 * UNITS] + from_state[:, :2 * UNITS])
-    keep, reset = gates[:, :UNITS], gates[:, UNITS:]
-    fresh = np.tanh(from_byte[:, 2 * UNITS:] + reset * from_state[:, 2 * UNITS:])
-    return fresh + keep * (hidden - fresh), gates, fresh, from_state[:, 2 * UNITS:]
+    """Next state of each lane after a byte, and what led to it. Lanes are columns; gates are straight lines cut at 0 and 1."""
+    from_byte, from_state = signs.take(byte, axis=1), state @ hidden
+    gates = from_byte[:2 * UNITS] + from_state[:2 * UNITS]
+    np.minimum(np.maximum(gates, 0, out=gates), 1, out=gates)
+    fresh = gates[UNITS:] * from_state[2 * UNITS:]
+    fresh += from_byte[2 * UNITS:]
+    np.tanh(fresh, out=fresh)
+    following = hidden - fresh
+    following *= gates[:UNITS]
+    following += fresh
+    return following, gates, fresh, from_state[2 * UNITS:]
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
-    scores = np.exp(scores - scores.max(axis=-1, keepdims=True))
-    return scores / scores.sum(axis=-1, keepdims=True)
+    """Probabilities along the last axis but one."""
+    scores = np.exp(scores - scores.max(axis=-2, keepdims=True))
+    scores /= scores.sum(axis=-2, keepdims=True)
+    return scores
 
 
 def gradients(weights: dict[str, np.ndarray], pieces: np.ndarray, truth: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
@@ -71,37 +77,35 @@ def gradients(weights: dict[str, np.ndarray], pieces: np.ndarray, truth: np.ndar
     length, lanes = pieces.shape
     states, passes = [], {}
     for way, positions in (("ahead", range(length)), ("back", range(length - 1, -1, -1))):
-        hidden, passed = np.zeros((lanes, UNITS), weights["label"].dtype), []
-        out = np.empty((length, lanes, UNITS), hidden.dtype)
+        hidden, passed = np.zeros((UNITS, lanes), weights["label"].dtype), []
+        out = np.empty((length, UNITS, lanes), hidden.dtype)
         for t in positions:
             following, *gates = _advance(weights[f"{way}_signs"], weights[f"{way}_state"], pieces[t], hidden)
             passed.append((t, hidden, *gates))
             hidden = out[t] = following
         states.append(out)
         passes[way] = passed
-    both = np.concatenate(states, axis=2)
-    chances = _softmax(both @ weights["label"] + weights["bias"])
-    right = chances[:, np.arange(lanes), truth]
-    error = chances
-    error[:, np.arange(lanes), truth] -= 1
+    both = np.concatenate(states, axis=1)
+    error = _softmax(weights["label"] @ both + weights["bias"])
+    right = error[:, truth, np.arange(lanes)]
+    error[:, truth, np.arange(lanes)] -= 1
     error /= length * lanes
-    slopes = {"label": np.tensordot(both, error, ((0, 1), (0, 1))), "bias": error.sum(axis=(0, 1))[None]}
-    to_states = error @ weights["label"].T
+    slopes = {"label": np.einsum("tln,tun->lu", error, both, optimize=True), "bias": error.sum(axis=(0, 2))[:, None]}
+    to_states = weights["label"].T @ error
     for way, part in (("ahead", slice(UNITS)), ("back", slice(UNITS, None))):
         state = weights[f"{way}_state"]
-        by_signs, by_state = np.zeros_like(weights[f"{way}_signs"]), np.zeros_like(state)
-        carried = np.zeros((lanes, UNITS), state.dtype)
+        by_signs, by_state = np.zeros((256, 3 * UNITS), state.dtype), np.zeros_like(state)
+        carried = np.zeros((UNITS, lanes), state.dtype)
         for t, hidden, gates, fresh, recalled in reversed(passes[way]):
-            carried = carried + to_states[t, :, part]
-            keep, reset = gates[:, :UNITS], gates[:, UNITS:]
+            carried = carried + to_states[t, part]
+            keep, reset = gates[:UNITS], gates[UNITS:]
             by_fresh = carried * (1 - keep) * (1 - fresh * fresh)
-            by_keep = carried * (hidden - fresh) * keep * (1 - keep)
-            by_reset = by_fresh * recalled * reset * (1 - reset)
-            np.add.at(by_signs, pieces[t], np.concatenate([by_keep, by_reset, by_fresh], axis=1))
-            inner = np.concatenate([by_keep, by_reset, by_fresh * reset], axis=1)
-            by_state += hidden.T @ inner
-            carried = carried * keep + inner @ state.T
-        slopes |= {f"{way}_signs": by_signs, f"{way}_state": by_state}
+            by_gates = np.concatenate([carried * (hidden - fresh), by_fresh * recalled]) * ((gates > 0) & (gates < 1))
+            np.add.at(by_signs, pieces[t], np.concatenate([by_gates, by_fresh]).T)
+            inner = np.concatenate([by_gates, by_fresh * reset])
+            by_state += inner @ hidden.T
+            carried = carried * keep + state.T @ inner
+        slopes |= {f"{way}_signs": by_signs.T, f"{way}_state": by_state}
     return float(-np.log(np.maximum(right, 1e-12)).mean()), slopes
 
 
@@ -146,17 +150,19 @@ def chances(network: Network, data: np.ndarray, offsets: np.ndarray) -> np.ndarr
 def _read(weights: dict[str, np.ndarray], data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Summed probabilities of each piece; pieces come longest first, so the ones still running are the first ones."""
     running = np.searchsorted(-sizes, -np.arange(int(sizes[0])), side="left")
-    ahead = []
-    hidden = np.zeros((len(starts), UNITS), np.float32)
+    label, ahead = weights["label"], []
+    hidden = np.zeros((UNITS, len(starts)), np.float32)
     for t, n in enumerate(running):
-        hidden = _advance(weights["ahead_signs"], weights["ahead_state"], FOLDED[data[starts[:n] + t]], hidden[:n])[0]
-        ahead.append(hidden)
-    total = np.zeros((len(starts), weights["bias"].shape[1]))
-    hidden = np.zeros((len(starts), UNITS), np.float32)
+        hidden = _advance(weights["ahead_signs"], weights["ahead_state"], FOLDED[data[starts[:n] + t]], hidden[:, :n])[0]
+        ahead.append(label[:, :UNITS] @ hidden + weights["bias"])
+    total = np.zeros((len(label), len(starts)))
+    hidden = np.zeros((UNITS, 0), np.float32)
     for t, n in reversed(list(enumerate(running))):
-        hidden[:n] = _advance(weights["back_signs"], weights["back_state"], FOLDED[data[starts[:n] + t]], hidden[:n])[0]
-        total[:n] += _softmax(ahead[t] @ weights["label"][:UNITS] + hidden[:n] @ weights["label"][UNITS:] + weights["bias"])
-    return total
+        if n > hidden.shape[1]:
+            hidden = np.concatenate([hidden, np.zeros((UNITS, n - hidden.shape[1]), np.float32)], axis=1)
+        hidden = _advance(weights["back_signs"], weights["back_state"], FOLDED[data[starts[:n] + t]], hidden)[0]
+        total[:, :n] += _softmax(label[:, UNITS:] @ hidden + ahead[t])
+    return total.T
 
 
 def labelled_pieces(documents: DataFrame, texts: int = TEXTS_PER_LANGUAGE) -> dict[str, list[bytes]]:
