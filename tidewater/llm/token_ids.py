@@ -13,7 +13,8 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHE_WORDS = 400_000
+CACHE_WORDS = 150_000
+CACHED_LETTERS = 64
 _WHITE = "\t-\r \x85\xa0  -     　"
 _PIECES = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 _WORDS = re.compile(f"[^{_WHITE}]+")
@@ -27,7 +28,7 @@ _VISIBLE = {byte: 256 + k for k, byte in enumerate(_INVISIBLE)}
 class PieceEncoder(dict):
     """Maps a piece of text to its ids as little-endian unsigned 16-bit integers.
 
-    When the cache holds ``CACHE_WORDS`` pieces it becomes the older half, from which pieces that
+    Pieces of more than ``CACHED_LETTERS`` characters are not kept. When the cache holds ``CACHE_WORDS`` pieces it becomes the older half, from which pieces that
     are met again are taken over, and the half before it is dropped; this bounds its memory. Plain
     words go straight to the tokenizer's byte-pair model, since it is known how they are split.
     """
@@ -36,6 +37,7 @@ class PieceEncoder(dict):
         super().__init__()
         self._older: dict[str, bytes] = {}
         self._tokenizer = Tokenizer.from_file(path)
+        # Strings of special tokens are ordinary text, so that no document can forge an end mark.
         self._tokenizer.encode_special_tokens = True
         if self._tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError(f"{path} has more than 65,536 ids")
@@ -51,7 +53,9 @@ class PieceEncoder(dict):
             ids = self[piece] = self._older[piece]
             return ids
         plain = _PLAIN.fullmatch(piece)
-        ids = self[piece] = np.array(self._split(*plain.groups()) if plain else self._full(piece), dtype="<u2").tobytes()
+        ids = np.array(self._split(*plain.groups()) if plain else self._full(piece), dtype="<u2").tobytes()
+        if len(piece) <= CACHED_LETTERS:
+            self[piece] = ids
         return ids
 
     def _full(self, piece: str) -> list[int]:
