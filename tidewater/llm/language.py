@@ -172,9 +172,13 @@ def labelled_pieces(documents: DataFrame, texts: int = TEXTS_PER_LANGUAGE) -> di
     """
     step = F.greatest(F.length("text") / PIECES_PER_TEXT, F.lit(PIECE_BYTES)).cast("int")
     pieces = F.array(*(F.substring("text", 1 + step * k, F.lit(PIECE_BYTES)) for k in range(PIECES_PER_TEXT)))
+    lettered = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "doc_id", pieces.alias("pieces"))
+    # Drawing about twice as many as needed first keeps a common language from filling one task.
+    drawn = F.xxhash64("doc_id", "pieces")
+    sizes = lettered.groupBy("lang").agg(F.count("*").alias("size"))
     draw = Window.partitionBy("lang").orderBy("draw", "doc_id")
-    rows = (documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-            .select("lang", "doc_id", F.xxhash64("doc_id").alias("draw"), pieces.alias("pieces"))
+    rows = (lettered.withColumn("draw", drawn).join(sizes, "lang")
+            .where(F.pmod("draw", F.lit(1 << 30)) / (1 << 30) * F.col("size") < 2 * texts + 100)
             .withColumn("place", F.row_number().over(draw)).where(F.col("place") <= texts))
     found: dict[str, list[bytes]] = {}
     for row in rows.orderBy("lang", "place").collect():
