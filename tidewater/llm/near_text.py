@@ -56,8 +56,9 @@ def near_duplicate_documents(documents: DataFrame, shingle_words: int = 5, perce
     alike = ["n_shingles", "digest_a", "digest_b"]
     linkable = features.where("doc_id is not null and n_shingles > 0")
     classes = written(linkable.groupBy(*alike).agg(F.min("doc_id").alias("first_id")), "classes")
-    banded = (linkable.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-              .select("doc_id", F.explode("bands").alias("key")))
+    # Repeated rows count once.
+    firsts = linkable.join(classes.select(F.col("first_id").alias("doc_id"), *alike), ["doc_id", *alike], "left_semi").dropDuplicates(["doc_id", *alike])
+    banded = firsts.select("doc_id", "bands", F.explode("bands").alias("key"))
     links = _links(texts, banded, shingle_words, percent)
 
     same_set = features.drop("bands").join(classes, alike, "left")
@@ -116,7 +117,8 @@ def _links(texts: DataFrame, banded: DataFrame, shingle_words: int, percent: int
     buckets = (banded.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("high"))
                .where("pivot != high").select("key", "pivot"))
     members = written(banded.join(buckets, "key"), "buckets")
-    candidates = written(members.select("doc_id").distinct(), "candidates")
+    candidates = written(members.groupBy("doc_id").agg(F.first("bands").alias("bands")), "candidates")
+    members = members.drop("bands")
     sets = written(texts.join(candidates, "doc_id", "left_semi").mapInArrow(
         _sets(shingle_words), "doc_id long, shingles array<long>, planes array<long>"), "shingles")
     to_pivot = members.where("doc_id != pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
@@ -129,7 +131,7 @@ def _links(texts: DataFrame, banded: DataFrame, shingle_words: int, percent: int
         turn = F.pmod(F.xxhash64("doc_id", F.lit(hubs)), F.col("size")) < hubs
         marked = written(members.join(sizes, "key").withColumn("hub", turn | (F.col("doc_id") == F.col("low")))
                          .drop("size", "low"), "hubs")
-        sketched = marked.join(sets.select("doc_id", "planes"), "doc_id")
+        sketched = marked.join(sets.select("doc_id", "planes"), "doc_id").join(candidates, "doc_id")
         compared = _similarities(_pairs(sketched, percent), sets).where(F.col("similarity") * 100 >= percent)
         links = links.union(written(compared.select("a", "b"), "links"))
         members = written(_still_apart(marked.where("not hub").drop("label", "hub"), links), "buckets")
@@ -151,18 +153,21 @@ def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
 def _pairs(marked: DataFrame, percent: int) -> DataFrame:
     """Pairs of a hub and a member of its bucket that are not in one component yet and have similar sketches.
 
+    Of all buckets that two texts share, only the one with the smallest key compares them. It holds both
+    for as long as they are apart, so the pair comes up once and not once a bucket.
     The share of equal bins must reach the expected share of a pair at the threshold less four
     standard deviations, which one such pair in 30,000 misses.
     """
     hubs = marked.where("hub").select(
-        "key", F.col("doc_id").alias("hub_id"), F.col("label").alias("hub_label"), F.col("planes").alias("hub_planes"))
+        F.col("key").alias("hub_key"), F.col("doc_id").alias("hub_id"), F.col("label").alias("hub_label"), F.col("planes").alias("hub_planes"), F.col("bands").alias("hub_bands"))
     differ = sum(
         F.bit_count(reduce(Column.bitwiseOR, [F.col("planes")[k].bitwiseXOR(F.col("hub_planes")[k]) for k in word]))
         for word in np.arange(PLANES * PLANE_BITS // 64).reshape(-1, PLANES).tolist())
     equal = percent / 100 + (1 - percent / 100) / 2 ** PLANES
     most = PLANE_BITS * (1 - equal) + 4 * (PLANE_BITS * equal * (1 - equal)) ** 0.5
     apart = F.col("label") != F.col("hub_label")
-    return (marked.join(hubs, (marked["key"] == hubs["key"]) & apart & (differ <= most))
+    first_shared = F.array_min(F.array_intersect("bands", "hub_bands")) == F.col("key")
+    return (marked.join(hubs, (F.col("key") == F.col("hub_key")) & apart & (differ <= most) & first_shared)
             .select(F.least("doc_id", "hub_id").alias("a"), F.greatest("doc_id", "hub_id").alias("b")).distinct())
 
 
