@@ -240,7 +240,7 @@ def test_theta_regex_cross_and_calendar(spark):
     assert [(r[0], r[3]) for r in peers] == [(1, 2)]
     texts = spark.createDataFrame([("error 42 in module",), ("all good",)], "text string")
     rules = spark.createDataFrame([("error [0-9]+",), ("warn",)], "pattern string")
-    hits = joins.join_regex_rules(texts, rules).collect()
+    hits = join_regex_rules(texts, rules).collect()
     assert [(r.text, r.matched) for r in hits] == [("error 42 in module", "error 42")]
     teams = spark.createDataFrame([("a",), ("b",), ("c",)], "team string")
     fixtures = joins.join_cross(teams, teams.withColumnRenamed("team", "other")).filter("team < other")

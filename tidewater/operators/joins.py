@@ -1,5 +1,5 @@
 """Join operators: equi-joins of every kind, size-checked broadcast, skew salting,
-self and theta joins, regex rules, ordered pairs and nearest values."""
+self and theta joins, peer counts, ordered pairs and nearest values."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.dimensions import bounded_broadcast
+from tidewater.operators.windows import forward_fill_across_buckets, range_buckets, running_total_across_buckets
 
 JOIN_KINDS = ("inner", "left", "right", "full", "left_semi", "left_anti", "cross")
 
@@ -84,16 +85,20 @@ def join_theta(df: DataFrame, keys: Sequence[str], cond) -> DataFrame:
     return a.join(b, eq & cond(lambda n: F.col(f"a.{n}"), lambda n: F.col(f"b.{n}")), "inner")
 
 
-def join_regex_rules(texts: DataFrame, rules: DataFrame, text_col: str = "text", pattern_col: str = "pattern",
-                     max_rules: int = 10_000) -> DataFrame:
-    """Match each text against a bounded table of regex rules; return the matched string.
+def peer_counts(df: DataFrame, id_col: str, group: Column, value: str) -> DataFrame:
+    """For each row, how many others of its group have the same value and how many a higher one.
 
-    The rule table is broadcast after a size check; the join is a nested loop on
-    ``regexp_like``, which Spark runs map-side.
+    The answer of a self join on ``a.group = b.group AND a.value <= b.value`` without its pairs: rows are
+    counted per group and value first, and the counts of higher values are running sums over ranges of
+    values, so a large group is spread over many tasks. Rows without group or value have 0 and count for nobody.
     """
-    r = bounded_broadcast(rules, max_rules)
-    j = texts.join(r, F.expr(f"regexp_like({text_col}, {pattern_col})"), "inner")
-    return j.withColumn("matched", F.regexp_substr(F.col(text_col), F.col(pattern_col)))
+    rows = df.select(F.col(id_col), group.alias("_group"), F.col(value).alias("_value"))
+    levels = rows.dropna(subset=["_group", "_value"]).groupBy("_group", "_value").agg(F.count("*").alias("_n"))
+    ranges = range_buckets(levels, [F.col("_group"), F.col("_value").desc()])
+    higher = running_total_across_buckets(ranges, ["_group"], "_bucket", [F.col("_value").desc()], "_n", "_to_here")
+    higher = higher.select("_group", "_value", (F.col("_n") - 1).alias("same"), (F.col("_to_here") - F.col("_n")).alias("higher"))
+    return rows.join(higher, ["_group", "_value"], "left").select(
+        id_col, *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("same", "higher")))
 
 
 def join_ordered_pairs(df: DataFrame, key: str, time: str, value_cols: Sequence[str] = ()) -> DataFrame:
@@ -107,25 +112,25 @@ def join_ordered_pairs(df: DataFrame, key: str, time: str, value_cols: Sequence[
                     *[F.col(f"b.{c}").alias(f"to_{c}") for c in value_cols])
 
 
-def join_nearest_value(left: DataFrame, right: DataFrame, value: str, key: str) -> DataFrame:
-    """For each left row, the right value of the same ``key`` closest to it (ties to the
-    smaller one).
+def join_nearest_value(left: DataFrame, right: DataFrame, value: str, key: str | None = None) -> DataFrame:
+    """For each left row, the right value closest to it as ``nearest`` (ties to the smaller one), within ``key`` if given.
 
-    Both sides are unioned and ordered by value within the key; the nearest right
-    neighbours below and above come from ``last`` / ``first`` with ``ignorenulls``, so no
-    pairs are formed. A key is required so the ordering is spread over tasks.
+    The distinct values of both sides are put in order over range partitions. The nearest right
+    neighbours below and above come from ``last`` / ``first`` within a partition and are carried across
+    its borders, so no pairs are formed and no task holds a whole key. Null values have no neighbour.
     """
-    l_ = left.select(key, F.col(value).alias("_v"), F.lit(True).alias("_is_left"),
-                     F.lit(None).cast(left.schema[value].dataType).alias("_rv"))
-    r_ = right.select(key, F.col(value).alias("_v"), F.lit(False).alias("_is_left"), F.col(value).alias("_rv"))
-    u = l_.unionByName(r_)
-    w = Window.partitionBy(key).orderBy("_v", F.col("_is_left").desc())
-    below = F.last("_rv", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    above = F.first("_rv", ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
-    out = u.withColumn("_below", below).withColumn("_above", above).filter("_is_left")
-    nearest = F.when(F.col("_above").isNull(), F.col("_below")).when(F.col("_below").isNull(), F.col("_above")).when(
-        F.col("_v") - F.col("_below") <= F.col("_above") - F.col("_v"), F.col("_below")).otherwise(F.col("_above"))
-    return out.select(key, F.col("_v").alias(value), nearest.alias("nearest"))
+    keys = [key] if key else []
+    sides = [df.select(*keys, F.col(value).alias("_v"), F.lit(side).alias("_is_right")) for df, side in ((left, False), (right, True))]
+    values = sides[0].unionByName(sides[1]).where("_v IS NOT NULL").groupBy(*keys, "_v").agg(F.max("_is_right").alias("_is_right"))
+    ranges = range_buckets(values.withColumn("_right", F.when(F.col("_is_right"), F.col("_v"))), [*keys, "_v"])
+    below = forward_fill_across_buckets(ranges, keys, "_bucket", [F.col("_v")], F.col("_v"), "_right", "_below")
+    backwards = below.withColumn("_bucket", -F.col("_bucket"))
+    both = forward_fill_across_buckets(backwards, keys, "_bucket", [F.col("_v").desc()], -F.col("_v"), "_right", "_above")
+    lower, upper = F.col("_below"), F.col("_above")
+    nearest = F.when(upper.isNull() | (F.col("_v") - lower <= upper - F.col("_v")), lower).otherwise(upper)
+    found = both.select(*(F.col(k).alias("_key") for k in keys), F.col("_v"), nearest.alias("nearest"))
+    same = [left[value] == found["_v"], *(left[k].eqNullSafe(found["_key"]) for k in keys)]
+    return left.join(found, same, "left").select(*left.columns, "nearest")
 
 
 def subquery_in(left: DataFrame, right: DataFrame, left_col: str, right_col: str, negate: bool = False

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.dimensions import dense_number
+from tidewater.session import checkpoint_root
 
 
 def merge_intervals(df: DataFrame, keys: Sequence[str], start: str, end: str, label: str | None = None,
@@ -134,6 +135,32 @@ def every_nth(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: in
     return df.withColumn("group", F.pmod(F.row_number().over(w) - 1, F.lit(n)))
 
 
+def range_buckets(df: DataFrame, order: Sequence[str | Column], name: str = "_bucket") -> DataFrame:
+    """Deal rows in ``order`` into ranges of about equal size and number these in ``name``.
+
+    Windows over a key can then run per key and bucket, with small summaries carried across the
+    borders, and no task's share of a key grows with the table. Range borders are sampled anew each time a plan
+    runs, so the rows are written once, to the shared checkpoint folder. Rows equal in ``order`` stay together.
+    """
+    checkpoint_root(df.sparkSession)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(partitions, *order).withColumn(name, F.spark_partition_id()).checkpoint(eager=True)
+
+
+def running_total_across_buckets(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[Column], col: str,
+                                 name: str) -> DataFrame:
+    """Sum of ``col`` over all rows of ``keys`` up to and including each row's peers in ``order``, per (keys, bucket).
+
+    ``bucket`` must grow with ``order``. Totals of earlier buckets come from one small row per key and bucket.
+    """
+    before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    totals = df.groupBy(*keys, bucket).agg(F.sum(col).alias("_total"))
+    carried = totals.select(*keys, bucket, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_carried"))
+    within = Window.partitionBy(*keys, bucket).orderBy(*order).rangeBetween(Window.unboundedPreceding, 0)
+    return df.withColumn("_within", F.sum(col).over(within)).join(carried, [*keys, bucket]).withColumn(
+        name, F.coalesce("_within", F.lit(0)) + F.col("_carried")).drop("_within", "_carried")
+
+
 def lags_across_buckets(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[Column], col: str,
                         n: int = 2, prefix: str = "_lag") -> DataFrame:
     """``lag(col, 1..n)`` over ``keys`` in ``order``, computed per (keys, bucket).

@@ -147,6 +147,12 @@ def _mean_and_deviation(n: Column, total: Column, squares: Column) -> tuple[Colu
     return mean.cast("double"), F.when(n > 1, F.sqrt(spread / (n - 1)))
 
 
+def signed_amount() -> Column:
+    """USD amount of an enriched transaction, negative when money leaves the account."""
+    usd = F.col("amount_usd")
+    return F.when(F.col("transaction_type").isin(*CREDIT_TYPES), usd).otherwise(-usd).cast(USD)
+
+
 def txn_metrics(enriched: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFrame:
     """Signed amount, running balance (equal timestamps share a value), previous date,
     days since it, and the 30-day count and withdrawal/payment spend, both ends included
@@ -163,10 +169,9 @@ def txn_metrics(enriched: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFram
     if bucket_days < 30:
         raise ValueError("bucket_days must cover the 30-day look-back")
     ts = F.col("transaction_date")
-    signed = F.when(F.col("transaction_type").isin(*CREDIT_TYPES), F.col("amount_usd")).otherwise(-F.col("amount_usd"))
     spend = F.when(F.col("transaction_type").isin(*SPEND_TYPES), F.col("amount_usd")).otherwise(F.lit(0).cast(USD))
     base = enriched.withColumns({
-        "amount_signed": signed.cast(USD), "_spend": spend, "_micros": F.unix_micros(ts),
+        "amount_signed": signed_amount(), "_spend": spend, "_micros": F.unix_micros(ts),
         "_bucket": _time_bucket(ts, bucket_days), "_target": F.lit(True),
     })
     # Per (account, bucket): amount total, last row and moments of amount_usd; small

@@ -162,9 +162,9 @@ def stream_time_windows(spark: SparkSession, stream: DataFrame, keys: list[str],
     return merged_summaries(spark.read.parquet(f"{base}/summaries"), keys)
 
 
-def txn_windows(spark: SparkSession, stream: DataFrame, base: str) -> DataFrame:
-    """Per account and UTC day: count and total amount of all transactions that streamed in."""
-    days = stream_time_windows(spark, txn_clean(stream), ["account_id"], "transaction_date", "amount", base)
+def txn_windows(spark: SparkSession, stream: DataFrame, base: str, size: str = "1 day", slide: str | None = None) -> DataFrame:
+    """Per account and UTC day, or sliding window: count and total amount of all transactions that streamed in."""
+    days = stream_time_windows(spark, txn_clean(stream), ["account_id"], "transaction_date", "amount", base, None, size, slide)
     return days.select("account_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                        F.col("count").alias("txn_count"), F.col("total").alias("total_amount"))
 
