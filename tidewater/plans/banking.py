@@ -126,14 +126,28 @@ def account_order() -> list[Column]:
     return [F.col("transaction_date").asc_nulls_first(), F.col("transaction_id").asc_nulls_first()]
 
 
-BUCKET_DAYS = 90
-LOOKBACK_DAYS = 30
-NULL_BUCKET = -(1 << 62)  # bucket of rows without a date; sorts before every dated bucket
+WINDOW_MICROS = 30 * MICROS_PER_DAY
+MOST_TASK_ROWS = 2_000_000
+# Bucket widths for busy accounts; the 30-day window is a whole number of each.
+BUCKET_WIDTHS = [WINDOW_MICROS, MICROS_PER_DAY, MICROS_PER_DAY // 24, MICROS_PER_DAY // 1_440, 1_000_000]
+NULL_BUCKET = -(1 << 62)  # bucket of a busy account's rows without a date; sorts before every dated bucket
 
 
-def _time_bucket(ts: Column, days: int = BUCKET_DAYS) -> Column:
-    return F.when(ts.isNull(), F.lit(NULL_BUCKET)).otherwise(
-        F.floor(F.unix_micros(ts) / F.lit(days * MICROS_PER_DAY))).cast("long")
+def with_time_buckets(txns: DataFrame, most_rows: int = MOST_TASK_ROWS) -> DataFrame:
+    """Cut the rows of busy accounts into time buckets: ``_bucket`` and ``_width`` in microseconds.
+
+    An account of up to ``most_rows`` rows is one bucket without width. A busier one gets the widest buckets that
+    hold at most that many rows on average, so no task's share of it grows with the table. Every account in the
+    list of busy ones has more than ``most_rows`` rows, which bounds the list.
+    """
+    micros = F.unix_micros("transaction_date")
+    spread = txns.groupBy("account_id").agg(F.count("*").alias("_n"), (F.max(micros) - F.min(micros) + 1).alias("_span"))
+    rate = F.col("_n") / F.col("_span")
+    width = F.coalesce(*(F.when(rate * w <= most_rows, F.lit(w)) for w in BUCKET_WIDTHS), F.lit(BUCKET_WIDTHS[-1]))
+    busy = spread.where(F.col("_n") > most_rows).select(F.col("account_id").alias("_busy"), width.alias("_width"))
+    bucket = F.when(F.col("_width").isNull(), F.lit(0)).when(micros.isNull(), F.lit(NULL_BUCKET)).otherwise(
+        F.floor(micros / F.col("_width"))).cast("long")
+    return txns.join(F.broadcast(busy), F.col("account_id") == F.col("_busy"), "left").withColumn("_bucket", bucket).drop("_busy")
 
 
 def _mean_and_deviation(n: Column, total: Column, squares: Column) -> tuple[Column, Column]:
@@ -153,65 +167,59 @@ def signed_amount() -> Column:
     return F.when(F.col("transaction_type").isin(*CREDIT_TYPES), usd).otherwise(-usd).cast(USD)
 
 
-def txn_metrics(enriched: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFrame:
+def txn_metrics(enriched: DataFrame, most_rows: int = MOST_TASK_ROWS) -> DataFrame:
     """Signed amount, running balance (equal timestamps share a value), previous date,
     days since it, and the 30-day count and withdrawal/payment spend, both ends included
     to the microsecond.
 
-    Windows run per (account, time bucket of ``bucket_days``), so one very busy account
-    is spread over many tasks. What a bucket needs from earlier ones comes from a small
-    per-bucket summary (the running-balance offset, the last earlier row), and each row is
-    also copied into the next bucket as look-back context for the 30-day frames
-    (``bucket_days`` must be at least 30). The output keeps ``_bucket`` so later steps can
-    reuse the (account, bucket) partitioning, and ``_mean`` / ``_sd`` of the account's
-    USD amounts for the anomaly flags.
+    Windows run per account, and per time bucket for accounts of more than ``most_rows`` rows.
+    What such a bucket needs from earlier ones comes from mergeable summaries, one small row per bucket: the balance
+    so far, the last earlier row, and count and spend of the whole buckets inside the 30 days. The bucket in which the 30 days
+    begin counts in part, so its rows are copied to the bucket as context. The output keeps ``_bucket`` so
+    later steps can reuse the partitioning, and ``_mean`` / ``_sd`` of the account's USD amounts for the anomaly flags.
     """
-    if bucket_days < 30:
-        raise ValueError("bucket_days must cover the 30-day look-back")
     ts = F.col("transaction_date")
     spend = F.when(F.col("transaction_type").isin(*SPEND_TYPES), F.col("amount_usd")).otherwise(F.lit(0).cast(USD))
-    base = enriched.withColumns({
-        "amount_signed": signed_amount(), "_spend": spend, "_micros": F.unix_micros(ts),
-        "_bucket": _time_bucket(ts, bucket_days), "_target": F.lit(True),
-    })
-    # Per (account, bucket): amount total, last row and moments of amount_usd; small
-    # (accounts x buckets). Account-level mean and deviation come from the moments.
-    usd = F.col("amount_usd")
-    summary = base.groupBy("account_id", "_bucket").agg(
-        F.sum("amount_signed").alias("_bsum"),
+    base = with_time_buckets(enriched, most_rows).withColumns({
+        "amount_signed": signed_amount(), "_spend": spend, "_micros": F.unix_micros(ts), "_target": F.lit(True)})
+    usd, start = F.col("amount_usd"), F.when(F.col("_bucket") == NULL_BUCKET, F.col("_bucket")).otherwise(
+        F.col("_bucket") * F.coalesce("_width", F.lit(0)))
+    summary = base.groupBy("account_id", "_bucket", start.alias("_start")).agg(
+        F.sum("amount_signed").alias("_bsum"), F.count("*").alias("_rows"), F.sum("_spend").alias("_spent"),
         F.max(F.struct(ts.alias("ts"), F.col("transaction_id").alias("id"))).alias("_blast"),
         F.count(usd).alias("_n"), F.sum(usd).alias("_s1"), F.sum(usd * usd).alias("_s2"))
-    ws = Window.partitionBy("account_id").orderBy("_bucket")
+    ws = Window.partitionBy("account_id").orderBy("_start")
+    between = ws.rangeBetween(1 - WINDOW_MICROS, -1)
     wa = Window.partitionBy("account_id")
     mean, deviation = _mean_and_deviation(*(F.sum(c).over(wa) for c in ("_n", "_s1", "_s2")))
     summary = summary.select(
         "account_id", "_bucket",
         F.sum("_bsum").over(ws.rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
+        F.coalesce(F.sum("_rows").over(between), F.lit(0)).alias("_rows_between"),
+        F.coalesce(F.sum("_spent").over(between), F.lit(0)).alias("_spent_between"),
         F.lag("_blast").over(ws).alias("_prev_last"), mean.alias("_mean"), deviation.alias("_sd"))
-    # Rows in the last 30 days of their bucket also serve as look-back context in the next
-    # bucket (one scan, exploded); the context of a bucket is the tail of the bucket before.
-    next_start = (F.col("_bucket") + 1) * F.lit(bucket_days * MICROS_PER_DAY)
-    in_tail = F.col("_micros") >= next_start - F.lit(LOOKBACK_DAYS * MICROS_PER_DAY)
-    copy = F.explode(F.when((F.col("_bucket") != NULL_BUCKET) & in_tail, F.array(F.lit(0), F.lit(1)))
-                     .otherwise(F.array(F.lit(0))))
+    dated = F.col("_width").isNotNull() & (F.col("_bucket") != NULL_BUCKET)
+    copy = F.explode(F.when(dated, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
     rows = base.withColumn("_copy", copy).withColumns({
-        "_bucket": F.col("_bucket") + F.col("_copy"), "_target": F.col("_copy") == 0}).drop("_copy")
+        "_bucket": F.when(F.col("_copy") == 0, F.col("_bucket")).otherwise(F.col("_bucket") + F.expr(f"{WINDOW_MICROS} div _width")),
+        "_target": F.col("_copy") == 0}).drop("_copy", "_width")
     rows = rows.join(summary, ["account_id", "_bucket"], "inner")
 
     part = Window.partitionBy("account_id", "_bucket")
     # (micros, id) orders rows like (date, id); its sort also serves the micros-only frames.
     ordered = part.orderBy(F.col("_micros").asc_nulls_first(), F.col("transaction_id").asc_nulls_first())
     by_time = part.orderBy(F.col("_micros").asc_nulls_first())
-    last_30d = by_time.rangeBetween(-30 * MICROS_PER_DAY, 0)
-    lag_exists = F.lag(F.lit(1)).over(ordered).isNotNull()
+    last_30d = by_time.rangeBetween(-WINDOW_MICROS, 0)
+    lag_exists = F.coalesce(F.lag("_target").over(ordered), F.lit(False))
     in_bucket = F.sum(F.when(F.col("_target"), F.col("amount_signed"))).over(
         by_time.rangeBetween(Window.unboundedPreceding, 0))
     out = rows.withColumns({
         "_lag_exists": lag_exists,
         "_lag_ts": F.lag(ts).over(ordered),
         "_in_bucket": in_bucket,
-        "transaction_count_30d": F.when(ts.isNotNull(), F.count(F.lit(1)).over(last_30d)),
-        "total_spend_30d": F.when(ts.isNotNull(), F.sum("_spend").over(last_30d)),
+        "transaction_count_30d": F.when(ts.isNotNull(), F.count(F.lit(1)).over(last_30d) + F.col("_rows_between")),
+        "total_spend_30d": F.when(ts.isNotNull(), F.sum("_spend").over(last_30d) + F.col("_spent_between")).cast(
+            T.DecimalType(31, 3)),
     }).filter("_target")
     running = F.when(F.col("_offset").isNull() & F.col("_in_bucket").isNull(), F.lit(None)).otherwise(
         F.coalesce("_offset", F.lit(0)) + F.coalesce("_in_bucket", F.lit(0)))
@@ -225,7 +233,8 @@ def txn_metrics(enriched: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFram
     days = F.when(~F.col("_has_prev"), F.lit(0)).otherwise(
         F.datediff(F.to_date(ts), F.to_date(F.col("prev_transaction_date"))))
     return out.withColumn("days_since_last_transaction", days.cast("int")).drop(
-        "_spend", "_micros", "_target", "_offset", "_prev_last", "_lag_exists", "_lag_ts", "_in_bucket")
+        "_spend", "_micros", "_target", "_offset", "_prev_last", "_lag_exists", "_lag_ts", "_in_bucket",
+        "_rows_between", "_spent_between")
 
 
 def _false_if_null(c: Column) -> Column:
@@ -351,27 +360,27 @@ def txn_daily_ohlc(clean: DataFrame) -> DataFrame:
     )
 
 
-def txn_fill_location(clean: DataFrame) -> DataFrame:
+def txn_fill_location(clean: DataFrame, most_rows: int = MOST_TASK_ROWS) -> DataFrame:
     """Carry each account's last known location forward into rows missing one.
 
     Computed per (account, time bucket) with the value carried between buckets from a
     small summary, so a very busy account does not land in one task.
     """
     ts = F.col("transaction_date")
-    rows = clean.withColumn("_bucket", _time_bucket(ts))
+    rows = with_time_buckets(clean, most_rows)
     filled = forward_fill_across_buckets(
         rows, ["account_id"], "_bucket", account_order(), F.struct(ts, F.col("transaction_id")), "location",
         "location_filled")
     return filled.select("transaction_id", "account_id", "transaction_date", "location", "location_filled")
 
 
-def txn_repeated_amounts(clean: DataFrame, run: int = 3) -> DataFrame:
+def txn_repeated_amounts(clean: DataFrame, run: int = 3, most_rows: int = MOST_TASK_ROWS) -> DataFrame:
     """Rows whose non-NULL amount equals the amounts of the account's previous ``run - 1`` rows.
 
     The previous rows come from lags computed per (account, time bucket) with the first
     rows of each bucket fixed up from a small boundary table.
     """
-    rows = clean.withColumn("_bucket", _time_bucket(F.col("transaction_date")))
+    rows = with_time_buckets(clean, most_rows)
     lagged = lags_across_buckets(rows, ["account_id"], "_bucket", account_order(), "amount", run - 1)
     cond = F.col("amount").isNotNull()
     for i in range(1, run):
