@@ -56,12 +56,20 @@ def test_convert_and_partitioned_sinks(spark, sf_small):
     assert out.filter("l_returnflag <> 'R'").count() == li.filter("l_returnflag <> 'R'").count()
 
 
-def test_generate_table_is_seeded(spark):
-    specs = {"id": "id:ACC:6", "kind": "choice:a|b|c", "n": "int:1:5", "d": "date:2024-01-01:10", "fk": "fk:7"}
-    a = io.generate_table(spark, 50, specs, seed=3).collect()
-    b = io.generate_table(spark, 50, specs, seed=3, partitions=4).collect()
-    assert sorted(a) == sorted(b) and a[0].id == "ACC000001"
-    assert all(1 <= r.n <= 5 and 1 <= r.fk <= 7 for r in a)
+def test_large_keys_get_several_files(spark):
+    d = _tmp()
+    rows = spark.range(1000).selectExpr("if(id < 900, 'a', null) AS k", "id")
+    io.sink_file_count(rows, f"{d}/t", ["k"], file_rows=100)
+    assert len([f for f in os.listdir(f"{d}/t/k=a") if f.endswith(".parquet")]) > 3
+    assert spark.read.parquet(f"{d}/t").count() == 1000
+
+
+def test_csv_conversion_keeps_quotes_and_line_breaks(spark):
+    d, text = _tmp(), 'She said "no",\nthen left '
+    spark.createDataFrame([(1, text), (2, " x")], "id int, t string").write.parquet(f"{d}/p")
+    io.convert_format(spark, f"{d}/p", "parquet", f"{d}/c", "csv")
+    back = io.convert_format(spark, f"{d}/c", "csv", f"{d}/o", "orc")
+    assert {tuple(r) for r in back.collect()} == {(1, text), (2, " x")}
 
 
 def test_jdbc_staged_load_in_process_database(spark):

@@ -1,12 +1,18 @@
 """Known answers on small tables made up for the tests."""
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
+from tidewater.functions import dates
 from tidewater.operators import joins, quality
 from tidewater.plans import banking, relational, reports, warehouse
 
 
+def rows_of(df):
+    return Counter(map(str, df.collect()))
+
+
 def test_equal_amounts_are_never_large(spark):
     start = dt.datetime(2024, 1, 1)
     rows = [(f"t{a}-{i}", f"A{a}", str(start + dt.timedelta(days=i * 7)), "payment", Decimal(f"{1000 + a}.1{a % 10}"))
@@ -50,12 +56,22 @@ def test_jobs_over_the_landing_tables(spark, sf_small):
     assert sorted(r.run_rank for r in history) == list(range(1, len(history) + 1))
     days = warehouse.claim_calendar(spark, sf_small)
     assert days.count() == days.select("DateID").distinct().count() >= 4018
-    lines = spark.read.parquet(f"{sf_small}/lineitem.parquet")
-    assert relational.sink_bucketed(spark, sf_small).count() == lines.count()
-    assert relational.sink_table(spark, sf_small).count() == spark.read.parquet(f"{sf_small}/orders.parquet").count()
+    bucketed = relational.sink_bucketed(spark, sf_small)
+    assert rows_of(bucketed.select(*claims.columns)) == rows_of(claims)
+    assert bucketed.where("claim_year != year(ClaimDate)").isEmpty()
+    billing = spark.read.parquet(f"{sf_small}/billing_txns.parquet")
+    assert rows_of(relational.sink_table(spark, sf_small)) == rows_of(billing.withColumn("ProcedureCode", billing.ProcedureCode.cast("string")))
     customers = spark.read.parquet(f"{sf_small}/customer.parquet").select("c_custkey")
     members = relational.top_k_members(spark, sf_small)
     assert 0 < members.count() == members.join(customers, members.o_custkey == customers.c_custkey).count()
     parsed, bad = relational.scan_parse_modes(spark, sf_small), relational.scan_quarantine(spark, sf_small)
-    print("parsed", parsed.count(), "bad", bad.count(), "referrals", parsed.filter("ReferralID is not null").count())
+    assert parsed.count() > 10 * bad.count() > 0
     assert parsed.filter("ClaimID = 'ClaimID'").count() == 0
+
+
+def test_dates_in_many_spellings(spark):
+    texts = ["2024-01-05", "01-05-2024", "25-01-2024", "01/05/2024", "25/01/2024", "2024/01/05", "05/Jan/2024", "January 05, 2024",
+             "05 January 2024", "05 Jan 2024", "2024-02-30", "soon", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = [r.d for r in df.select("i", dates.parse_date_multi(df.t).alias("d")).orderBy("i").collect()]
+    assert found == [dt.date(2024, 1, 25) if t and t[:2] == "25" else dt.date(2024, 1, 5) for t in texts[:10]] + [None] * 3

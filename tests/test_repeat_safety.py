@@ -39,3 +39,10 @@ def test_tag_without_a_rule_hides_the_column(spark):
     df = tag_columns(spark.createDataFrame([("secret", 1)], "a string, b int"), {"a": "unheard-of"})
     groups = spark.createDataFrame([], "principal string, group string")
     assert protect_tagged_columns(df, {}, groups, "someone").first().a is None
+
+
+def test_rule_without_mask_or_filter_shows_values_to_its_group_only(spark):
+    df = tag_columns(spark.createDataFrame([("secret",)], "a string"), {"a": "pii"})
+    groups = spark.createDataFrame([("ann", "doctors")], "user_email string, group string")
+    seen = [protect_tagged_columns(df, {"pii": {"clear_group": "doctors"}}, groups, who).first().a for who in ("ann", "bob")]
+    assert seen == ["secret", None]

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spellings tried in order by parse_date_multi (month-first wins for ambiguous dates).
-DATE_FORMATS = ("yyyy-MM-dd", "MM/dd/yyyy", "dd/MM/yyyy", "MM-dd-yyyy", "dd-MM-yyyy", "yyyy/MM/dd",
-                "dd-MMM-yyyy", "MMM dd, yyyy", "yyyyMMdd", "dd.MM.yyyy")
+# Date spellings tried in order; the month comes first in ambiguous ones.
+DATE_FORMATS = ("yyyy-MM-dd", "MM-dd-yyyy", "dd-MM-yyyy", "MM/dd/yyyy", "dd/MM/yyyy", "yyyy/MM/dd", "dd/MMM/yyyy",
+                "MMMM dd, yyyy", "dd MMMM yyyy", "dd MMM yyyy", "dd-MMM-yyyy", "MMM dd, yyyy", "yyyyMMdd", "dd.MM.yyyy")
 
 
 def parse_date(c: Column, fmt: str = "yyyy-MM-dd") -> Column:

@@ -102,6 +102,7 @@ def protect_tagged_columns(df: DataFrame, rules: Mapping[str, Mapping], groups:
     A rule may give ``clear_group`` (members see clear values), ``mask`` (a function
     from Column to Column for everyone else) and ``row_filter`` (a function from
     Column to a predicate applied to rows for non-members). Row filters run first.
+    A tag without a rule, or with neither mask nor filter for non-members, hides the column as NULL.
     """
     out = df
     tags = tagged_columns(df, key)
@@ -115,11 +116,11 @@ def protect_tagged_columns(df: DataFrame, rules: Mapping[str, Mapping], groups:
         if rule.get("row_filter") is not None:
             out = out.filter(F.coalesce(rule["row_filter"](F.col(col)), F.lit(False)))
     for col, tag in tags.items():
-        rule = rules.get(tag)
-        if not rule:
-            out = out.withColumn(col, F.lit(None).cast(out.schema[col].dataType))
+        rule = rules.get(tag) or {}
+        if rule.get("clear_group") and is_member(groups, principal, rule["clear_group"]):
             continue
-        member = rule.get("clear_group") and is_member(groups, principal, rule["clear_group"])
-        if not member and rule.get("mask") is not None:
+        if rule.get("mask") is not None:
             out = out.withColumn(col, rule["mask"](F.col(col)))
+        elif rule.get("row_filter") is None:
+            out = out.withColumn(col, F.lit(None).cast(out.schema[col].dataType))
     return out

@@ -5,6 +5,8 @@ event curation). Each query reads the landing tables, so its work grows with the
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -351,12 +353,15 @@ def top_k_members(spark, sf_dir):
     return S.top_k_members(sold, "o_custkey", "l_partkey", "l_quantity", 5)
 
 
-def _segments(spark, sf_dir, seg):
-    return _L(spark, sf_dir).customer.filter(F.col("c_mktsegment") == seg).select("c_nationkey")
+def _nation_bands(spark, sf_dir):
+    """Nation and balance in thousands, of all customers and of all suppliers."""
+    L = _L(spark, sf_dir)
+    return [df.select(F.col(f"{p}_nationkey").alias("nation"), F.floor(F.col(f"{p}_acctbal") / 1000).alias("band"))
+            for df, p in ((L.customer, "c"), (L.supplier, "s"))]
 
 
 def union_all(spark, sf_dir):
-    return S.union_all(_segments(spark, sf_dir, "BUILDING"), _segments(spark, sf_dir, "MACHINERY"))
+    return S.union_all(*_nation_bands(spark, sf_dir))
 
 
 def union_by_name(spark, sf_dir):
@@ -367,15 +372,15 @@ def union_by_name(spark, sf_dir):
 
 
 def except_distinct(spark, sf_dir):
-    return S.except_distinct(_segments(spark, sf_dir, "BUILDING"), _segments(spark, sf_dir, "MACHINERY"))
+    return S.except_distinct(*_nation_bands(spark, sf_dir))
 
 
 def except_all(spark, sf_dir):
-    return S.except_all(_segments(spark, sf_dir, "BUILDING"), _segments(spark, sf_dir, "MACHINERY"))
+    return S.except_all(*_nation_bands(spark, sf_dir))
 
 
 def intersect(spark, sf_dir):
-    return S.intersect(_segments(spark, sf_dir, "BUILDING"), _segments(spark, sf_dir, "MACHINERY"))
+    return S.intersect(*_nation_bands(spark, sf_dir))
 
 
 # ------------------------------------------------------------------ scalar and nested functions
@@ -427,13 +432,11 @@ def date_parse(spark, sf_dir):
 
 
 def date_parse_multi(spark, sf_dir):
-    o = _orders(spark, sf_dir)
-    fmt = F.element_at(F.array(F.lit("yyyy-MM-dd"), F.lit("dd-MMM-yyyy"), F.lit("yyyyMMdd")),
-                       (F.pmod(F.col("o_orderkey"), F.lit(3)) + 1).cast("int"))
-    txt = F.when(fmt == "yyyy-MM-dd", F.date_format("o_orderdate", "yyyy-MM-dd")).when(
-        fmt == "dd-MMM-yyyy", F.date_format("o_orderdate", "dd-MMM-yyyy")).otherwise(
-        F.date_format("o_orderdate", "yyyyMMdd"))
-    return o.select("o_orderkey", txt.alias("txt")).withColumn("parsed", dates.parse_date_multi(F.col("txt")))
+    """Order dates in mixed spellings read back as dates."""
+    spellings = ["yyyy-MM-dd", "yyyy/MM/dd", "dd/MMM/yyyy", "MMMM dd, yyyy", "dd MMMM yyyy", "dd MMM yyyy", "dd-MMM-yyyy", "yyyyMMdd"]
+    turn = F.pmod("o_orderkey", F.lit(len(spellings)))
+    txt = F.coalesce(*(F.when(turn == i, F.date_format("o_orderdate", f)) for i, f in enumerate(spellings)))
+    return _orders(spark, sf_dir).select("o_orderkey", txt.alias("txt")).withColumn("parsed", dates.parse_date_multi(F.col("txt")))
 
 
 def date_format(spark, sf_dir):
@@ -698,7 +701,7 @@ def sink_dynamic_overwrite(spark, sf_dir):
 def sink_csv_compressed(spark, sf_dir):
     root = work_path(spark, "sink_csv") + "/out"
     io.sink_csv_compressed(_L(spark, sf_dir).customer, root, sep="|")
-    return spark.read.option("header", True).option("sep", "|").csv(root)
+    return spark.read.options(**io.EXACT_CSV, header=True, sep="|").csv(root)
 
 
 def scan_file_inventory(spark, sf_dir):
@@ -722,12 +725,12 @@ def scan_text(spark, sf_dir):
     return io.scan_text(spark, root)
 
 
-def generate_table(spark, sf_dir):
-    """Synthetic accounts, one per customer, keyed to the customer table."""
-    n = _L(spark, sf_dir).customer.count()
-    return io.generate_table(spark, n, {"account_id": "id:ACC:10", "customer": f"fk:{n}",
-                                        "kind": "choice:checking|savings|credit", "opened": "date:2020-01-01:1500",
-                                        "limit": "int:500:20000"})
+def accounts_from_customers(spark, sf_dir):
+    """An account for each customer: its number from the key, its kind from the market segment, its limit from the balance."""
+    c = _L(spark, sf_dir).customer
+    kind = F.when(F.col("c_mktsegment").isin("BUILDING", "MACHINERY"), "credit").otherwise("checking")
+    return c.select(F.format_string("ACC%010d", "c_custkey").alias("account_id"), "c_custkey", kind.alias("kind"),
+                    F.greatest(F.round(F.col("c_acctbal") * 2, -2), F.lit(500.0)).alias("credit_limit"))
 
 
 # ------------------------------------------------------------------ small flows
@@ -957,21 +960,31 @@ def scan_quarantine(spark, sf_dir):
     return ingest_claim_lines(_L(spark, sf_dir).claim_files)[1]
 
 
+def _table_name(path):
+    return path.rsplit("/", 1)[1].replace("-", "_")
+
+
 def sink_table(spark, sf_dir):
-    """Orders saved as an external catalog table and read back by name."""
-    path = work_path(spark, "orders")
-    name = path.rsplit("/", 1)[1].replace("-", "_")
-    io.sink_table(_L(spark, sf_dir).orders, name, path)
+    """Billing transactions published by name, with procedure codes as text.
+
+    The name first holds a managed table with other columns, which the publication replaces as a whole. The same rows
+    are also published at a location of their own, where they outlast the name.
+    """
+    billing = _L(spark, sf_dir).billing_txns
+    published = billing.withColumn("ProcedureCode", F.col("ProcedureCode").cast("string"))
+    name, location = _table_name(work_path(spark, "billing")), work_path(spark, "billing_at_location")
+    io.sink_table(billing.groupBy("VisitType").count(), name)
+    io.sink_table(published, name)
+    io.sink_table(published, _table_name(location), location)
     return spark.table(name)
 
 
-def sink_bucketed(spark, sf_dir):
-    """Line items bucketed by order, one file per bucket, so that joins by order need no shuffle."""
-    path = work_path(spark, "line_items")
-    name = path.rsplit("/", 1)[1].replace("-", "_")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    io.sink_bucketed(_L(spark, sf_dir).lineitem.repartition(buckets, "l_orderkey"), name, buckets, ["l_orderkey"], path)
-    return spark.table(name)
+def sink_bucketed(spark, sf_dir, buckets=32):
+    """Claims divided by year and bucketed by patient, so that joins and lookups by patient need no shuffle."""
+    path = work_path(spark, "claims_by_patient")
+    claims = _L(spark, sf_dir).claims.withColumn("claim_year", F.year("ClaimDate"))
+    io.sink_bucketed(claims, _table_name(path), buckets, ["PatientID"], path, ["claim_year"])
+    return spark.table(_table_name(path))
 
 
 def scan_json(spark, sf_dir):
@@ -1028,11 +1041,12 @@ def ingest_api_payloads(spark, sf_dir):
 
 
 def ingest_from_config(spark, sf_dir):
+    """Every configured source loaded into bronze, with its row count."""
     root = _round_trip_dir(spark, "ingest_from_config")
-    config = [{"name": "departments", "path": f"{sf_dir}/departments.parquet", "format": "parquet"},
-              {"name": "providers", "path": f"{sf_dir}/providers.parquet", "format": "parquet"}]
-    tables = io.ingest_from_config(spark, config, root)
-    return spark.read.parquet(tables["providers"])
+    names = ["departments", "providers", "procedure_codes", "icd_codes", "registry_payloads", "loans", "customer"]
+    loaded = io.ingest_from_config(spark, [{"name": n, "path": f"{sf_dir}/{n}.parquet", "format": "parquet"} for n in names], root)
+    counts = [spark.read.parquet(path).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, path in loaded.items()]
+    return reduce(DataFrame.union, counts)
 
 
 def sink_save_modes(spark, sf_dir):

@@ -120,13 +120,13 @@ FROM orders
 """
 
 EXCEPT_ALL_SQL = """
-SELECT c_nationkey FROM customer WHERE c_mktsegment = 'BUILDING'
-EXCEPT ALL SELECT c_nationkey FROM customer WHERE c_mktsegment = 'MACHINERY'
+SELECT c_nationkey AS nation, floor(c_acctbal / 1000) AS band FROM customer
+EXCEPT ALL SELECT s_nationkey, floor(s_acctbal / 1000) FROM supplier
 """
 
 INTERSECT_SQL = """
-SELECT c_nationkey FROM customer WHERE c_mktsegment = 'BUILDING'
-INTERSECT SELECT c_nationkey FROM customer WHERE c_mktsegment = 'MACHINERY'
+SELECT c_nationkey AS nation, floor(c_acctbal / 1000) AS band FROM customer
+INTERSECT SELECT s_nationkey, floor(s_acctbal / 1000) FROM supplier
 """
 
 TOP_K_SQL = """

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.text import normalize_name
+from tidewater.operators.dimensions import null_safe_join
 
 PARSE_MODES = ("PERMISSIVE", "DROPMALFORMED", "FAILFAST")
 CORRUPT = "_corrupt_record"
@@ -282,7 +283,7 @@ def convert_format(spark: SparkSession, src: str, src_fmt: str, dst: str, dst_fm
     rf, ro = ("csv", {"sep": "\t", "header": "true"}) if src_fmt == "tsv" else (src_fmt, {})
     wf, wo = ("csv", {"sep": "\t", "header": "true"}) if dst_fmt == "tsv" else (dst_fmt, {})
     if rf == "csv":
-        ro = {"header": "true", "inferSchema": "true", **ro}
+        ro = {"header": "true", "inferSchema": "true", **EXACT_CSV, **ro}
     if wf == "csv":
         wo = {"header": "true", **EXACT_CSV, **wo}
     df = spark.read.format(rf).options(**{**ro, **(read_options or {})}).load(src)
@@ -298,12 +299,16 @@ def sink_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str =
 
 
 def sink_file_count(df: DataFrame, path: str, cols: Sequence[str] = (), single: bool = False,
-                    mode: str = "overwrite") -> None:
-    """One file per key value (shuffle by the keys), or one file for a small result."""
+                    mode: str = "overwrite", file_rows: int = 5_000_000) -> None:
+    """One file per key value and about ``file_rows`` rows, so large keys are written by several tasks,
+    or one file for a small result."""
     if single:
         df.coalesce(1).write.mode(mode).parquet(path)
-    else:
-        df.repartition(*cols).write.mode(mode).partitionBy(*cols).parquet(path)
+        return
+    files = df.groupBy(*cols).agg(F.ceil(F.count("*") / file_rows).alias("_files"))
+    part = F.pmod(F.xxhash64(*df.columns), "_files")
+    (null_safe_join(df, files, cols, "inner").withColumn("_part", part).drop("_files").repartition(*cols, "_part").drop("_part")
+     .write.mode(mode).partitionBy(*cols).parquet(path))
 
 
 def sink_dynamic_overwrite(df: DataFrame, path: str, cols: Sequence[str], dynamic: bool = True) -> None:
@@ -320,9 +325,15 @@ def sink_table(df: DataFrame, name: str, path: str | None = None, mode: str = "o
     w.saveAsTable(name)
 
 
-def sink_bucketed(df: DataFrame, name: str, n: int, cols: Sequence[str], path: str | None = None) -> None:
-    """Bucket on a high-cardinality key so later joins on it avoid a shuffle."""
-    w = df.write.mode("overwrite").format("parquet").bucketBy(n, *cols).sortBy(*cols)
+def sink_bucketed(df: DataFrame, name: str, n: int, cols: Sequence[str], path: str | None = None,
+                  partition_cols: Sequence[str] = ()) -> None:
+    """Bucket on a high-cardinality key so later joins on it avoid a shuffle, with one directory per few-valued key.
+
+    Rows are dealt to the buckets first, so each bucket of a directory is one file.
+    """
+    w = df.repartition(n, *cols).write.mode("overwrite").format("parquet").bucketBy(n, *cols).sortBy(*cols)
+    if partition_cols:
+        w = w.partitionBy(*partition_cols)
     if path:
         w = w.option("path", path)
     w.saveAsTable(name)
@@ -334,42 +345,6 @@ def sink_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", propert
     df.write.jdbc(url, table, mode=mode, properties=props)
 
 
-def generate_table(spark: SparkSession, n: int, specs: Mapping[str, str], seed: int = 42,
-                   partitions: int | None = None) -> DataFrame:
-    """Seeded synthetic rows from ``spark.range``; every value is a function of (id, seed).
-
-    ``specs`` maps column names to kinds: ``id:<prefix>:<width>`` (formatted ids),
-    ``int:<lo>:<hi>``, ``double:<lo>:<hi>``, ``choice:<a>|<b>|...``, ``date:<start>:<days>``,
-    ``fk:<n>`` (a key in 1..n).
-    """
-    base = spark.range(0, n, numPartitions=partitions)
-    cols = []
-    for name, spec in specs.items():
-        kind, *args = spec.split(":", 1)
-        h = F.pmod(F.xxhash64(F.lit(seed), F.lit(name), F.col("id")), F.lit(1 << 31))
-        if kind == "id":
-            prefix, width = args[0].split(":")
-            cols.append(F.format_string(f"{prefix}%0{int(width)}d", F.col("id") + 1).alias(name))
-        elif kind == "int":
-            lo, hi = (int(x) for x in args[0].split(":"))
-            cols.append((F.lit(lo) + F.pmod(h, F.lit(hi - lo + 1))).cast("int").alias(name))
-        elif kind == "double":
-            lo, hi = (float(x) for x in args[0].split(":"))
-            cols.append(F.round(F.lit(lo) + (h / F.lit(float(1 << 31))) * F.lit(hi - lo), 2).alias(name))
-        elif kind == "choice":
-            options = args[0].split("|")
-            cols.append(F.element_at(F.array(*[F.lit(o) for o in options]),
-                                     (F.pmod(h, F.lit(len(options))) + 1).cast("int")).alias(name))
-        elif kind == "date":
-            start, days = args[0].split(":")
-            cols.append(F.date_add(F.lit(start).cast("date"), F.pmod(h, F.lit(int(days))).cast("int")).alias(name))
-        elif kind == "fk":
-            cols.append((F.pmod(h, F.lit(int(args[0]))) + 1).alias(name))
-        else:
-            raise ValueError(f"unknown kind {kind}")
-    return base.select(*cols)
-
-
 def jdbc_table_exists(spark: SparkSession, url: str, table: str, properties=None) -> bool:
     try:
         spark.read.jdbc(url, f"(SELECT * FROM {table} WHERE 1 = 0) t", properties=dict(properties or {})).schema
