@@ -308,7 +308,7 @@ def sink_file_count(df: DataFrame, path: str, cols: Sequence[str] = (), single:
     files = df.groupBy(*cols).agg(F.ceil(F.count("*") / file_rows).alias("_files"))
     part = F.pmod(F.xxhash64(*df.columns), "_files")
     (null_safe_join(df, files, cols, "inner").withColumn("_part", part).drop("_files").repartition(*cols, "_part").drop("_part")
-     .write.mode(mode).partitionBy(*cols).parquet(path))
+     .write.mode(mode).option("maxRecordsPerFile", file_rows).partitionBy(*cols).parquet(path))
 
 
 def sink_dynamic_overwrite(df: DataFrame, path: str, cols: Sequence[str], dynamic: bool = True) -> None:
