@@ -57,9 +57,10 @@ def near_duplicate_documents(documents: DataFrame, shingle_words: int = 5, perce
     linkable = features.where("doc_id is not null and n_shingles > 0")
     classes = written(linkable.groupBy(*alike).agg(F.min("doc_id").alias("first_id")), "classes")
     # Repeated rows count once.
-    firsts = linkable.join(classes.select(F.col("first_id").alias("doc_id"), *alike), ["doc_id", *alike], "left_semi").dropDuplicates(["doc_id", *alike])
-    banded = firsts.select("doc_id", "bands", F.explode("bands").alias("key"))
-    links = _links(texts, banded, shingle_words, percent)
+    firsts = written(linkable.join(classes.select(F.col("first_id").alias("doc_id"), *alike), ["doc_id", *alike], "left_semi")
+                     .dropDuplicates(["doc_id", *alike]).select("doc_id", "bands"), "first-texts")
+    links = _links(texts, firsts, shingle_words, percent)
+    discard(firsts)
 
     same_set = features.drop("bands").join(classes, alike, "left")
     first_of = same_set.where("first_id != doc_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
@@ -112,19 +113,19 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
-def _links(texts: DataFrame, banded: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _links(texts: DataFrame, firsts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Confirmed links (``a``, ``b``) that connect all similar members of the bands' buckets."""
+    banded = firsts.select("doc_id", F.explode("bands").alias("key"))
     buckets = (banded.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("high"))
                .where("pivot != high").select("key", "pivot"))
     members = written(banded.join(buckets, "key"), "buckets")
-    candidates = written(members.groupBy("doc_id").agg(F.first("bands").alias("bands")), "candidates")
-    members = members.drop("bands")
+    candidates = written(firsts.join(members, "doc_id", "left_semi"), "candidates")
     sets = written(texts.join(candidates, "doc_id", "left_semi").mapInArrow(
         _sets(shingle_words), "doc_id long, shingles array<long>, planes array<long>"), "shingles")
     to_pivot = members.where("doc_id != pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
     compared = written(_similarities(to_pivot.distinct(), sets), "compared")
     links = compared.where(F.col("similarity") * 100 >= percent).select("a", "b")
-    members = written(_still_apart(members.where("doc_id != pivot").select("key", "doc_id"), links), "buckets")
+    members = _replaced(members, _still_apart(members.where("doc_id != pivot").select("key", "doc_id"), links))
     hubs = HUB_GROWTH
     while not members.isEmpty():
         sizes = members.groupBy("key").agg(F.count("*").alias("size"), F.min("doc_id").alias("low"))
@@ -134,12 +135,20 @@ def _links(texts: DataFrame, banded: DataFrame, shingle_words: int, percent: int
         sketched = marked.join(sets.select("doc_id", "planes"), "doc_id").join(candidates, "doc_id")
         compared = _similarities(_pairs(sketched, percent), sets).where(F.col("similarity") * 100 >= percent)
         links = links.union(written(compared.select("a", "b"), "links"))
-        members = written(_still_apart(marked.where("not hub").drop("label", "hub"), links), "buckets")
+        discard(members)
+        members = _replaced(marked, _still_apart(marked.where("not hub").drop("label", "hub"), links))
         hubs *= HUB_GROWTH
-    discard(candidates, sets)
+    discard(candidates, sets, members)
     return links
 
 
+def _replaced(table: DataFrame, following: DataFrame) -> DataFrame:
+    """Write what is made from a written table and delete that."""
+    following = written(following, "buckets")
+    discard(table)
+    return following
+
+
 def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
     """Label members with their component and keep the buckets that hold more than one."""
     components = connected_components(links)
