@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.labelled import id_remainder
 from tidewater.llm.words import text_slices
+from tidewater.operators.joins import hot_keys
 from tidewater.sources.tables import load
 
 PIECE_BYTES = 128
@@ -175,10 +176,10 @@ def labelled_pieces(documents: DataFrame, texts: int = TEXTS_PER_LANGUAGE) -> di
     lettered = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "doc_id", pieces.alias("pieces"))
     # Drawing about twice as many as needed first keeps a common language from filling one task.
     drawn = F.xxhash64("doc_id", "pieces")
-    sizes = lettered.groupBy("lang").agg(F.count("*").alias("size"))
+    common = F.broadcast(hot_keys(lettered, "lang", 0.001))
     draw = Window.partitionBy("lang").orderBy("draw", "doc_id")
-    rows = (lettered.withColumn("draw", drawn).join(sizes, "lang")
-            .where(F.pmod("draw", F.lit(1 << 30)) / (1 << 30) * F.col("size") < 2 * texts + 100)
+    rows = (lettered.withColumn("draw", drawn).join(common, "lang", "left")
+            .where(F.pmod("draw", F.lit(1 << 30)) / (1 << 30) * F.coalesce("count", F.lit(0)) < 2 * texts + 100)
             .withColumn("place", F.row_number().over(draw)).where(F.col("place") <= texts))
     found: dict[str, list[bytes]] = {}
     for row in rows.orderBy("lang", "place").collect():
