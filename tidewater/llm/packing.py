@@ -52,9 +52,9 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
 
         def rows() -> Iterator[tuple[int, tuple]]:
             for batch in batches:
-                for doc_id, source, text in zip(*batch.columns):
+                for doc_id, source, text in zip(batch["doc_id"].to_pylist(), batch["source"].to_pylist(), batch["text"]):
                     ids = encode(text.as_py() or "") + end
-                    yield len(ids), (doc_id.as_py(), source.as_py(), len(ids) // 2, ids)
+                    yield len(ids), (doc_id, source, len(ids) // 2, ids)
 
         yield from _in_slices(rows(), pa.schema(
             {"doc_id": pa.int64(), "source": pa.string(), "n": pa.int64(), "ids": pa.binary()}))
