@@ -38,3 +38,9 @@ def test_rows_without_id_are_deduplicated_and_mixed(spark):
     # The only source is taken one and a half times.
     many = spark.range(1_000).selectExpr("cast(null as long) doc_id", "'a' source", "'one two' text")
     assert abs(corpus_pipeline.mixed_sources(spark, many, "").count() - 1_500) <= 1
+
+
+def test_columns_named_like_those_of_the_mix_stay(spark):
+    docs = spark.range(40).selectExpr("id doc_id", "'a' source", "'one two' text", "int(id) copies", "'mine' copy", "1 size")
+    mixed = corpus_pipeline.mixed_sources(spark, docs, "")
+    assert mixed.columns == docs.columns and mixed.where("copies != doc_id OR copy != 'mine'").isEmpty() and mixed.count() >= 40
