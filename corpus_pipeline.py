@@ -20,7 +20,8 @@ from tidewater.llm.token_ids import tokenizer_file
 from tidewater.sources.tables import load
 
 
-ROW = "pipeline_row"
+# Columns that the stages add for themselves.
+ROW, COPIES = "pipeline_row", "pipeline_copies"
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +51,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out documents so that each source has its target share."""
     docs = _numbered(docs)
-    copies = mix_sources(docs, keep=(ROW,)).where("copies > 0").select(ROW, "copies")
-    repeated = docs.join(copies, ROW).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    copies = mix_sources(docs, keep=(ROW,)).where("copies > 0").select(ROW, F.col("copies").alias(COPIES))
+    repeated = docs.join(copies, ROW).withColumn(COPIES, F.explode(F.sequence(F.lit(1), COPIES)))
     return repeated.select(*(c for c in docs.columns if c != ROW))
 
 
