@@ -34,3 +34,9 @@ def test_no_bucket_holds_much_more_than_allowed(clean):
     cut = banking.with_time_buckets(clean, 40)
     assert cut.where("account_id = 'busy'").select("_bucket").distinct().count() > 20
     assert cut.where("_width IS NULL").groupBy("account_id").count().where("count > 40").isEmpty()
+
+
+def test_thirty_day_figures_are_running_totals(clean):
+    """A frame that slides is added up anew for every row, which takes an account's rows times those in 30 days."""
+    plan = banking.txn_metrics(banking.txn_enrich(clean))._jdf.queryExecution().optimizedPlan().toString()
+    assert "unboundedpreceding$(), currentrow$()" in plan and "RangeFrame, -" not in plan

@@ -145,9 +145,14 @@ def with_time_buckets(txns: DataFrame, most_rows: int = MOST_TASK_ROWS) -> DataF
     rate = F.col("_n") / F.col("_span")
     width = F.coalesce(*(F.when(rate * w <= most_rows, F.lit(w)) for w in BUCKET_WIDTHS), F.lit(BUCKET_WIDTHS[-1]))
     busy = spread.where(F.col("_n") > most_rows).select(F.col("account_id").alias("_busy"), width.alias("_width"))
-    bucket = F.when(F.col("_width").isNull(), F.lit(0)).when(micros.isNull(), F.lit(NULL_BUCKET)).otherwise(
+    cut = txns.join(F.broadcast(busy), F.col("account_id") == F.col("_busy"), "left")
+    return cut.withColumn("_bucket", _time_bucket(micros)).drop("_busy")
+
+
+def _time_bucket(micros: Column) -> Column:
+    """Bucket of a moment in an account with buckets of ``_width``."""
+    return F.when(F.col("_width").isNull(), F.lit(0)).when(micros.isNull(), F.lit(NULL_BUCKET)).otherwise(
         F.floor(micros / F.col("_width"))).cast("long")
-    return txns.join(F.broadcast(busy), F.col("account_id") == F.col("_busy"), "left").withColumn("_bucket", bucket).drop("_busy")
 
 
 def _mean_and_deviation(n: Column, total: Column, squares: Column) -> tuple[Column, Column]:
@@ -172,69 +177,59 @@ def txn_metrics(enriched: DataFrame, most_rows: int = MOST_TASK_ROWS) -> DataFra
     days since it, and the 30-day count and withdrawal/payment spend, both ends included
     to the microsecond.
 
-    Windows run per account, and per time bucket for accounts of more than ``most_rows`` rows.
-    What such a bucket needs from earlier ones comes from mergeable summaries, one small row per bucket: the balance
-    so far, the last earlier row, and count and spend of the whole buckets inside the 30 days. The bucket in which the 30 days
-    begin counts in part, so its rows are copied to the bucket as context. The output keeps ``_bucket`` so
+    Each dated row comes a second time as the moment at which it leaves the 30 days and is taken off again. All
+    figures are then running totals, whose cost grows with the rows and not with the rows inside 30 days.
+    Windows run per account, and per time bucket for accounts of more than ``most_rows`` rows; what such a bucket
+    needs from earlier ones comes from one small summary row per bucket. The output keeps ``_bucket`` so
     later steps can reuse the partitioning, and ``_mean`` / ``_sd`` of the account's USD amounts for the anomaly flags.
     """
-    ts = F.col("transaction_date")
-    spend = F.when(F.col("transaction_type").isin(*SPEND_TYPES), F.col("amount_usd")).otherwise(F.lit(0).cast(USD))
-    base = with_time_buckets(enriched, most_rows).withColumns({
-        "amount_signed": signed_amount(), "_spend": spend, "_micros": F.unix_micros(ts), "_target": F.lit(True)})
-    usd, start = F.col("amount_usd"), F.when(F.col("_bucket") == NULL_BUCKET, F.col("_bucket")).otherwise(
-        F.col("_bucket") * F.coalesce("_width", F.lit(0)))
-    summary = base.groupBy("account_id", "_bucket", start.alias("_start")).agg(
-        F.sum("amount_signed").alias("_bsum"), F.count("*").alias("_rows"), F.sum("_spend").alias("_spent"),
-        F.max(F.struct(ts.alias("ts"), F.col("transaction_id").alias("id"))).alias("_blast"),
+    ts, usd = F.col("transaction_date"), F.col("amount_usd")
+    spend = F.when(F.col("transaction_type").isin(*SPEND_TYPES), usd).otherwise(F.lit(0).cast(USD))
+    base = with_time_buckets(enriched, most_rows).withColumns({"amount_signed": signed_amount(), "_spend": spend})
+    leaves = F.explode(F.when(ts.isNull(), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))
+    micros = F.unix_micros(ts) + F.when(F.col("_leaves"), F.lit(WINDOW_MICROS + 1)).otherwise(F.lit(0))
+    step = F.when(ts.isNull(), 0).when(F.col("_leaves"), -1).otherwise(1)
+    own = [c for c in base.columns if c not in ("account_id", "_bucket", "_width", "_spend")]
+    events = base.withColumn("_leaves", leaves).withColumns({"_micros": micros, "_step": step}).select(
+        "account_id", _time_bucket(F.col("_micros")).alias("_bucket"), "_micros", "_leaves",
+        F.col("_step").alias("_rows"), F.when(F.col("_spend").isNull(), 0).otherwise(F.col("_step")).alias("_spends"),
+        F.when(F.col("_step") == 0, F.lit(0).cast(USD)).when(F.col("_leaves"), -F.col("_spend")).otherwise(
+            F.col("_spend")).cast(USD).alias("_spent"),
+        *(F.when(~F.col("_leaves"), F.col(c)).alias(c) for c in own))
+
+    totals = {"_balance": "amount_signed", "_rows_30d": "_rows", "_spends_30d": "_spends", "_spent_30d": "_spent"}
+    entered = F.count_if(~F.col("_leaves"))
+    summary = events.groupBy("account_id", "_bucket").agg(
+        *(F.sum(c).alias(name) for name, c in totals.items()), F.max(ts).alias("_latest"), entered.alias("_entered"),
         F.count(usd).alias("_n"), F.sum(usd).alias("_s1"), F.sum(usd * usd).alias("_s2"))
-    ws = Window.partitionBy("account_id").orderBy("_start")
-    between = ws.rangeBetween(1 - WINDOW_MICROS, -1)
-    wa = Window.partitionBy("account_id")
-    mean, deviation = _mean_and_deviation(*(F.sum(c).over(wa) for c in ("_n", "_s1", "_s2")))
+    earlier = Window.partitionBy("account_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    account = Window.partitionBy("account_id")
+    mean, deviation = _mean_and_deviation(*(F.sum(c).over(account) for c in ("_n", "_s1", "_s2")))
     summary = summary.select(
-        "account_id", "_bucket",
-        F.sum("_bsum").over(ws.rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
-        F.coalesce(F.sum("_rows").over(between), F.lit(0)).alias("_rows_between"),
-        F.coalesce(F.sum("_spent").over(between), F.lit(0)).alias("_spent_between"),
-        F.lag("_blast").over(ws).alias("_prev_last"), mean.alias("_mean"), deviation.alias("_sd"))
-    dated = F.col("_width").isNotNull() & (F.col("_bucket") != NULL_BUCKET)
-    copy = F.explode(F.when(dated, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
-    rows = base.withColumn("_copy", copy).withColumns({
-        "_bucket": F.when(F.col("_copy") == 0, F.col("_bucket")).otherwise(F.col("_bucket") + F.expr(f"{WINDOW_MICROS} div _width")),
-        "_target": F.col("_copy") == 0}).drop("_copy", "_width")
-    rows = rows.join(summary, ["account_id", "_bucket"], "inner")
+        "account_id", "_bucket", *(F.sum(name).over(earlier).alias(f"{name}_before") for name in totals),
+        F.max("_latest").over(earlier).alias("_latest_before"), F.sum("_entered").over(earlier).alias("_entered_before"), mean.alias("_mean"), deviation.alias("_sd"))
 
     part = Window.partitionBy("account_id", "_bucket")
     # (micros, id) orders rows like (date, id); its sort also serves the micros-only frames.
     ordered = part.orderBy(F.col("_micros").asc_nulls_first(), F.col("transaction_id").asc_nulls_first())
-    by_time = part.orderBy(F.col("_micros").asc_nulls_first())
-    last_30d = by_time.rangeBetween(-WINDOW_MICROS, 0)
-    lag_exists = F.coalesce(F.lag("_target").over(ordered), F.lit(False))
-    in_bucket = F.sum(F.when(F.col("_target"), F.col("amount_signed"))).over(
-        by_time.rangeBetween(Window.unboundedPreceding, 0))
+    so_far = part.orderBy(F.col("_micros").asc_nulls_first()).rangeBetween(Window.unboundedPreceding, 0)
+    previous = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    rows = events.join(summary, ["account_id", "_bucket"], "inner").withColumns({
+        "_latest": F.max(ts).over(previous), "_entered": entered.over(previous),
+        **{name: F.sum(c).over(so_far) for name, c in totals.items()}}).where("not _leaves")
+    total = {name: F.when(F.col(name).isNotNull() | F.col(f"{name}_before").isNotNull(), F.coalesce(name, F.lit(0)) + F.coalesce(
+        f"{name}_before", F.lit(0))) for name in totals}
     out = rows.withColumns({
-        "_lag_exists": lag_exists,
-        "_lag_ts": F.lag(ts).over(ordered),
-        "_in_bucket": in_bucket,
-        "transaction_count_30d": F.when(ts.isNotNull(), F.count(F.lit(1)).over(last_30d) + F.col("_rows_between")),
-        "total_spend_30d": F.when(ts.isNotNull(), F.sum("_spend").over(last_30d) + F.col("_spent_between")).cast(
-            T.DecimalType(31, 3)),
-    }).filter("_target")
-    running = F.when(F.col("_offset").isNull() & F.col("_in_bucket").isNull(), F.lit(None)).otherwise(
-        F.coalesce("_offset", F.lit(0)) + F.coalesce("_in_bucket", F.lit(0)))
-    has_prev = F.col("_lag_exists") | F.col("_prev_last").isNotNull()
-    prev = F.when(F.col("_lag_exists"), F.col("_lag_ts")).otherwise(F.col("_prev_last.ts"))
-    out = out.withColumns({
-        "running_balance": running.cast(T.DecimalType(31, 3)),
-        "prev_transaction_date": prev,
-        "_has_prev": has_prev,
+        "running_balance": total["_balance"].cast(T.DecimalType(31, 3)),
+        "prev_transaction_date": F.coalesce("_latest", "_latest_before"),
+        "_has_prev": F.coalesce("_entered", F.lit(0)) + F.coalesce("_entered_before", F.lit(0)) > 0,
+        "transaction_count_30d": F.when(ts.isNotNull(), total["_rows_30d"]),
+        "total_spend_30d": F.when(ts.isNotNull() & (total["_spends_30d"] > 0), total["_spent_30d"]).cast(T.DecimalType(31, 3)),
     })
     days = F.when(~F.col("_has_prev"), F.lit(0)).otherwise(
         F.datediff(F.to_date(ts), F.to_date(F.col("prev_transaction_date"))))
     return out.withColumn("days_since_last_transaction", days.cast("int")).drop(
-        "_spend", "_micros", "_target", "_offset", "_prev_last", "_lag_exists", "_lag_ts", "_in_bucket",
-        "_rows_between", "_spent_between")
+        "_micros", "_leaves", "_rows", "_spends", "_spent", "_latest", "_latest_before", "_entered", "_entered_before", *totals, *(f"{name}_before" for name in totals))
 
 
 def _false_if_null(c: Column) -> Column:
