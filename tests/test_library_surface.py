@@ -88,3 +88,15 @@ def test_generic_file_stream_and_sliding_windows(spark):
     batch = spark.createDataFrame(rows, schema)
     w = jobs.window_summaries(batch, ["k"], "ts", "v", size="2 days", slide="1 day").collect()
     assert sum(r["count"] for r in w) == 12
+
+
+def test_sliding_windows_share_the_summaries_of_their_days(spark):
+    root = tempfile.mkdtemp(prefix="tidewater-slide-")
+    rows = [("a" if i % 3 else "b", dt.datetime(2024, 1, 1) + dt.timedelta(hours=7 * i), float(i)) for i in range(40)]
+    events = spark.createDataFrame(rows, "k string, ts timestamp, v double")
+    events.repartition(2).write.parquet(f"{root}/landing")
+    stream = spark.readStream.schema(events.schema).parquet(f"{root}/landing")
+    got = jobs.stream_time_windows(spark, stream, ["k"], "ts", "v", root, size="7 days", slide="2 days")
+    whole = jobs.merged_summaries(jobs.window_summaries(events, ["k"], "ts", "v", None, "7 days", "2 days"), ["k"])
+    assert sorted(map(str, got.collect())) == sorted(map(str, whole.collect()))
+    assert spark.read.parquet(f"{root}/summaries").count() == events.selectExpr("k", "date(ts)").distinct().count()

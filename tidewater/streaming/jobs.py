@@ -10,6 +10,7 @@ batch replayed after a failure replaces its own output instead of duplicating it
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,28 +139,61 @@ def window_summaries(rows: DataFrame, keys: list[str], ts: str, value: str, tie:
 
 def merged_summaries(parts: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key and window from the summaries of any number of micro-batches."""
+    return _with_prices(_merged(parts, keys), keys)
+
+
+def _merged(parts: DataFrame, keys: list[str]) -> DataFrame:
     total = parts.schema["total"].dataType
-    merged = parts.groupBy(*keys, "window").agg(
+    return parts.groupBy(*keys, "window").agg(
         F.sum("count").alias("count"), F.sum("total").cast(total).alias("total"), F.max("high").alias("high"),
         F.min("low").alias("low"), F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def _with_prices(merged: DataFrame, keys: list[str]) -> DataFrame:
     return merged.select(*keys, "window", F.col("first.value").alias("open"), "high", "low",
                          F.col("last.value").alias("close"), "count", "total")
 
 
+def sliding_from_panes(panes: DataFrame, keys: list[str], size: int, slide: int) -> DataFrame:
+    """Merged summaries of windows of ``size`` that start every ``slide`` (microseconds), from those of shorter panes.
+
+    A pane lies wholly inside or outside of each window. Its summary is copied to the windows around it, so the
+    copies grow with the panes and not with the events. All panes of a key are in one task, where its windows are made.
+    """
+    pane = F.unix_micros("window.start")
+    latest = pane - F.pmod(pane, F.lit(slide))
+    starts = F.sequence(latest, latest - F.lit(slide) * F.floor((latest + F.lit(size - 1) - pane) / F.lit(slide)), F.lit(-slide))
+    window = F.struct(F.timestamp_micros("_start").alias("start"), F.timestamp_micros(F.col("_start") + size).alias("end"))
+    together = panes.repartition(*keys) if keys else panes
+    return _merged(_merged(together, keys).withColumn("_start", F.explode(starts)).withColumn("window", window), keys)
+
+
+def _micros(spark: SparkSession, *intervals: str) -> list[int]:
+    """Lengths of intervals such as ``7 days``."""
+    epoch = F.timestamp_seconds(F.lit(0))
+    return list(spark.range(1).select(*(F.unix_micros(epoch + F.expr(f"interval {i}")) for i in intervals)).first())
+
+
 def stream_time_windows(spark: SparkSession, stream: DataFrame, keys: list[str], ts: str, value: str, base: str,
                         tie: str | None = None, size: str = "1 day", slide: str | None = None) -> DataFrame:
     """Running open, high, low, close, count and total per key and tumbling or sliding window.
 
     Each micro-batch adds its own summaries under ``base`` and the summaries are merged on
-    reading. No state is kept between batches, so a row counts however late it arrives, and a
+    reading. Sliding windows share summaries of the longest panes that they are made of. No state is kept between batches, so a row counts however late it arrives, and a
     replayed batch replaces its own summaries.
     """
+    width, step = _micros(spark, size, slide or size)
+    if not 0 < step <= width:
+        raise ValueError(f"windows of {size} cannot start every {slide}")
+    pane = f"{math.gcd(width, step)} microseconds"
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        window_summaries(batch, keys, ts, value, tie, size, slide).write.mode("overwrite").parquet(
+        window_summaries(batch, keys, ts, value, tie, pane).write.mode("overwrite").parquet(
             f"{base}/summaries/batch={batch_id}")
 
     run_available_now(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{base}/_checkpoint"))
-    return merged_summaries(spark.read.parquet(f"{base}/summaries"), keys)
+    panes = spark.read.parquet(f"{base}/summaries")
+    return merged_summaries(panes, keys) if step == width else _with_prices(sliding_from_panes(panes, keys, width, step), keys)
 
 
 def txn_windows(spark: SparkSession, stream: DataFrame, base: str, size: str = "1 day", slide: str | None = None) -> DataFrame:
