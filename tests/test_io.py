@@ -91,3 +91,12 @@ def test_file_inventory_and_lineage(spark, sf_small):
     assert inv.filter(F.col("path").endswith("orders.parquet")).count() == 1
     lin = io.scan_file_lineage(spark.read.parquet(f"{sf_small}/nation.parquet"))
     assert {r.source_file for r in lin.collect()} == {"nation.parquet"}
+
+
+def test_every_file_of_a_large_key_has_a_task_of_its_own(spark):
+    d = _tmp()
+    rows = spark.range(3000).selectExpr("if(id < 2900, 'a', null) AS k", "id")
+    io.sink_file_count(rows, f"{d}/t", ["k"], file_rows=100)
+    tasks = {f[:10] for _, _, names in os.walk(f"{d}/t") for f in names if f.startswith("part-")}
+    assert len(tasks) == 30
+    assert sorted(map(tuple, spark.read.parquet(f"{d}/t").select("k", "id").collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
