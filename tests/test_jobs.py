@@ -194,3 +194,11 @@ def test_dimension_keys_unique_on_many_partitions(spark, sf_medium):
     dim = warehouse.build_dim_patients(Landing(spark, sf_medium).patients)
     keys = [r.Patient_Dim_Key for r in dim.collect()]
     assert sorted(keys) == list(range(len(keys)))
+
+
+def test_compaction_uses_all_files_it_may_write(spark):
+    rows = spark.range(3000).selectExpr("id % 3 AS k", "id")
+    dst = work_path(spark, "test_compact_shares") + "/c"
+    assert tables.compact_files(spark, rows, dst, "k", 11).count() == 3000
+    files = [f for _, _, fs in os.walk(dst.replace("file:", "")) for f in fs if f.endswith(".parquet")]
+    assert len(files) == len({f[:10] for f in files}) == 11

@@ -3,14 +3,14 @@ small-file compaction and a gzip CSV export round trip."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.plans.landing import Landing
 from tidewater.plans.warehouse import current_claims_money, latest_diagnoses
 from tidewater.session import work_path
-from tidewater.sources.io import EXACT_CSV
+from tidewater.sources.io import EXACT_CSV, write_by_key
 
 
 class CycleError(RuntimeError):
@@ -96,11 +96,13 @@ def claims_for_payor_query(spark: SparkSession, sf_dir: str, payor: str = "medic
 
 
 def file_allocation(counts: DataFrame, key: str, max_files: int) -> DataFrame:
-    """Files per key value: at least one each, the rest of ``max_files`` shared by size."""
+    """Files per key value: at least one each, the rest of ``max_files`` shared by size, largest remainders first."""
     stats = counts.agg(F.count(F.lit(1)).alias("keys"), F.sum("count").alias("rows")).first()
     spare = max(max_files - stats["keys"], 0)
-    total = max(stats["rows"] or 1, 1)
-    return counts.withColumn("_files", (F.lit(1) + F.floor(F.lit(spare) * F.col("count") / F.lit(total))).cast("int"))
+    share = F.lit(spare) * F.col("count") / F.lit(max(stats["rows"] or 1, 1))
+    left = F.lit(spare) - F.sum(F.floor(share)).over(Window.partitionBy())
+    turn = F.row_number().over(Window.orderBy((share - F.floor(share)).desc(), key))
+    return counts.withColumn("_files", (F.lit(1) + F.floor(share) + (turn <= left).cast("int")).cast("int"))
 
 
 def compact_files(spark: SparkSession, df: DataFrame, dst: str, partition_col: str, max_files: int = 50
@@ -109,13 +111,8 @@ def compact_files(spark: SparkSession, df: DataFrame, dst: str, partition_col: s
     directory per ``partition_col`` value. Each value gets one file, plus a share of the
     remaining file budget in proportion to its rows, so big partitions are still written
     in parallel. The total stays within ``max_files`` unless there are more values."""
-    counts = df.groupBy(partition_col).count()
-    alloc = F.broadcast(file_allocation(counts, partition_col, max_files).select(partition_col, "_files"))
-    salted = df.join(alloc, partition_col, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_files"))).drop("_files")
-    n_tasks = max(max_files, 1)
-    (salted.repartition(n_tasks, partition_col, "_salt").drop("_salt")
-     .write.mode("errorifexists").partitionBy(partition_col).parquet(dst))
+    files = file_allocation(df.groupBy(partition_col).count(), partition_col, max_files)
+    write_by_key(df, files.select(partition_col, "_files"), dst, [partition_col], "errorifexists")
     return spark.read.parquet(dst)
 
 
