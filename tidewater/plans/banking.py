@@ -127,7 +127,7 @@ def account_order() -> list[Column]:
 
 
 WINDOW_MICROS = 30 * MICROS_PER_DAY
-MOST_TASK_ROWS = 2_000_000
+MOST_TASK_ROWS = 500_000
 # Bucket widths for busy accounts; the 30-day window is a whole number of each.
 BUCKET_WIDTHS = [WINDOW_MICROS, MICROS_PER_DAY, MICROS_PER_DAY // 24, MICROS_PER_DAY // 1_440, 1_000_000]
 NULL_BUCKET = -(1 << 62)  # bucket of a busy account's rows without a date; sorts before every dated bucket
