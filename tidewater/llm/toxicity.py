@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.key_blocks import BLOCKS_SCHEMA, group_sizes, key_blocks
 from tidewater.llm.labelled import fit_logistic, id_remainder, labelled_sample, logistic
 from tidewater.llm.words import PUNCTUATION, WHITE_SPACE, WordHasher, mix, text_slices
 from tidewater.sources.tables import load
@@ -162,34 +163,27 @@ def build(texts: dict[int, list[np.ndarray]], vocabulary: np.ndarray, bigrams: n
 def continuation_counts(documents: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int, int]:
     """How many different words each vocabulary word follows in all documents, and the corpus's different bigrams and words.
 
-    The counts are exact and cover every word of the corpus; only those of the vocabulary are collected.
+    The counts are exact and cover every word of the corpus; only those of the vocabulary are collected. Each
+    different bigram or word is a key, whose group is its vocabulary word, all other words, or the words themselves.
     """
-    def pairs(batches: Batches) -> Batches:
+    table, others = documents.sparkSession.sparkContext.broadcast(vocabulary), len(vocabulary)
+
+    def kinds_of(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         words_of = hasher()
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column("text")):
                 words, bounds = words_of.hash(data, offsets)
                 inside = ~np.isin(np.arange(1, len(words)), bounds)
-                left, right = words[:-1][inside], words[1:][inside]
-                first = np.unique(mix(left * _PAIR + right), return_index=True)[1]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(left[first].view(np.int64)), pa.array(right[first].view(np.int64))], names=["left", "word"])
-
-    table = documents.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def wanted(batches: Batches) -> Batches:
-        for batch in batches:
-            n = batch.column("n").to_numpy()
-            place, known = find(table.value, batch.column("word").to_numpy().view(np.uint64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.r_[place[known], -1, -2]), pa.array(np.r_[n[known], n.sum(), len(n)])], names=["place", "n"])
-
-    followed = (documents.select(F.col("text").cast("string").alias("text")).mapInArrow(pairs, "left long, word long")
-                .distinct().groupBy("word").agg(F.count("*").alias("n")))
-    found = followed.mapInArrow(wanted, "place long, n long").toPandas()
-    place, n = found["place"].to_numpy(dtype=np.int64), found["n"].to_numpy(dtype=np.int64)
-    counts = np.bincount(place[place >= 0], n[place >= 0], len(vocabulary)).astype(float)
-    return counts, int(n[place == -1].sum()), int(n[place == -2].sum())
+                right = words[1:][inside]
+                pairs, first = np.unique(pair_keys(words)[inside], return_index=True)
+                place, known = find(table.value, right[first])
+                yield pairs, np.where(known, place, others).astype(np.int32)
+                followers = np.unique(right)
+                yield mix(followers ^ _PAIR), np.full(len(followers), others + 1, np.int32)
+
+    texts = documents.select(F.col("text").cast("string").alias("text"))
+    sizes = group_sizes(texts.mapInArrow(lambda batches: key_blocks(kinds_of(batches)), BLOCKS_SCHEMA), others + 2)
+    return sizes[:others].astype(float), int(sizes[:others + 1].sum()), int(sizes[others + 1])
 
 
 def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = PER_CLASS) -> Model:
