@@ -40,3 +40,18 @@ def test_thirty_day_figures_are_running_totals(clean):
     """A frame that slides is added up anew for every row, which takes an account's rows times those in 30 days."""
     plan = banking.txn_metrics(banking.txn_enrich(clean))._jdf.queryExecution().optimizedPlan().toString()
     assert "unboundedpreceding$(), currentrow$()" in plan and "RangeFrame, -" not in plan
+
+
+def test_tasks_grow_with_the_rows(spark):
+    """As many tasks as the session's setting would each hold more rows, the larger the table."""
+    rows = spark.range(2_000).withColumnRenamed("id", "account_id")
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    few, many = (banking.in_bounded_tasks(rows, ["account_id"], 2_000, most) for most in (2_000, 2_000 // (3 * usual)))
+    assert few is rows and many.rdd.getNumPartitions() >= 3 * usual
+
+
+def test_metrics_deal_rows_to_bounded_tasks(clean, capsys):
+    usual = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = max(1, clean.count() // (2 * usual))
+    banking.txn_metrics(banking.txn_enrich(clean), most).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out

@@ -149,6 +149,13 @@ def with_time_buckets(txns: DataFrame, most_rows: int = MOST_TASK_ROWS) -> DataF
     return cut.withColumn("_bucket", _time_bucket(micros)).drop("_busy")
 
 
+def in_bounded_tasks(rows: DataFrame, keys: list[str], count: int, most_rows: int = MOST_TASK_ROWS) -> DataFrame:
+    """Deal ``count`` rows by ``keys`` to more tasks than usual where these would hold over ``most_rows`` on average."""
+    tasks = -(-count // most_rows)
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys) if tasks > usual else rows
+
+
 def _time_bucket(micros: Column) -> Column:
     """Bucket of a moment in an account with buckets of ``_width``."""
     return F.when(F.col("_width").isNull(), F.lit(0)).when(micros.isNull(), F.lit(NULL_BUCKET)).otherwise(
@@ -180,7 +187,8 @@ def txn_metrics(enriched: DataFrame, most_rows: int = MOST_TASK_ROWS) -> DataFra
     Each dated row comes a second time as the moment at which it leaves the 30 days and is taken off again. All
     figures are then running totals, whose cost grows with the rows and not with the rows inside 30 days.
     Windows run per account, and per time bucket for accounts of more than ``most_rows`` rows; what such a bucket
-    needs from earlier ones comes from one small summary row per bucket. The output keeps ``_bucket`` so
+    needs from earlier ones comes from one small summary row per bucket. The rows are counted first, so that the
+    number of tasks grows with them. The output keeps ``_bucket`` so
     later steps can reuse the partitioning, and ``_mean`` / ``_sd`` of the account's USD amounts for the anomaly flags.
     """
     ts, usd = F.col("transaction_date"), F.col("amount_usd")
@@ -214,7 +222,8 @@ def txn_metrics(enriched: DataFrame, most_rows: int = MOST_TASK_ROWS) -> DataFra
     ordered = part.orderBy(F.col("_micros").asc_nulls_first(), F.col("transaction_id").asc_nulls_first())
     so_far = part.orderBy(F.col("_micros").asc_nulls_first()).rangeBetween(Window.unboundedPreceding, 0)
     previous = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    rows = events.join(summary, ["account_id", "_bucket"], "inner").withColumns({
+    dealt = in_bounded_tasks(events, ["account_id", "_bucket"], 2 * enriched.count(), most_rows)
+    rows = dealt.join(summary, ["account_id", "_bucket"], "inner").withColumns({
         "_latest": F.max(ts).over(previous), "_entered": entered.over(previous),
         **{name: F.sum(c).over(so_far) for name, c in totals.items()}}).where("not _leaves")
     total = {name: F.when(F.col(name).isNotNull() | F.col(f"{name}_before").isNotNull(), F.coalesce(name, F.lit(0)) + F.coalesce(
