@@ -100,3 +100,13 @@ def test_sliding_windows_share_the_summaries_of_their_days(spark):
     whole = jobs.merged_summaries(jobs.window_summaries(events, ["k"], "ts", "v", None, "7 days", "2 days"), ["k"])
     assert sorted(map(str, got.collect())) == sorted(map(str, whole.collect()))
     assert spark.read.parquet(f"{root}/summaries").count() == events.selectExpr("k", "date(ts)").distinct().count()
+
+
+def test_summaries_are_merged_in_tasks_of_bounded_size(spark, capsys):
+    events = spark.range(600).selectExpr("id % 300 k", "timestamp_seconds(id * 7200) ts", "id v")
+    parts = jobs.window_summaries(events, ["k"], "ts", "v").unionByName(jobs.window_summaries(events, ["k"], "ts", "v"))
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bounded = jobs.merged_summaries(parts, ["k"], max(1, parts.count() // (3 * usual)))
+    bounded.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert sorted(map(str, bounded.collect())) == sorted(map(str, jobs.merged_summaries(parts, ["k"]).collect()))

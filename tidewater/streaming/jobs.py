@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import CLAIM_STATUSES, PAYOR_TYPES, canonical
-from tidewater.plans.banking import BANK_TXN_SCHEMA, txn_clean
+from tidewater.plans.banking import BANK_TXN_SCHEMA, MOST_TASK_ROWS, in_bounded_tasks, txn_clean
 from tidewater.sources.claim_lines import data_lines, parse_claim_lines, split_good_bad
 
 def run_available_now(writer) -> None:
@@ -137,9 +137,10 @@ def window_summaries(rows: DataFrame, keys: list[str], ts: str, value: str, tie:
         F.min(value).alias("low"), F.min(event).alias("first"), F.max(event).alias("last"))
 
 
-def merged_summaries(parts: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key and window from the summaries of any number of micro-batches."""
-    return _with_prices(_merged(parts, keys), keys)
+def merged_summaries(parts: DataFrame, keys: list[str], most_rows: int = MOST_TASK_ROWS) -> DataFrame:
+    """One row per key and window from the summaries of any number of micro-batches, in tasks whose number grows with them."""
+    dealt = in_bounded_tasks(parts, [*keys, "window"], parts.count(), most_rows)
+    return _with_prices(_merged(dealt, keys), keys)
 
 
 def _merged(parts: DataFrame, keys: list[str]) -> DataFrame:
