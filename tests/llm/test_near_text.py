@@ -1,9 +1,11 @@
 """Near-duplicate documents against a brute-force comparison of all pairs."""
 
 import os
+import random
 import re
 
 from tidewater.llm.components import connected_components
+from tidewater.llm import near_text
 from tidewater.llm.near_text import bigram_near_duplicates, near_duplicate_documents
 
 
@@ -64,6 +66,30 @@ def test_large_group_of_mutual_near_copies_is_one_component(spark):
     assert out.where("doc_id >= 1000 and kept").count() == 20
 
 
+def test_group_of_copies_around_the_threshold(spark, monkeypatch):
+    # Made-up texts that differ from a common base in more and more words, so many pairs lie just below 80 %.
+    draw, base = random.Random(3), [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join(f"new{i}_{k}" if draw.random() < i / 3000 else w for k, w in enumerate(base))) for i in range(240)]
+    df, expected = spark.createDataFrame(rows, "doc_id long, text string"), groups_by_brute_force(rows, 2)
+    sketched = []
+    links_to_hubs = near_text._links_to_hubs
+    monkeypatch.setattr(near_text, "_links_to_hubs", lambda marked, *rest: sketched.append(marked.count()) or links_to_hubs(marked, *rest))
+    assert {tuple(r) for r in near_duplicate_documents(df, 2).collect()} == expected
+    assert 0 < sum(sketched) <= 2 * len(rows)
+    monkeypatch.setattr(near_text, "MOST_OUTSIDERS", 0)
+    monkeypatch.setattr(near_text, "PART_ROWS", 7)
+    monkeypatch.setattr(near_text, "HUB_GROWTH", 5)
+    assert {tuple(r) for r in near_duplicate_documents(df, 2).collect()} == expected
+
+
+def test_buckets_with_much_the_same_texts_are_merged(spark):
+    alike = [(key, i, 0 if i < 20 else i) for key in range(100, 110) for i in range(24)]
+    apart = [(200 + key, 1000 + 10 * key + i, 1000 if i else 5000 + key) for key in range(20) for i in range(4)]
+    got = near_text._merged_buckets(spark.createDataFrame(alike + apart, "key long, doc_id long, label long")).collect()
+    assert sorted((r.key, r.doc_id, r.outside) for r in got if r.doc_id < 1000) == [(0, i, i >= 20) for i in range(24)]
+    assert {(r.key, r.doc_id) for r in got if r.doc_id >= 1000} == {(key, i) for key, i, _ in apart}
+
+
 def test_empty_table(spark):
     assert near_duplicate_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

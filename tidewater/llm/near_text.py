@@ -3,12 +3,13 @@
 1. Each text becomes its set of word shingles and a fast similarity sketch of that set.
 2. Texts with equal sets form one class; only the class's smallest ``doc_id`` goes on, so
    groups of copies cost one row however large they are.
-3. Classes that share a band of their sketches are candidates. Within a band's bucket a few
-   hubs are compared with the other members, linked members fall into one component, and only
-   buckets that still hold several components go on, with more hubs each time. It ends when
-   every candidate pair is either compared or already in one component, so no bucket is capped
-   and no bucket's pairs are listed in full unless its texts really differ.
-4. Links are confirmed on the full shingle sets.
+3. Classes that share a band of their sketches are candidates. Each bucket's members are compared
+   with its smallest one, and linked members fall into one component. Buckets that still hold
+   several components are merged where they hold much the same texts, so a text stands there once
+   and not once a band. There the texts outside the largest component are compared with all others;
+   if they are too many, a few hubs come first. It ends when every candidate pair is either compared
+   or already in one component, so no bucket is capped.
+4. Links are confirmed on the full shingle sets where the texts meet; only links are written.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from tidewater.sources.tables import load
 BANDS = 40
 BAND_ROWS = 7
 HUB_GROWTH = 32
+MOST_OUTSIDERS = 4096
+PART_ROWS = 512
 PLANES = 4
 PLANE_BITS = 512
 
@@ -119,26 +122,22 @@ def _links(texts: DataFrame, firsts: DataFrame, shingle_words: int, percent: int
     buckets = (banded.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("high"))
                .where("pivot != high").select("key", "pivot"))
     members = written(banded.join(buckets, "key"), "buckets")
-    candidates = written(firsts.join(members, "doc_id", "left_semi"), "candidates")
-    sets = written(texts.join(candidates, "doc_id", "left_semi").mapInArrow(
+    sets = written(texts.join(members, "doc_id", "left_semi").mapInArrow(
         _sets(shingle_words), "doc_id long, shingles array<long>, planes array<long>"), "shingles")
     to_pivot = members.where("doc_id != pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
-    compared = written(_similarities(to_pivot.distinct(), sets), "compared")
-    links = compared.where(F.col("similarity") * 100 >= percent).select("a", "b")
+    links = written(_similar(to_pivot.distinct(), sets, percent), "links")
     members = _replaced(members, _still_apart(members.where("doc_id != pivot").select("key", "doc_id"), links))
     hubs = HUB_GROWTH
     while not members.isEmpty():
-        sizes = members.groupBy("key").agg(F.count("*").alias("size"), F.min("doc_id").alias("low"))
-        turn = F.pmod(F.xxhash64("doc_id", F.lit(hubs)), F.col("size")) < hubs
-        marked = written(members.join(sizes, "key").withColumn("hub", turn | (F.col("doc_id") == F.col("low")))
-                         .drop("size", "low"), "hubs")
-        sketched = marked.join(sets.select("doc_id", "planes"), "doc_id").join(candidates, "doc_id")
-        compared = _similarities(_pairs(sketched, percent), sets).where(F.col("similarity") * 100 >= percent)
-        links = links.union(written(compared.select("a", "b"), "links"))
-        discard(members)
-        members = _replaced(marked, _still_apart(marked.where("not hub").drop("label", "hub"), links))
+        marked = _replaced(members, _with_hubs(_merged_buckets(members), hubs))
+        links = links.union(written(_links_to_hubs(marked, sets, percent), "links"))
+        rest = marked.where("not hub and not last").select("key", "doc_id")
+        if rest.isEmpty():
+            members = marked
+            break
+        members = _replaced(marked, _still_apart(rest, links))
         hubs *= HUB_GROWTH
-    discard(candidates, sets, members)
+    discard(sets, members)
     return links
 
 
@@ -159,33 +158,71 @@ def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
     return labelled.join(mixed, "key", "left_semi")
 
 
-def _pairs(marked: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a hub and a member of its bucket that are not in one component yet and have similar sketches.
+def _merged_buckets(members: DataFrame) -> DataFrame:
+    """Merge buckets with the same largest component, and mark the members outside it.
 
-    Of all buckets that two texts share, only the one with the smallest key compares them. It holds both
-    for as long as they are apart, so the pair comes up once and not once a bucket.
-    The share of equal bins must reach the expected share of a pair at the threshold less four
-    standard deviations, which one such pair in 30,000 misses.
+    Buckets of one group of similar texts hold much the same texts, and merged they hold each once.
+    Buckets that overlap little stay apart, where merging would make over four times the comparisons.
     """
-    hubs = marked.where("hub").select(
-        F.col("key").alias("hub_key"), F.col("doc_id").alias("hub_id"), F.col("label").alias("hub_label"), F.col("planes").alias("hub_planes"), F.col("bands").alias("hub_bands"))
+    shares = members.groupBy("key", "label").agg(F.count("*").alias("n"))
+    buckets = shares.groupBy("key").agg(F.sum("n").alias("size"), F.max(F.struct("n", "label"))["label"].alias("main"))
+    placed = members.join(buckets, "key").withColumn("outside", F.col("label") != F.col("main"))
+    once = placed.groupBy("main", "doc_id").agg(
+        F.bool_or("outside").alias("outside"), F.sum(F.when(F.col("outside"), F.col("size")).otherwise(0)).alias("pairs"))
+    worth = once.groupBy("main").agg((F.count_if("outside") * F.count("*") <= 4 * F.sum("pairs")).alias("merge"))
+    return placed.join(worth, "main").select(
+        F.when(F.col("merge"), F.col("main")).otherwise(F.col("key")).alias("key"), "doc_id", "label", "outside").distinct()
+
+
+def _with_hubs(members: DataFrame, hubs: int) -> DataFrame:
+    """Choose the members that all others of their bucket are compared with.
+
+    These are all outside the largest component, which settles the bucket (``last``), or about ``hubs``
+    members where those are too many. Large buckets are dealt in ``parts`` that each meet all hubs and
+    have at least a quarter as many members as hubs, so the copies of the hubs grow with the members only.
+    """
+    sizes = members.groupBy("key").agg(
+        F.count("*").alias("size"), F.count_if("outside").alias("outsiders"), F.min("doc_id").alias("low"))
+    last = F.col("outsiders") <= MOST_OUTSIDERS
+    turn = (F.pmod(F.xxhash64("doc_id", F.lit(hubs)), F.col("size")) < hubs) | (F.col("doc_id") == F.col("low"))
+    part_rows = F.greatest(F.when(last, F.col("outsiders")).otherwise(hubs) / 4, F.lit(PART_ROWS))
+    return members.join(sizes, "key").select(
+        "key", "doc_id", "label", last.alias("last"), F.when(last, F.col("outside")).otherwise(turn).alias("hub"),
+        F.ceil(F.col("size") / part_rows).alias("parts"))
+
+
+def _links_to_hubs(marked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between a hub and a member of its bucket that are not in one component yet.
+
+    Full sets are compared only if the share of equal bins of the sketches reaches the expected share
+    of a pair at the threshold less four standard deviations, which one such pair in 30,000 misses.
+    """
+    texts = marked.join(sets, "doc_id")
+    members = texts.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    hubs = texts.where("hub").select(
+        F.col("key").alias("hub_key"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("hub_part"),
+        F.col("doc_id").alias("hub_id"), F.col("label").alias("hub_label"), F.col("planes").alias("hub_planes"),
+        F.col("shingles").alias("hub_shingles"))
     differ = sum(
         F.bit_count(reduce(Column.bitwiseOR, [F.col("planes")[k].bitwiseXOR(F.col("hub_planes")[k]) for k in word]))
         for word in np.arange(PLANES * PLANE_BITS // 64).reshape(-1, PLANES).tolist())
     equal = percent / 100 + (1 - percent / 100) / 2 ** PLANES
     most = PLANE_BITS * (1 - equal) + 4 * (PLANE_BITS * equal * (1 - equal)) ** 0.5
-    apart = F.col("label") != F.col("hub_label")
-    first_shared = F.array_min(F.array_intersect("bands", "hub_bands")) == F.col("key")
-    return (marked.join(hubs, (F.col("key") == F.col("hub_key")) & apart & (differ <= most) & first_shared)
+    apart = (F.col("label") != F.col("hub_label")) & (~F.col("hub") | (F.col("doc_id") < F.col("hub_id")))
+    met = (F.col("key") == F.col("hub_key")) & (F.col("part") == F.col("hub_part"))
+    return (members.join(hubs, met & apart & (differ <= most) & _alike("shingles", "hub_shingles", percent))
             .select(F.least("doc_id", "hub_id").alias("a"), F.greatest("doc_id", "hub_id").alias("b")).distinct())
 
 
-def _similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Exact Jaccard similarity of the shingle sets of each pair."""
+def _alike(one: str, other: str, percent: int) -> Column:
+    """Whether two sets share at least ``percent`` percent of their union, which is their sizes less what they share."""
+    return F.size(F.array_intersect(one, other)) * (100 + percent) >= (F.size(one) + F.size(other)) * percent
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar."""
     of = {side: sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "ab"}
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - shared
-    return pairs.join(of["a"], "a").join(of["b"], "b").select("a", "b", (shared / union).alias("similarity"))
+    return pairs.join(of["a"], "a").join(of["b"], "b").where(_alike("of_a", "of_b", percent)).select("a", "b")
 
 
 def bigram_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
