@@ -90,6 +90,31 @@ def test_buckets_with_much_the_same_texts_are_merged(spark):
     assert {(r.key, r.doc_id) for r in got if r.doc_id >= 1000} == {(key, i) for key, i, _ in apart}
 
 
+def test_parts_of_a_large_bucket_are_not_split_again(spark):
+    # Made-up sets: a common base and a few elements of each member's own. All are in one bucket and in one part of it.
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in conf}
+    ids = spark.range(0, 400, 1, 8).withColumnRenamed("id", "doc_id")
+    marked = ids.selectExpr("1L key", "doc_id", "doc_id label", "true last", "doc_id < 40 hub", "1L parts")
+    sets = ids.selectExpr("doc_id", "concat(sequence(1L, 90L), transform(sequence(1L, 5L), x -> xxhash64(doc_id, x))) shingles",
+                          f"array_repeat(0L, {near_text.PLANES * near_text.PLANE_BITS // 64}) planes")
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        links = near_text._links_to_hubs(marked, sets, 80)
+        got = {tuple(r) for r in links.collect()}
+        plan = links._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert got == {(a, b) for a in range(40) for b in range(a + 1, 400)}
+    joins = [line for line in plan.split("Initial Plan")[0].splitlines() if "Join" in line and "part" in line]
+    assert joins and not any("skew=true" in line for line in joins)
+
+
 def test_empty_table(spark):
     assert near_duplicate_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -196,6 +196,8 @@ def _links_to_hubs(marked: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
     Full sets are compared only if the share of equal bins of the sketches reaches the expected share
     of a pair at the threshold less four standard deviations, which one such pair in 30,000 misses.
+    The parts are of bounded size, so both sides are dealt by part here. Left to the join, large parts would
+    be split again on both sides, into as many tasks as there are pairs of splits.
     """
     texts = marked.join(sets, "doc_id")
     members = texts.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
@@ -210,6 +212,7 @@ def _links_to_hubs(marked: DataFrame, sets: DataFrame, percent: int) -> DataFram
     most = PLANE_BITS * (1 - equal) + 4 * (PLANE_BITS * equal * (1 - equal)) ** 0.5
     apart = (F.col("label") != F.col("hub_label")) & (~F.col("hub") | (F.col("doc_id") < F.col("hub_id")))
     met = (F.col("key") == F.col("hub_key")) & (F.col("part") == F.col("hub_part"))
+    members, hubs = members.repartition("key", "part"), hubs.repartition("hub_key", "hub_part")
     return (members.join(hubs, met & apart & (differ <= most) & _alike("shingles", "hub_shingles", percent))
             .select(F.least("doc_id", "hub_id").alias("a"), F.greatest("doc_id", "hub_id").alias("b")).distinct())
 
