@@ -110,3 +110,15 @@ def test_summaries_are_merged_in_tasks_of_bounded_size(spark, capsys):
     bounded.explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
     assert sorted(map(str, bounded.collect())) == sorted(map(str, jobs.merged_summaries(parts, ["k"]).collect()))
+
+
+def test_summaries_are_dealt_before_they_are_merged(spark, capsys):
+    events = spark.range(600).selectExpr("id % 300 k", "timestamp_seconds(id * 7200) ts", "id v")
+    root = tempfile.mkdtemp(prefix="tidewater-summaries-")
+    for batch in range(2):
+        jobs.window_summaries(events, ["k"], "ts", "v").write.parquet(f"{root}/batch={batch}")
+    parts = spark.read.parquet(root)
+    merged = jobs.merged_summaries(parts, ["k"], parts.count() // 2)  # the usual number of tasks is enough for these
+    merged.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert sorted(map(str, merged.collect())) == sorted(map(str, jobs.merged_summaries(parts, ["k"]).collect()))

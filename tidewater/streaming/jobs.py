@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import CLAIM_STATUSES, PAYOR_TYPES, canonical
-from tidewater.plans.banking import BANK_TXN_SCHEMA, MOST_TASK_ROWS, in_bounded_tasks, txn_clean
+from tidewater.plans.banking import BANK_TXN_SCHEMA, MOST_TASK_ROWS, txn_clean
 from tidewater.sources.claim_lines import data_lines, parse_claim_lines, split_good_bad
 
 def run_available_now(writer) -> None:
@@ -138,8 +138,14 @@ def window_summaries(rows: DataFrame, keys: list[str], ts: str, value: str, tie:
 
 
 def merged_summaries(parts: DataFrame, keys: list[str], most_rows: int = MOST_TASK_ROWS) -> DataFrame:
-    """One row per key and window from the summaries of any number of micro-batches, in tasks whose number grows with them."""
-    dealt = in_bounded_tasks(parts, [*keys, "window"], parts.count(), most_rows)
+    """One row per key and window from the summaries of any number of micro-batches, in tasks whose number grows with them.
+
+    More than ``most_rows`` summaries are dealt by key and window before they are merged. Merged where they are
+    read, a task would hold all groups of its share of the files.
+    """
+    count = parts.count()
+    usual = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = parts.repartition(max(usual, -(-count // most_rows)), *keys, "window") if count > most_rows else parts
     return _with_prices(_merged(dealt, keys), keys)
 
 
